@@ -1,59 +1,61 @@
-"""Arithmetic on ``array<double>`` columns of a known length.
+"""Arithmetic on ``array<double>`` columns, all of it inside the JVM.
 
-Short vectors are unrolled into one term for each factor, which keeps them inside whole-stage
-code generation. Long ones use higher-order functions, because their unrolled form would exceed
-the size up to which the JVM compiles a method. Both forms add from left to right, so they give
-the same bits.
+The dot product of short vectors is unrolled into one term for each factor, which generated code
+runs several times faster than a higher-order function. A generated method has room for about one
+such product before it is too long for the JVM to compile, so everything else is left rolled up.
+Both forms add from left to right and give the same bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-MAX_UNROLLED = 32
+MAX_UNROLLED = 28
 
-Formula = Callable[[str], str]
-"""Maps the SQL text of a factor index to the SQL text of a number."""
+Formula = Callable[[int], str]
+"""Maps a factor index to the SQL text of a number."""
 
 
-def at(vector: str, index: str) -> str:
+def at(vector: str, index: int | str) -> str:
     """The element at a zero-based index; null outside the vector."""
     return f"get({vector}, {index})"
 
 
 def build(formula: Formula, length: int) -> str:
     """The vector whose every element follows ``formula``."""
-    if length > MAX_UNROLLED:
-        return f"transform(sequence(0, {length - 1}), _f -> {formula('_f')})"
-    return f"array({', '.join(formula(str(f)) for f in range(length))})"
+    return f"array({', '.join(formula(f) for f in range(length))})"
 
 
-def total(formula: Formula, length: int) -> str:
-    """The sum of ``formula`` over all factor indexes."""
-    if length > MAX_UNROLLED:
-        return f"aggregate(sequence(0, {length - 1}), 0D, (_sum, _t) -> _sum + ({formula('_t')}))"
-    return f"({' + '.join(f'({formula(str(f))})' for f in range(length))})"
+def dot(left: str, right: str, length: int | None = None) -> str:
+    """The dot product; it is unrolled if the length is given and short."""
+    if length is None or length > MAX_UNROLLED:
+        return f"aggregate(zip_with({left}, {right}, (_x, _y) -> _x * _y), 0D, (_s, _p) -> _s + _p)"
+    return f"({' + '.join(f'{at(left, f)} * {at(right, f)}' for f in range(length))})"
 
 
-def dot(left: str, right: str, length: int) -> str:
-    """The dot product."""
-    return total(lambda f: f"{at(left, f)} * {at(right, f)}", length)
+def norm(vector: str) -> str:
+    """The Euclidean length."""
+    return f"sqrt({squared_norm(vector)})"
 
 
-def norm(vector: str, length: int) -> str:
-    """The Euclidean length."""
-    return f"sqrt({dot(vector, vector, length)})"
+def squared_norm(vector: str) -> str:
+    """The dot product of a vector with itself."""
+    return f"aggregate({vector}, 0D, (_s, _x) -> _s + _x * _x)"
+
+
+def divide(vector: str, number: str) -> str:
+    """A vector divided by a number, which stays outside the lambda so as to be computed once."""
+    return f"zip_with({vector}, array_repeat({number}, size({vector})), (_x, _n) -> _x / _n)"
 
 
-def subtract(left: str, right: str, length: int) -> str:
+def subtract(left: str, right: str) -> str:
     """The element-wise difference."""
-    return build(lambda f: f"{at(left, f)} - {at(right, f)}", length)
+    return f"zip_with({left}, {right}, (_x, _y) -> _x - _y)"
 
 
-def add(left: str, right: str, length: int) -> str:
+def add(left: str, right: str) -> str:
     """The element-wise sum, in which a null vector leaves the other one as it is."""
-    both = build(lambda f: f"{at(left, f)} + {at(right, f)}", length)
-    return f"CASE WHEN {right} IS NULL THEN {left} WHEN {left} IS NULL THEN {right} ELSE {both} END"
+    return f"coalesce(zip_with({left}, {right}, (_x, _y) -> _x + _y), {left}, {right})"
 
 
 def add_numbers(left: str, right: str) -> str:
@@ -62,19 +64,19 @@ def add_numbers(left: str, right: str) -> str:
 
 
 def mean_of(formula: Formula, length: int) -> str:
-    """Aggregate: the vector of the means of ``formula``.
+    """Aggregate: the vector of the means of ``formula``, which must not be null.
 
-    Each factor is an ordinary ``avg``, so groups are combined before the shuffle and no group's
+    Each factor is an ordinary sum, so groups are combined before the shuffle and no group's
     vectors are ever gathered in one place.
     """
-    return f"array({', '.join(f'avg({formula(str(f))})' for f in range(length))})"
+    return build(lambda f: f"sum({formula(f)}) / count(*)", length)
 
 
 def mean(vector: str, length: int) -> str:
-    """Aggregate: the element-wise mean of a vector column."""
+    """Aggregate: the element-wise mean of a vector column without nulls."""
     return mean_of(lambda f: at(vector, f), length)
 
 
 def gather(index: str, value: str, length: int) -> str:
     """Aggregate: the vector that rows of (index, value) spell, null where no row has the index."""
-    return f"array({', '.join(f'max({value}) FILTER (WHERE {index} = {f})' for f in range(length))})"
+    return build(lambda f: f"max({value}) FILTER (WHERE {index} = {f})", length)

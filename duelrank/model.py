@@ -12,7 +12,7 @@ from duelrank.sources.tables import read_table, table_path, write_table
 BIAS_INDEX = -1
 """The ``factor_idx`` under which long tables list a movie's bias."""
 
-_ENTITIES = "kind string, id bigint, v array<double>, b double"
+_ENTITY = "id bigint, v array<double>, b double"
 
 
 class Model:
@@ -75,10 +75,9 @@ class Model:
     def from_entities(cls, entities: DataFrame, factors: int, folder: ScratchFolder) -> Model:
         """Compute a table in the layout of :meth:`entities` and keep it in a scratch folder."""
         folder.write(entities, partition_by=["kind"])
-        stored = entities.sparkSession.read.schema(_ENTITIES).parquet(folder.path)
         return cls(
-            stored.where("kind = 'user'").selectExpr("id AS user_id", "v"),
-            stored.where("kind = 'movie'").selectExpr("id AS movie_id", "v", "b"),
+            folder.read(_ENTITY, "kind=user").selectExpr("id AS user_id", "v"),
+            folder.read(_ENTITY, "kind=movie").selectExpr("id AS movie_id", "v", "b"),
             factors,
         )
 

@@ -55,7 +55,7 @@ def fold_in(
         .selectExpr(
             "user_id",
             "pmod(xxhash64(pos_movie_id), shards) AS shard",
-            f"{vectors.subtract('i', 'j', length)} AS gap",
+            f"{vectors.subtract('i', 'j')} AS gap",
             "bi - bj AS bias_gap",
         )
         .selectExpr("*", f"pmod(xxhash64(user_id, shard), {groups}) AS group_no")

@@ -34,7 +34,12 @@ def number_rows(
     rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1
 ) -> Numbered:
     """Add the column ``name``, which counts from ``start`` along an order without ties."""
-    stored = _store_in_ranges(rows, order)
+    return number_sorted(rows.orderBy(*order), name, start)
+
+
+def number_sorted(rows: DataFrame, name: str, start: int = 1) -> Numbered:
+    """Like :func:`number_rows`, for rows that are in order already, within and across partitions."""
+    stored = _store_with_slots(rows)
     sizes = dict(stored.groupBy(F.expr(_RANGE)).count().collect())
     number = f"{_offset(sizes, start)} + {_PLACE} AS {name}"
     return Numbered(stored.selectExpr("* EXCEPT (_slot)", number), sum(sizes.values()))
@@ -42,7 +47,7 @@ def number_rows(
 
 def running_totals(rows: DataFrame, order: str, counts: Sequence[str]) -> DataFrame:
     """Replace each of ``counts`` by its sum up to and including the row, along a unique column."""
-    stored = _store_in_ranges(rows, [order])
+    stored = _store_with_slots(rows.orderBy(order))
     totals = stored.groupBy(F.expr(_RANGE)).sum(*counts).collect()
     running = {}
     for place, name in enumerate(counts, start=1):
@@ -62,8 +67,8 @@ def position_in_batch(number: str, batch_size: int) -> str:
     return f"int(({number} - 1) % {batch_size} + 1)"
 
 
-def _store_in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    return materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
+def _store_with_slots(rows: DataFrame) -> DataFrame:
+    return materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _slot"))
 
 
 def _offset(totals: dict[int, int], start: int) -> str:

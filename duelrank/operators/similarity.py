@@ -9,24 +9,26 @@ from __future__ import annotations
 import math
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions import randomness, vectors
 from duelrank.functions.sql import bigints, double, exprs
-from duelrank.model import vector_length
 from duelrank.operators import kernels, tiles
 from duelrank.params import DEFAULT
 from duelrank.session import parallelism
 from duelrank.sources.scratch import materialize
 
 _SAMPLES_PER_CELL = 64
+_CROWDED = 4  # A cell of so many times the mean size is searched for copies.
+_NOT_ITSELF = "array(id) AS excluded"
 
 
 def nearest(rows: DataFrame, count: int) -> DataFrame:
     """The exact ``count`` nearest neighbours of every vector."""
-    units = _unit_vectors(rows, vector_length(rows))
-    return tiles.Grid(units.selectExpr("*", "array(id) AS excluded"), units).best_matches(count)
+    units = _unit_vectors(rows)
+    return tiles.Grid(units.selectExpr("*", _NOT_ITSELF), units).best_matches(count)
 
 
 def nearly_nearest(
@@ -38,67 +40,74 @@ def nearly_nearest(
     its ``effort * sqrt(cells)`` nearest cells. At 25 factors the default effort finds about 87%
     of the true neighbours of vectors that have no structure at all, and more of trained ones.
     """
-    length = vector_length(rows)
-    units = _unit_vectors(rows, length)
     size = rows.count()
     cells = min(tiles.BLOCK_ROWS, math.isqrt(size) // 4)
     probes = math.ceil(effort * math.sqrt(cells))
-    if probes >= cells or units.isEmpty():
+    if probes >= cells:
         return nearest(rows, count)
-
     tasks = min(parallelism(rows.sparkSession), math.ceil(size / tiles.BLOCK_ROWS))
-    centres = _centres(units, size, cells, length, seed)
-    routes = materialize(_route(units.repartition(tasks, "id"), centres, probes))
-    members = routes.selectExpr("id", "v", "cells[0] AS cell")
-    sizes = _cell_sizes(routes, members)
-    if max(population for _, population in sizes.values()) > 4 * size / cells:
-        members = materialize(_without_surplus_copies(members, count + 1))
-        sizes = _cell_sizes(routes, members)
+    units = _unit_vectors(rows.repartition(tasks, "id"))
+    centres = _centres(rows, size, cells, seed)
+    if not len(centres):
+        return nearest(rows, count)
 
-    # Whoever lives in a cell too small to fill a list searches all cells, which is exact.
-    sparse = bigints(cell for cell, (_, population) in sizes.items() if population <= count)
-    visits = f"IF(array_contains({sparse}, cells[0]), {bigints(sizes)}, cells)"
-    visitors = routes.selectExpr("id", "v", "array(id) AS excluded", f"explode({visits}) AS cell")
-    return tiles.best_matches_in_cells(visitors, members, sizes, count)
+    routes = materialize(_route(units, centres, probes))
+    residents = members = routes.selectExpr("id", "v", "cells[0] AS cell")
+    population, visitors = _cell_sizes(routes)
+    distinct = population
+    if max(population.values()) > _CROWDED * size / cells:
+        members = materialize(_without_surplus_copies(residents, count + 1))
+        distinct = dict(members.groupBy("cell").count().collect())
+
+    def search(queries: DataFrame, load: dict[int, int]) -> DataFrame:
+        sizes = {cell: (load[cell], distinct[cell]) for cell in distinct}
+        return tiles.matches_in_cells(queries.selectExpr("*", _NOT_ITSELF), members, sizes, count)
+
+    # The last entry of the list from a vector's own cell is a floor for the other cells, which
+    # then return a row or two instead of whole lists. Without a full list it searches all cells.
+    at_home = materialize(tiles.merge_matches(search(residents, population), count))
+    floors = at_home.where(f"rank = {count}").selectExpr("query_id AS id", "score AS floor")
+    others = f"array_remove(IF(floor IS NULL, {bigints(distinct)}, cells), cells[0])"
+    travellers = routes.join(floors, "id", "left").selectExpr(
+        "id", "v", "floor", f"explode({others}) AS cell"
+    )
+    return tiles.merge_matches(search(travellers, visitors).union(at_home), count)
 
 
-def _unit_vectors(rows: DataFrame, length: int) -> DataFrame:
-    unit = vectors.build(lambda f: f"{vectors.at('v', f)} / norm", length)
-    measured = rows.selectExpr("id", "v", f"{vectors.norm('v', length)} AS norm")
-    return measured.where("norm > 0").selectExpr("id", f"{unit} AS v")
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    directed = rows.where("exists(v, x -> x * x > 0)")
+    return directed.selectExpr("id", f"{vectors.divide('v', vectors.norm('v'))} AS v")
 
 
-def _centres(units: DataFrame, size: int, cells: int, length: int, seed: int) -> DataFrame:
-    """Random vectors, each moved to the mean of the sampled vectors nearest to it.
+def _centres(rows: DataFrame, size: int, cells: int, seed: int) -> pa.Table:
+    """At most ``cells`` random vectors, each moved to the mean of the sampled vectors nearest to it.
 
     This one k-means iteration evens the cells out; further ones gain next to nothing.
     """
     lot = randomness.uniform(seed, "centre", "id")
-    seeds = units.orderBy(F.expr(lot), "id").limit(cells)
-    sample = units.where(f"{lot} < {double(_SAMPLES_PER_CELL * cells / size)}").union(seeds)
+    sample = _unit_vectors(rows.where(f"{lot} < {double(_SAMPLES_PER_CELL * cells / size)}"))
+    seeds = sample.orderBy(F.expr(lot), "id").limit(cells).toArrow()
+    if not len(seeds):
+        return seeds
     means = (
         _route(sample, seeds, 1)
         .selectExpr("cells[0] AS id", "v")
         .groupBy("id")
-        .agg(F.expr(f"{vectors.mean('v', length)} AS v"))
+        .agg(F.expr(f"{vectors.mean('v', len(seeds['v'][0]))} AS v"))
     )
-    return _unit_vectors(means, length)
+    return _unit_vectors(means).toArrow()
 
 
-def _route(units: DataFrame, centres: DataFrame, probes: int) -> DataFrame:
+def _route(units: DataFrame, centres: pa.Table, probes: int) -> DataFrame:
     kernel = partial(kernels.nearest_cells, count=probes)
     return tiles.against_block(units, centres, kernel, kernels.ROUTES)
 
 
-def _cell_sizes(routes: DataFrame, members: DataFrame) -> dict[int, tuple[int, int]]:
-    """Each cell's numbers of visitors and members."""
-    counts = (
-        routes.selectExpr("explode(cells) AS cell", "false AS is_member")
-        .union(members.selectExpr("cell", "true"))
-        .groupBy("cell")
-        .agg(*exprs("count_if(NOT is_member)", "count_if(is_member)"))
-    )
-    return {cell: (visitors, population) for cell, visitors, population in counts.collect()}
+def _cell_sizes(routes: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """How many vectors live in each cell, and how many search it."""
+    visits = routes.selectExpr("posexplode(cells) AS (choice, cell)").groupBy("cell")
+    counts = visits.agg(*exprs("count_if(choice = 0) AS residents", "count(*) AS visitors")).collect()
+    return {row.cell: row.residents for row in counts}, {row.cell: row.visitors for row in counts}
 
 
 def _without_surplus_copies(members: DataFrame, needed: int) -> DataFrame:

@@ -115,7 +115,7 @@ def apply_updates(model: Model, updates: DataFrame, only_changed: bool = False)
         .selectExpr(
             "kind",
             "id",
-            f"{vectors.add('v', 'dv', model.factors)} AS v",
+            f"{vectors.add('v', 'dv')} AS v",
             f"{vectors.add_numbers('b', 'db')} AS b",
         )
     )

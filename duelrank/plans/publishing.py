@@ -76,5 +76,5 @@ def user_factor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     saved, users = read_tables(spark, data_dir, "saved_factors", "user_factors")
     length = vector_length(users)
     earlier = documents.document_vectors(documents.parse_documents(saved, length), "user_id", length)
-    moved = factors.drift(earlier, users, length)
+    moved = factors.drift(earlier, users)
     return moved.selectExpr("doc_id", "user_id", "saved_at", "distance", "cosine")

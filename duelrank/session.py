@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -37,6 +39,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def broadcast_if_small(rows: DataFrame, count: float) -> DataFrame:
+    """Mark a table of a few ids in each row for broadcast, if its known row count allows it."""
+    return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema that is written as ``name type, ...``."""
     return to_arrow_schema(StructType.fromDDL(schema))

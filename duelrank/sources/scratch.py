@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from duelrank.errors import DuelrankError
 from duelrank.sources.files import locate
@@ -61,6 +62,14 @@ class ScratchFolder:
         """Fill the folder with a table."""
         rows.write.parquet(self._path, partitionBy=list(partition_by) or None)
 
+    def read(self, schema: StructType | str, partition: str = "") -> DataFrame:
+        """The table, or one of its partitions, which is empty if no row went there."""
+        path = f"{self._path}/{partition}"
+        if partition:
+            file_system, location = locate(self._spark, path)
+            file_system.mkdirs(location)
+        return self._spark.read.schema(schema).parquet(path)
+
     def discard(self) -> None:
         """Remove the folder; nothing may read its tables afterwards."""
         file_system, location = locate(self._spark, self._path)
@@ -75,10 +84,9 @@ class ScratchFolder:
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return the stored copy, read through ``spark`` if it is given."""
-    spark = spark or rows.sparkSession
-    folder = ScratchFolder(spark)
+    folder = ScratchFolder(spark or rows.sparkSession)
     folder.write(rows)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.read(rows.schema)
 
 
 @contextmanager

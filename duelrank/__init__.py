@@ -1 +1,8 @@
 """Duelrank: learn to rank movies for each user from implicit feedback, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

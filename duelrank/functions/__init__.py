@@ -1,5 +1,6 @@
-"""Builders of Spark SQL expressions.
+"""Functions of columns.
 
-They take and return SQL text. A formula over 25 factors has hundreds of nodes; as text it
-reaches the JVM in one call, where ``Column`` objects would need several calls for each node.
+Most build Spark SQL expressions, and take and return them as text. A formula over 25 factors has
+hundreds of nodes; as text it reaches the JVM in one call, where ``Column`` objects would need
+several calls for each node.
 """

@@ -23,10 +23,17 @@ class Model:
         movies: ``movie_id``, ``v``, ``b``; one row for each movie.
     """
 
-    def __init__(self, users: DataFrame, movies: DataFrame, factors: int | None = None) -> None:
+    def __init__(
+        self,
+        users: DataFrame,
+        movies: DataFrame,
+        factors: int | None = None,
+        sizes: tuple[int, int] | None = None,
+    ) -> None:
         self.users = users
         self.movies = movies
         self._factors = factors
+        self._sizes = sizes
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Model:
@@ -54,6 +61,13 @@ class Model:
             self._factors = vector_length(self.movies, self.users)
         return self._factors
 
+    @property
+    def sizes(self) -> tuple[int, int]:
+        """The numbers of users and of movies, counted once unless they were given."""
+        if self._sizes is None:
+            self._sizes = tuple(concurrently(self.spark, self.users.count, self.movies.count))
+        return self._sizes
+
     @property
     def user_ids(self) -> DataFrame:
         return self.users.select("user_id")

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions import vectors
+from duelrank.functions.arrays import matrix, to_lists
 from duelrank.model import Model
 from duelrank.operators.encoding import number_movies
-from duelrank.operators.kernels import matrix
 from duelrank.operators.objective import with_movie_vectors
 from duelrank.operators.ratings import pairs_of_movies
 from duelrank.operators.unrated import add_negatives
@@ -88,4 +88,4 @@ def _fit_shards(rows: pa.Table, decay: float, steps: int) -> pa.Table:
         margin = np.einsum("tf,tf->t", np.repeat(fitted, sizes, axis=0), gap) + bias_gap
         z = (1 - np.tanh(margin / 2)) / 2
         fitted += rate * (mean(z[:, None] * gap) - decay * fitted)
-    return pa.table({"user_id": user[starts], "v": list(fitted)})
+    return pa.table({"user_id": user[starts], "v": to_lists(fitted)})

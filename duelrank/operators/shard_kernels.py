@@ -1,0 +1,211 @@
+"""The arithmetic that one task does on the shards or blocks of :mod:`duelrank.operators.shards`.
+
+Shards and blocks exchange *parcels*: rows that carry whole arrays in the binary columns ``keys``
+and ``data``, which Spark moves without looking at each number.
+
+========  =========  ===================================  ================================
+kind      goes to    keys                                 data, one row for each key
+========  =========  ===================================  ================================
+vectors   its shard  ids, ascending                       the entity's numbers
+request   a shard    the ids that a block needs
+answer    a block    their rows in the shard, or -1       the entity's numbers
+triples   its block  u, i and j as places in the answers
+update    a shard    as in the answer                     summed proposals and their count
+========  =========  ===================================  ================================
+
+An entity's numbers are a vector and a bias for each set of parameters in the *lineup*, end to end.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, count, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from duelrank.functions.arrays import matrix, to_lists
+from duelrank.params import Params
+from duelrank.sources.schemas import TRIPLE
+
+PARCELS = "kind string, batch_no bigint, block bigint, shard int, keys binary, data binary"
+
+Lineup = Sequence[Params]
+
+_UNKNOWN = -1
+
+
+class Parcel(NamedTuple):
+    """A row of ``PARCELS``. Parcels about the test set have no ``batch_no``."""
+
+    kind: str
+    batch_no: int | None = None
+    block: int | None = None
+    shard: int | None = None
+    keys: bytes = b""
+    data: bytes = b""
+
+
+def pack_shards(entities: pa.Table, lineup: Lineup) -> Iterator[Parcel]:
+    """The ``vectors`` parcels of rows of ``shard``, ``id``, ``v`` and ``b``."""
+    for shard, rows in _runs(entities, "shard", "id"):
+        vectors, biases = matrix(rows["v"]), rows["b"].to_numpy()
+        numbers = np.hstack([np.c_[vectors[:, : params.factors], biases] for params in lineup])
+        ids = rows["id"].to_numpy()
+        yield Parcel("vectors", shard=shard, keys=ids.tobytes(), data=numbers.tobytes())
+
+
+def unpack_shard(shard: Parcel, lineup: Lineup, contender: int) -> pa.RecordBatch:
+    """``id``, ``v`` and ``b`` of the entities in a ``vectors`` parcel, for one of the lineup."""
+    own = _data([shard], _width(lineup))[:, _columns(lineup)[contender]]
+    return pa.record_batch({"id": _keys([shard]), "v": to_lists(own[:, :-1]), "b": own[:, -1]})
+
+
+def cut_blocks(triples: pa.Table, block_size: int) -> Iterator[Parcel]:
+    """Cut each minibatch in a partition into blocks, which ask once for each entity they need."""
+    blocks = count(triples["first_block"][0].as_py())
+    for batch_no, batch in _runs(triples, "batch_no", "user_id_shard", "user_id"):
+        for start, block in zip(range(0, len(batch), block_size), blocks, strict=False):
+            rows = batch[start : start + block_size]
+            ids = np.concatenate([rows[column] for column in TRIPLE])
+            shards = np.concatenate([rows[f"{column}_shard"] for column in TRIPLE])
+            order = np.lexsort((ids, shards))
+            ids, shards = ids[order], shards[order]
+            is_first = np.r_[True, (ids[1:] != ids[:-1]) | (shards[1:] != shards[:-1])]
+            places = np.empty(len(order), np.int64)
+            places[order] = np.cumsum(is_first) - 1
+            yield Parcel("triples", batch_no, block, keys=places.tobytes())
+            asked, starts = np.unique(shards[is_first], return_index=True)
+            for shard, wanted in zip(asked, np.split(ids[is_first], starts[1:]), strict=True):
+                yield Parcel("request", batch_no, block, int(shard), wanted.tobytes())
+
+
+def serve_shards(parcels: Iterable[Parcel], lineup: Lineup) -> Iterator[Parcel]:
+    """Move each shard's entities by the means of their updates, then answer its requests."""
+    width = _width(lineup)
+    for shard, mail in _sort_mail(parcels, "shard").items():
+        if shard is None:
+            yield from mail["triples"]
+            continue
+        ids = _keys(mail["vectors"])
+        # An extra last row stands for all unknown ids.
+        numbers = np.vstack([_data(mail["vectors"], width), np.zeros(width)])
+        totals = np.zeros((len(numbers), width + 1))
+        for update in sorted(mail["update"], key=lambda parcel: parcel.block):
+            totals[_keys([update])] += _data([update], width + 1)
+        numbers += totals[:, :-1] / np.maximum(totals[:, -1:], 1)
+        yield Parcel("vectors", shard=shard, keys=ids.tobytes(), data=numbers[:-1].tobytes())
+        for request in mail["request"]:
+            left, right = (np.searchsorted(ids, _keys([request]), side) for side in ("left", "right"))
+            rows = np.where(left < right, left, _UNKNOWN).astype(np.int64)
+            yield request._replace(kind="answer", keys=rows.tobytes(), data=numbers[rows].tobytes())
+
+
+def work_blocks(
+    parcels: Iterable[Parcel], lineup: Lineup, report: Callable[[int, int, np.ndarray], None]
+) -> Iterator[Parcel]:
+    """Turn each block's triples and answers into updates.
+
+    A block of test triples instead calls ``report`` with its name, its number of triples, and the
+    ranking loss and the total loss of each of the lineup.
+    """
+    for block, mail in _sort_mail(parcels, "block").items():
+        if block is None:
+            yield from mail["vectors"]
+            continue
+        answers = sorted(mail["answer"], key=lambda parcel: parcel.shard)
+        known = _keys(answers) != _UNKNOWN
+        triples = _keys(mail["triples"]).reshape(len(TRIPLE), -1)
+        usable = np.compress(known[triples].all(axis=0), triples, axis=1)
+        uses = np.array([np.bincount(role, minlength=len(known)) for role in usable], float)
+        numbers = np.ascontiguousarray(_data(answers, _width(lineup)).T)
+        contenders = list(zip((numbers[own] for own in _columns(lineup)), lineup, strict=True))
+        if answers[0].batch_no is None:
+            losses = [_losses(*contender, usable, uses) for contender in contenders]
+            report(block, triples.shape[1], np.array(losses))
+            continue
+        sums = [_summed_proposals(*contender, usable, uses) for contender in contenders]
+        rest = np.vstack([*sums, uses.sum(axis=0)]).T
+        for answer in answers:
+            own, rest = np.split(rest, [len(_keys([answer]))])
+            yield answer._replace(kind="update", data=own.tobytes())
+
+
+def _summed_proposals(
+    numbers: np.ndarray, params: Params, triples: np.ndarray, uses: np.ndarray
+) -> np.ndarray:
+    """The proposals of :mod:`duelrank.operators.updates`, summed for each column of ``numbers``."""
+
+    def summed(entities: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(entities, factor, numbers.shape[1]) for factor in pulls])
+
+    users, positives, negatives = triples
+    u, gap, z = _weigh(numbers, triples)
+    gap[-1] = 0  # Users have no bias.
+    u *= z
+    gap *= z
+    pull = summed(users, gap) + summed(positives, u) - summed(negatives, u)
+    return params.learning_rate * (pull - _decay(params, uses) * numbers)
+
+
+def _losses(
+    numbers: np.ndarray, params: Params, triples: np.ndarray, uses: np.ndarray
+) -> tuple[float, float]:
+    """The ranking loss and the total loss of :func:`duelrank.operators.objective.loss`."""
+    *_, z = _weigh(numbers, triples)
+    return z.sum(), z.sum() + np.sum(_decay(params, uses) * numbers * numbers) / 2
+
+
+def _weigh(numbers: np.ndarray, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each triple: its user's vector with a 1 to meet the biases, i - j, and z."""
+    u, gap, j = (numbers.take(role, axis=1) for role in triples)
+    u[-1] = 1
+    gap -= j
+    with np.errstate(over="ignore"):
+        return u, gap, 1 / (1 + np.exp(np.einsum("ft,ft->t", u, gap)))
+
+
+def _decay(params: Params, uses: np.ndarray) -> np.ndarray:
+    """The regularization weight of each number, summed over the uses of its entity."""
+    of_factor = [
+        params.user_regularization,
+        params.positive_regularization,
+        params.negative_regularization,
+    ]
+    of_bias = [0, params.bias_regularization, params.bias_regularization]
+    return np.array([of_factor] * params.factors + [of_bias]) @ uses
+
+
+def _runs(rows: pa.Table, key: str, *order: str) -> Iterator[tuple[int | None, pa.Table]]:
+    """Each value of the column ``key``, with its rows in the given order."""
+    rest = rows.combine_chunks().sort_by([(column, "ascending") for column in (key, *order)])
+    for run in pc.value_counts(rest[key]).to_pylist():
+        yield run["values"], rest[: run["counts"]]
+        rest = rest[run["counts"] :]
+
+
+def _sort_mail(parcels: Iterable[Parcel], address: str) -> dict[int | None, dict[str, list[Parcel]]]:
+    mail = defaultdict(lambda: defaultdict(list))
+    for parcel in parcels:
+        mail[getattr(parcel, address)][parcel.kind].append(parcel)
+    return mail
+
+
+def _keys(parcels: Iterable[Parcel]) -> np.ndarray:
+    return np.frombuffer(b"".join(parcel.keys for parcel in parcels), np.int64)
+
+
+def _data(parcels: Iterable[Parcel], width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(parcel.data for parcel in parcels), float).reshape(-1, width)
+
+
+def _columns(lineup: Lineup) -> list[slice]:
+    bounds = accumulate((params.factors + 1 for params in lineup), initial=0)
+    return [slice(*pair) for pair in pairwise(bounds)]
+
+
+def _width(lineup: Lineup) -> int:
+    return _columns(lineup)[-1].stop

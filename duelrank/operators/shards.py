@@ -1,0 +1,274 @@
+"""Many training steps in a row, on a model that stays cut into shards.
+
+The step is that of :mod:`duelrank.operators.updates`. Repeating its joins would sort and rewrite
+every vector row by row in each step, so a run first arranges its data once:
+
+* Users, and apart from them movies, are hashed into *shards* of bounded size.
+* Each minibatch is cut into *blocks* of bounded size, along the shards of its users. A hot user or
+  movie simply stands in several blocks.
+
+A step is then two shuffles. Blocks receive the vectors they asked for and sum their proposals for
+each entity; shards add the means, and answer the requests of the next minibatch. No vector is
+broadcast or collected, so neither users nor movies need to fit anywhere. The test set, and rival
+sets of parameters, travel through the same shuffles. Every few steps the shards are written to the
+shared folder, which cuts the lineage and bounds what a lost executor can cost.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Accumulator, AccumulatorParam
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duelrank.model import Model
+from duelrank.operators import shard_kernels
+from duelrank.operators.shard_kernels import PARCELS, Lineup, Parcel
+from duelrank.session import arrow_schema, in_background, parallelism
+from duelrank.sources.batches import Minibatches, batches_per_folder, select_batches, write_batches
+from duelrank.sources.schemas import TRIPLE
+from duelrank.sources.scratch import ScratchFolder
+
+SHARD_NUMBERS = 2**21
+"""Numbers that a shard holds on average, and that a block gathers at most for each role: 16 MB."""
+
+MIN_BLOCK_TRIPLES = 8192
+TRIPLES_PER_PARTITION = 2**20
+
+_BLOCKS_APART = 1_000_000_021  # A prime, so that the blocks of all partitions spread over the tasks.
+_MIN_FOLDERS = 32
+_LIVE_SNAPSHOTS = 2
+_POLL_SECONDS = 0.1
+
+# Options of the Parquet writer for few, large and incompressible rows.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.column.statistics.enabled#keys": "false",
+    "parquet.column.statistics.enabled#data": "false",
+}
+
+
+class Loss(NamedTuple):
+    """A model's loss on a test set; see :func:`duelrank.operators.objective.loss`."""
+
+    ranking: float
+    total: float
+
+
+LossListener = Callable[..., None]
+"""Is called with the number of steps done, and then one :class:`Loss` for each of the lineup."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The stored ``parcels`` of a run after ``steps_done`` steps."""
+
+    steps_done: int
+    lineup: Lineup
+    parcels: DataFrame
+
+    def model(self, contender: int = 0) -> Model:
+        """The model that was trained with the parameters at this index of the lineup."""
+        unpack = partial(shard_kernels.unpack_shard, lineup=self.lineup, contender=contender)
+        users, movies = (
+            self.parcels.where(f"kind = 'vectors' AND {side}").mapInArrow(
+                lambda batches: map(unpack, _opened(batches)), "id bigint, v array<double>, b double"
+            )
+            for side in ("shard >= 0", "shard < 0")
+        )
+        return Model(
+            users.selectExpr("id AS user_id", "v"),
+            movies.selectExpr("id AS movie_id", "v", "b"),
+            self.lineup[contender].factors,
+        )
+
+
+def descend(
+    model: Model,
+    batches: Minibatches,
+    lineup: Lineup,
+    test: DataFrame | None = None,
+    on_loss: LossListener | None = None,
+) -> Iterator[Snapshot]:
+    """Take one step for each minibatch, and yield a snapshot at each checkpoint and at the end.
+
+    Only the last two snapshots can still be read; the files of earlier ones are removed.
+
+    Args:
+        model: Where every contender starts; one with fewer ``factors`` takes the first so many.
+        batches: The minibatches, in training order.
+        lineup: The parameters of each contender. Those of the first also decide ``loss_every``,
+            ``checkpoint_every`` and ``partitions``.
+        test: The triples on which losses are computed.
+        on_loss: Is told each loss as soon as it is known, which is before that step's snapshot.
+    """
+    if any(params.factors > model.factors for params in lineup):
+        raise ValueError(f"the start model has only {model.factors} factors")
+    spark, steps, pace = model.spark, len(batches.numbers), lineup[0]
+    test = test if on_loss else None
+    test_size = 0 if test is None else test.count()
+    layout = _Layout.of(model, batches, test_size, lineup)
+    blocks = _store_blocks(batches, test, layout)
+    tally = _LossTally(spark, test_size, len(lineup), on_loss)
+    folders: deque[ScratchFolder] = deque()
+
+    parcels = _packed(model, layout, lineup)
+    for steps_done in range(steps + 1):
+        is_last = steps_done == steps
+        is_tested = test is not None and (is_last or steps_done % pace.loss_every == 0)
+        work = select_batches(blocks, batches.numbers[steps_done : steps_done + 1], is_tested)
+        serve = partial(shard_kernels.serve_shards, lineup=lineup)
+        parcels = layout.send(parcels.union(work), "coalesce(shard, block)", serve)
+        if is_tested or not is_last:
+            report = tally.expect(steps_done) if is_tested else None
+            learn = partial(shard_kernels.work_blocks, lineup=lineup, report=report)
+            parcels = layout.send(parcels, "coalesce(block, shard)", learn)
+        if is_last or (steps_done and steps_done % pace.checkpoint_every == 0):
+            folders.append(ScratchFolder(spark))
+            tally.watch(partial(folders[-1].write, parcels, **_LARGE_ROWS))
+            parcels = folders[-1].read(PARCELS)
+            if len(folders) > _LIVE_SNAPSHOTS:
+                folders.popleft().discard()
+            yield Snapshot(steps_done, lineup, parcels)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How finely a run is cut. Users have the shards 0, 1, ... and movies -1, -2, ..."""
+
+    tasks: int
+    block_size: int
+    partitions: int
+
+    @classmethod
+    def of(cls, model: Model, batches: Minibatches, test_size: int, lineup: Lineup) -> _Layout:
+        max_rows = max(1, SHARD_NUMBERS // sum(params.factors + 1 for params in lineup))
+        step_size, run_size = batches.largest + test_size, batches.size + test_size
+
+        def worthwhile(triples: int) -> int:
+            return max(1, min(parallelism(model.spark), math.ceil(triples / MIN_BLOCK_TRIPLES)))
+
+        blocks = max(lineup[0].partitions or worthwhile(step_size), math.ceil(step_size / max_rows))
+        return cls(
+            tasks=max(blocks, math.ceil(max(model.sizes) / max_rows)),
+            block_size=max(1, math.ceil(step_size / blocks)),
+            partitions=max(worthwhile(run_size), math.ceil(run_size / TRIPLES_PER_PARTITION)),
+        )
+
+    def shard_of(self, id_column: str) -> str:
+        shard = f"int(pmod(xxhash64({id_column}), {self.tasks}))"
+        return shard if id_column == "user_id" else f"-1 - {shard}"
+
+    def deliver(self, rows: DataFrame, address: str) -> DataFrame:
+        return rows.repartitionById(self.tasks, F.expr(f"int(pmod({address}, {self.tasks}))"))
+
+    def send(
+        self, parcels: DataFrame, address: str, kernel: Callable[[Iterable[Parcel]], Iterable[Parcel]]
+    ) -> DataFrame:
+        return _map_to_parcels(self.deliver(parcels, address), lambda rows: kernel(_opened([rows])))
+
+
+class _Union(AccumulatorParam):
+    """Accumulates dictionaries, so that a task which is run again is not counted twice."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, value1: dict, value2: dict) -> dict:
+        value1.update(value2)
+        return value1
+
+
+class _LossTally:
+    """Adds up the few numbers that each block of the test set reports, while the query still runs."""
+
+    def __init__(
+        self, spark: SparkSession, test_size: int, contenders: int, on_loss: LossListener | None
+    ) -> None:
+        self._spark, self._test_size, self._on_loss = spark, test_size, on_loss
+        self._no_loss = np.zeros((contenders, len(Loss._fields)))
+        self._awaited: deque[tuple[int, Accumulator]] = deque()
+
+    def expect(self, steps_done: int) -> Callable[[int, int, np.ndarray], None]:
+        """The function with which tasks report the losses after so many steps."""
+        reports = self._spark.sparkContext.accumulator({}, _Union())
+        self._awaited.append((steps_done, reports))
+        return lambda block, triples, losses: reports.add({block: (triples, losses)})
+
+    def watch(self, action: Callable[[], None]) -> None:
+        """Run a Spark action, and pass on each loss once the whole test set has reported."""
+        with ThreadPoolExecutor(1) as pool:
+            running = in_background(self._spark, pool, action)
+            while self._awaited and wait([running], _POLL_SECONDS).not_done:
+                self._pass_on()
+            running.result()
+        self._pass_on()
+
+    def _pass_on(self) -> None:
+        while self._awaited:
+            steps_done, accumulator = self._awaited[0]
+            reports = [report for _, report in sorted(accumulator.value.copy().items())]
+            if sum(triples for triples, _ in reports) < self._test_size:
+                return
+            self._awaited.popleft()
+            accumulator.value.clear()
+            totals = sum((losses for _, losses in reports), self._no_loss)
+            self._on_loss(steps_done, *map(Loss._make, totals.tolist()))
+
+
+def _packed(model: Model, layout: _Layout, lineup: Lineup) -> DataFrame:
+    """The shards of a model."""
+    users = model.users.selectExpr(layout.shard_of("user_id"), "user_id", "v", "0D")
+    movies = model.movies.selectExpr(layout.shard_of("movie_id"), "movie_id", "v", "b")
+    entities = layout.deliver(users.union(movies).toDF("shard", "id", "v", "b"), "shard")
+    return _map_to_parcels(entities, partial(shard_kernels.pack_shards, lineup=lineup))
+
+
+def _store_blocks(batches: Minibatches, test: DataFrame | None, layout: _Layout) -> DataFrame:
+    """The triples and requests of all blocks, stored by minibatch."""
+
+    def labelled(triples: DataFrame, batch_no: str) -> DataFrame:
+        # The hash of a whole row, id included, lets a range end among copies of one triple.
+        return triples.selectExpr(f"bigint({batch_no}) AS batch_no", *TRIPLE, "hash(*) AS copy")
+
+    triples = labelled(batches.triples, "batch_no")
+    if test is not None:
+        triples = triples.union(labelled(test, "NULL"))
+    order = ("batch_no", F.expr(layout.shard_of("user_id")), "user_id", "copy")
+    ranges = triples.repartitionByRange(layout.partitions, *order).selectExpr(
+        "batch_no",
+        *TRIPLE,
+        *(f"{layout.shard_of(column)} AS {column}_shard" for column in TRIPLE),
+        f"spark_partition_id() * {_BLOCKS_APART}L AS first_block",
+    )
+    parcels = _map_to_parcels(ranges, partial(shard_kernels.cut_blocks, block_size=layout.block_size))
+    span = min(batches_per_folder(batches.largest), 1 + len(set(batches.numbers)) // _MIN_FOLDERS)
+    return write_batches(parcels, ScratchFolder(triples.sparkSession).path, span, **_LARGE_ROWS)
+
+
+def _map_to_parcels(rows: DataFrame, kernel: Callable[[pa.Table], Iterable[Parcel]]) -> DataFrame:
+    """Apply a kernel to each partition that is not empty; the layout bounds their size."""
+    schema = arrow_schema(PARCELS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition = list(batches)
+        if partition and (parcels := list(kernel(pa.Table.from_batches(partition)))):
+            yield pa.record_batch(list(zip(*parcels, strict=True)), schema)
+
+    return rows.mapInArrow(run, PARCELS)
+
+
+def _opened(batches: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[Parcel]:
+    for batch in batches:
+        yield from map(Parcel, *batch.to_pydict().values())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duelrank.functions import randomness, vectors
 from duelrank.functions.sql import bigints, double, exprs
-from duelrank.operators import kernels, tiles
+from duelrank.operators import tile_kernels, tiles
 from duelrank.params import DEFAULT
 from duelrank.session import parallelism
 from duelrank.sources.scratch import materialize
@@ -99,8 +99,8 @@ def _centres(rows: DataFrame, size: int, cells: int, seed: int) -> pa.Table:
 
 
 def _route(units: DataFrame, centres: pa.Table, probes: int) -> DataFrame:
-    kernel = partial(kernels.nearest_cells, count=probes)
-    return tiles.against_block(units, centres, kernel, kernels.ROUTES)
+    kernel = partial(tile_kernels.nearest_cells, count=probes)
+    return tiles.against_block(units, centres, kernel, tile_kernels.ROUTES)
 
 
 def _cell_sizes(routes: DataFrame) -> tuple[dict[int, int], dict[int, int]]:

@@ -33,7 +33,8 @@ class Params:
         init_high: Exclusive upper end of the uniform start factors.
         seed: Fixes the start factors and every sample.
         loss_every: The test loss is computed at every so many steps, and after the last.
-        partitions: Tasks to spread a minibatch over. ``None`` leaves that to Spark.
+        checkpoint_every: The model is written to the shared folder at every so many steps.
+        partitions: Tasks to spread a minibatch over, at least. ``None`` chooses by its size.
     """
 
     factors: int = 25
@@ -49,10 +50,11 @@ class Params:
     init_high: float = 1.0
     seed: int = 42
     loss_every: int = 1
+    checkpoint_every: int = 10
     partitions: int | None = None
 
     def __post_init__(self) -> None:
-        for name in ("factors", "batch_size", "loss_every", "partitions"):
+        for name in ("factors", "batch_size", "loss_every", "checkpoint_every", "partitions"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")

@@ -11,6 +11,7 @@ from duelrank.operators import sampling, triples
 from duelrank.operators.ratings import positives
 from duelrank.operators.sampling import TrainingSet
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
+from duelrank.sources.batches import batches_per_folder, write_batches
 from duelrank.sources.schemas import TRIPLE
 from duelrank.sources.scratch import output_folder
 from duelrank.sources.tables import read_table, read_tables, write_table
@@ -47,8 +48,9 @@ def sample_training_batches(
     if batches is None:
         batches = math.ceil(training_set.size.positives / batch_size)
     params = Params(steps=batches, batch_size=batch_size, seed=seed)
-    stored = sampling.sample_minibatches(training_set, params, f"{out}/batches")
-    return stored.triples.selectExpr("batch_no", "position", *TRIPLE)
+    drawn = sampling.sample_minibatches(training_set, params).triples
+    stored = write_batches(drawn, f"{out}/batches", batches_per_folder(batch_size))
+    return stored.selectExpr("batch_no", "position", *TRIPLE)
 
 
 def replay_draws(

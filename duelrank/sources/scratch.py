@@ -58,9 +58,9 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Fill the folder with a table."""
-        rows.write.parquet(self._path, partitionBy=list(partition_by) or None)
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> None:
+        """Fill the folder with a table; ``options`` are those of Spark's Parquet writer."""
+        rows.write.options(**options).parquet(self._path, partitionBy=list(partition_by) or None)
 
     def read(self, schema: StructType | str, partition: str = "") -> DataFrame:
         """The table, or one of its partitions, which is empty if no row went there."""

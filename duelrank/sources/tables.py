@@ -39,8 +39,10 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Write a table in place of an earlier one, all partitions included, and read it back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Fixtures: one Spark session, the sample data folders, and a small hand-built one."""
+"""Fixtures: one Spark session, the sample data folders, and small hand-built ones."""
 
 from __future__ import annotations
 
@@ -9,17 +9,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from duelrank.session import build_session
+from tests import folders
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """Tasks get a second attempt, and the time zone is one in which some clock times never occur."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={os.devnull}",
         "spark.driver.memory": "6g",
+        "spark.log.level": "OFF",
+        "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 
@@ -32,3 +37,33 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return folders.write(tmp_path_factory.mktemp("odd"), **folders.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return folders.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(folders.SCHEMAS, ()))
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """A folder for a job's output."""
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Have Spark treat small tables like large ones: many partitions, and no broadcast by size."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

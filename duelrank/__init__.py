@@ -4,5 +4,24 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few functions that run inside tasks travel with them, so executors need not install this package.
+from duelrank.model import Model
+from duelrank.operators.recommend import top_movies
+from duelrank.operators.training import fit
+from duelrank.params import Params
+from duelrank.session import build_session
+from duelrank.sources.database import DatabaseTable
+from duelrank.sources.ratings import RatingFiles, read_ratings
+
+__all__ = [
+    "DatabaseTable",
+    "Model",
+    "Params",
+    "RatingFiles",
+    "build_session",
+    "fit",
+    "read_ratings",
+    "top_movies",
+]
+
+# The few functions that run inside tasks travel with them, so executors need no copy of the code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,4 @@
-"""The command line. Each job of :mod:`duelrank.plans` is a command, and its arguments are options."""
+"""The command line: each job of :mod:`duelrank.plans` is a command, its arguments are options."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from dataclasses import asdict
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from duelrank.errors import DuelrankError
+from duelrank.model import MODEL_TABLES
 from duelrank.params import Params
 from duelrank.plans import (
     evaluation,
@@ -31,7 +33,7 @@ from duelrank.plans import (
 from duelrank.session import build_session
 from duelrank.sources.database import DatabaseTable
 from duelrank.sources.ratings import RatingFiles, RatingSource
-from duelrank.sources.tables import write_table
+from duelrank.sources.tables import Overlay, table_path, write_table
 
 Job = Callable[..., DataFrame]
 
@@ -67,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         source, settings = _source(options), _settings(options)
         result = options.job(build_session(options.master), source, **settings)
-    except (DuelrankError, ValueError) as error:
+    except (DuelrankError, AnalysisException, ValueError) as error:
         print(f"duelrank: {error}", file=sys.stderr)
         return 1
     if options.result:
@@ -93,6 +95,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="the folder that holds each table as NAME.parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="store the result here instead of showing its top")
+        command.add_argument("--model", help="a folder with the model to use instead of source's")
+        command.add_argument(
+            "--table",
+            action="append",
+            nargs=2,
+            default=[],
+            metavar=("NAME", "PATH"),
+            help="read a table from another path; may be repeated",
+        )
         if "source" in inspect.signature(job).parameters:
             _add_source_options(command)
         for setting, default in _defaults(job).items():
@@ -105,8 +116,12 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     kinds = group.add_mutually_exclusive_group()
     kinds.add_argument("--format", help="source is the path of rating files in this format")
     kinds.add_argument("--jdbc-table", help="source is a JDBC URL, and this its ratings table")
-    group.add_argument("--properties", type=Path, help="JSON file of reader options or credentials")
+    group.add_argument("--properties", type=Path, help="JSON file of options or credentials")
     group.add_argument("--columns", type=json.loads, default={}, help="the source's column names")
+    group.add_argument(
+        "--connections", type=int, default=DatabaseTable.connections, help="parallel JDBC reads"
+    )
+    group.add_argument("--split-column", help="an indexed integer column to slice the table by")
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
@@ -138,8 +153,10 @@ def _settings(options: argparse.Namespace) -> dict[str, Any]:
 
 def _source(options: argparse.Namespace) -> RatingSource:
     if not options.format and not options.jdbc_table:
-        return options.source
+        model = {name: table_path(options.model, name) for name in MODEL_TABLES if options.model}
+        return Overlay(options.source, model | dict(options.table))
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    if options.jdbc_table:
-        return DatabaseTable(options.source, options.jdbc_table, properties, options.columns)
-    return RatingFiles(options.source, options.format, properties, options.columns)
+    if options.format:
+        return RatingFiles(options.source, options.format, properties, options.columns)
+    slicing = options.connections, options.split_column
+    return DatabaseTable(options.source, options.jdbc_table, properties, options.columns, *slicing)

@@ -5,6 +5,10 @@ class DuelrankError(Exception):
     """Base class of the library's errors."""
 
 
+class MissingTableError(DuelrankError):
+    """A table that a job reads does not exist."""
+
+
 class SchemaError(DuelrankError):
     """A source lacks a column, or holds it in a type that cannot be used."""
 

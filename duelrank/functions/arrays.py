@@ -1,4 +1,4 @@
-"""Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks."""
+"""Helpers on Arrow columns and NumPy arrays, for code that runs inside tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 
+def logistic(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), which is exactly 0 or 1 for extreme values."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
+
+
 def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row for each."""
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)

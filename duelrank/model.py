@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from duelrank.params import DEFAULT
 from duelrank.session import concurrently
 from duelrank.sources.scratch import ScratchFolder
-from duelrank.sources.tables import read_table, table_path, write_table
+from duelrank.sources.tables import DataFolder, read_tables, table_path, write_table
 
 BIAS_INDEX = -1
 """The ``factor_idx`` under which long tables list a movie's bias."""
 
+MODEL_TABLES = ("user_factors", "movie_factors")
+
 _ENTITY = "id bigint, v array<double>, b double"
 
 
@@ -36,10 +38,9 @@ class Model:
         self._sizes = sizes
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Model:
+    def read(cls, spark: SparkSession, folder: DataFolder) -> Model:
         """The model in a folder's tables ``user_factors`` and ``movie_factors``."""
-        users = read_table(spark, folder, "user_factors")
-        return cls(users, read_table(spark, folder, "movie_factors"))
+        return cls(*read_tables(spark, folder, *MODEL_TABLES))
 
     def write(self, folder: str) -> Model:
         """Store the model for :meth:`read`, in a folder that it is not itself read from."""
@@ -48,7 +49,7 @@ class Model:
             lambda: write_table(self.users, table_path(folder, "user_factors")),
             lambda: write_table(self.movies, table_path(folder, "movie_factors")),
         )
-        return Model(users, movies, self._factors)
+        return Model(users, movies, self._factors, self._sizes)
 
     @property
     def spark(self) -> SparkSession:
@@ -81,7 +82,7 @@ class Model:
         return Model(self.users.join(rows, "user_id", "semi"), self.movies, self._factors)
 
     def entities(self) -> DataFrame:
-        """Users and movies as one table: ``kind``, ``id``, ``v`` and ``b``, which is 0 for users."""
+        """Users and movies as one table: ``kind``, ``id``, ``v`` and ``b`` (0 for users)."""
         users = self.users.selectExpr("'user' AS kind", "user_id AS id", "v", "0D AS b")
         return users.union(self.movies.selectExpr("'movie'", "movie_id", "v", "b"))
 

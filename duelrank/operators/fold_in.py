@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions import vectors
-from duelrank.functions.arrays import matrix, to_lists
+from duelrank.functions.arrays import logistic, matrix, to_lists
 from duelrank.model import Model
 from duelrank.operators.encoding import number_movies
+from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.objective import with_movie_vectors
-from duelrank.operators.ratings import pairs_of_movies
+from duelrank.operators.ratings import rated
+from duelrank.operators.sizing import task_count
 from duelrank.operators.unrated import add_negatives
 from duelrank.params import DEFAULT, Params
 from duelrank.session import concurrently
@@ -27,6 +29,9 @@ from duelrank.sources.scratch import materialize
 
 TRIPLES_PER_GROUP = 8192
 
+_MAX_GROUPS_PER_TASK = 256
+_STRETCHES = (2**16, 2**8, 2**4, 2**2, 2, 2**0.5, 2**0.25)  # A bisection on a logarithmic scale.
+
 
 def fold_in(
     ratings: DataFrame, model: Model, params: Params = DEFAULT, negatives: int = 8, steps: int = 20
@@ -37,55 +42,85 @@ def fold_in(
     may hold is fitted in shards, whose vectors are averaged. One who has rated every movie has no
     preference to learn from, and gets a zero vector.
     """
-    length = model.factors
-    newcomers = ratings.join(model.user_ids, "user_id", "anti")
+    of_newcomers = look_up(
+        rated(ratings),
+        Lookup(model.user_ids, "user_id", "anti"),
+        Lookup(model.movie_ids, "movie_id", "semi"),
+    )
     pairs, catalogue = concurrently(
         model.spark,
-        lambda: materialize(pairs_of_movies(newcomers, model.movie_ids)),
+        lambda: materialize(of_newcomers.distinct()),
         lambda: number_movies(model.movie_ids),
     )
-    groups = max(1, math.ceil(pairs.count() * negatives / TRIPLES_PER_GROUP))
     users = pairs.groupBy("user_id").agg(
         F.expr(f"ceil(count(*) * {negatives} / {TRIPLES_PER_GROUP}) AS shards")
     )
-    triples = add_negatives(pairs, pairs, catalogue, params.seed, negatives).join(users, "user_id")
+    groups = max(1, math.ceil(pairs.count() * negatives / TRIPLES_PER_GROUP))
+    # The triples are grouped while they are still narrow, before the movies' vectors join them.
+    triples = (
+        add_negatives(pairs, pairs, catalogue, params.seed, negatives)
+        .join(users, "user_id")
+        .selectExpr("*", "pmod(xxhash64(pos_movie_id), shards) AS shard")
+        .selectExpr("*", f"pmod(xxhash64(user_id, shard), {groups}) AS group_no")
+        .repartition(task_count(model.spark, groups, 1, _MAX_GROUPS_PER_TASK), "group_no")
+        .sortWithinPartitions("group_no")
+    )
     fit = partial(_fit_shards, decay=params.user_regularization, steps=steps)
+    gap = vectors.subtract("i", "j")
     fitted = (
         with_movie_vectors(triples, model)
-        .selectExpr(
-            "user_id",
-            "pmod(xxhash64(pos_movie_id), shards) AS shard",
-            f"{vectors.subtract('i', 'j')} AS gap",
-            "bi - bj AS bias_gap",
-        )
-        .selectExpr("*", f"pmod(xxhash64(user_id, shard), {groups}) AS group_no")
+        .selectExpr("group_no", "user_id", "shard", f"{gap} AS gap", "bi - bj AS bias_gap")
         .groupBy("group_no")
         .applyInArrow(lambda rows: fit(rows), "user_id bigint, v array<double>")
         .groupBy("user_id")
-        .agg(F.expr(f"{vectors.mean('v', length)} AS v"))
+        .agg(F.expr(f"{vectors.mean('v', model.factors)} AS v"))
     )
     return users.join(fitted, "user_id", "left").selectExpr(
-        "user_id", f"coalesce(v, array_repeat(0D, {length})) AS v"
+        "user_id", f"coalesce(v, array_repeat(0D, {model.factors})) AS v"
     )
 
 
 def _fit_shards(rows: pa.Table, decay: float, steps: int) -> pa.Table:
-    """Gradient ascent from zero for every (user, shard) of a group at once."""
+    """Conjugate gradient ascent from zero, for every (user, shard) of a group at once.
+
+    Each step searches for its own length. With a fixed one, a single very long movie vector
+    would force all steps of its raters to be tiny.
+    """
     rows = rows.sort_by([("user_id", "ascending"), ("shard", "ascending")])
-    user, shard, bias_gap = (rows[name].to_numpy() for name in ("user_id", "shard", "bias_gap"))
+    user, shard, margin = (rows[name].to_numpy() for name in ("user_id", "shard", "bias_gap"))
     gap = matrix(rows["gap"])
     starts = np.flatnonzero(np.r_[True, (user[1:] != user[:-1]) | (shard[1:] != shard[:-1])])
     sizes = np.diff(np.r_[starts, len(rows)])
 
-    def mean(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts) / sizes[:, None]
+    def mean(of_triples: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(of_triples, starts) / sizes[:, None]
+
+    def for_triples(of_users: np.ndarray) -> np.ndarray:
+        return np.repeat(of_users, sizes, axis=0)
 
-    # One over a bound on the objective's curvature is a step that can never overshoot.
-    curvature = mean(gap * gap).sum(axis=1, keepdims=True) / 4 + decay
-    rate = 1 / np.maximum(curvature, np.finfo(float).eps)
-    fitted = np.zeros((len(starts), gap.shape[1]))
+    margin = margin[:, None]
+    fitted = direction = gradient = np.zeros((len(starts), gap.shape[1]))
     for _ in range(steps):
-        margin = np.einsum("tf,tf->t", np.repeat(fitted, sizes, axis=0), gap) + bias_gap
-        z = (1 - np.tanh(margin / 2)) / 2
-        fitted += rate * (mean(z[:, None] * gap) - decay * fitted)
+        last, gradient = gradient, mean(logistic(-margin) * gap) - decay * fitted
+        momentum = _ratio(_dot(gradient, gradient - last), _dot(last, last))
+        direction = gradient + np.maximum(momentum, 0) * direction
+        change, reach = _dot(for_triples(direction), gap), _dot(direction, direction)
+
+        # A bound on the curvature gives a safe length, which grows while the objective still rises.
+        length = _ratio(_dot(gradient, direction), mean(change**2) / 4 + decay * reach)
+        for stretch in _STRETCHES:
+            longer = length * stretch
+            gain = mean(logistic(-margin - for_triples(longer) * change) * change)
+            slope = gain - decay * (_dot(fitted, direction) + longer * reach)
+            length = np.where(slope * length > 0, longer, length)
+        fitted = fitted + length * direction
+        margin = margin + for_triples(length) * change
     return pa.table({"user_id": user[starts], "v": to_lists(fitted)})
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("rf,rf->r", left, right)[:, None]
+
+
+def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    return np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duelrank.functions.sql import exprs
+from duelrank.operators.joins import Lookup, look_up, narrowed
 from duelrank.operators.numbering import Numbered, number_rows
 from duelrank.operators.ratings import (
     current,
@@ -13,6 +14,7 @@ from duelrank.operators.ratings import (
     rated,
     supported_ids,
     supported_movies,
+    within,
 )
 from duelrank.session import concurrently
 from duelrank.sources.journal import Change, Journal, Table
@@ -23,7 +25,7 @@ _KINDS = ("user", "movie")
 
 
 def support_changes(old: DataFrame, new: DataFrame, min_support: int = 1) -> DataFrame:
-    """Each movie's ``old_support``, ``added`` raters, new ``support``, and if it is ``newly_kept``."""
+    """Each movie's ``old_support``, ``added`` raters, ``support`` and if it is ``newly_kept``."""
     return (
         pairs_by_age(old, new)
         .groupBy("movie_id")
@@ -60,7 +62,8 @@ class CurrentRatings:
 
         Returns the pairs that changed, with ``change`` set to ``inserted`` or ``updated``.
         """
-        stored = self.read().selectExpr(*PAIR, "(rating_timestamp, rating) AS stored")
+        affected = narrowed(self.read(), ratings, PAIR)
+        stored = affected.selectExpr(*PAIR, "(rating_timestamp, rating) AS stored")
         changed = materialize(
             current(ratings)
             .join(stored.hint("merge"), PAIR, "left")
@@ -87,8 +90,13 @@ class IdMappings:
         )
         return users.union(movies)
 
+    def seed(self, history: DataFrame, min_support: int = 1) -> None:
+        """Number a history's users and movies as generation 0, unless the mappings exist."""
+        if not self.journal.commits:
+            self.extend(history, min_support)
+
     def extend(self, ratings: DataFrame, min_support: int = 1) -> None:
-        """Append the users and movies of the positives that have no number yet, by ascending id."""
+        """Append the positives' users and movies that have no number yet, by ascending id."""
         user_ids, movie_ids = supported_ids(ratings, min_support)
         users, movies = concurrently(
             self.journal.spark,
@@ -133,30 +141,21 @@ class StoredPositives:
             self.journal.commit(Change(append={"positives": rows}))
 
     def refresh(self, history: DataFrame, new: DataFrame) -> None:
-        """Append the positives that ``new`` adds to those of ``history``, which are stored already.
+        """Append the positives that ``new`` adds to those of ``history``, which must be stored.
 
         A pair of ``history`` whose movie has gained enough raters is ``now_supported``; any other
         is a ``new_pair``. Of the history, only the rows of such movies are shuffled.
         """
         stored = self.read()
         had_support = stored.selectExpr("movie_id", "true AS had_support").distinct()
-        movies = materialize(
-            supported_movies(rated(history, new), self._min_support).join(
-                had_support, "movie_id", "left"
-            )
-        )
-        candidates = pairs_by_age(
-            history.join(movies.where("had_support IS NULL"), "movie_id", "semi"),
-            new.join(movies, "movie_id", "semi"),
+        supported = supported_movies(rated(history, new), self._min_support)
+        movies = materialize(supported.join(had_support, "movie_id", "left"))
+        added = pairs_by_age(
+            within(rated(history), movie_id=movies.where("had_support IS NULL")),
+            look_up(rated(new), Lookup(movies, "movie_id", "semi"), Lookup(stored, PAIR, "anti")),
         )
         known_users = stored.selectExpr("user_id", "true AS known").distinct()
-        added = (
-            candidates.join(stored.hint("merge"), PAIR, "anti")
-            .join(known_users, "user_id", "left")
-            .selectExpr(
-                *PAIR,
-                "IF(is_new, 'new_pair', 'now_supported') AS reason",
-                "known IS NULL AS new_user",
-            )
+        labelled = added.join(known_users, "user_id", "left").selectExpr(
+            *PAIR, "IF(is_new, 'new_pair', 'now_supported') AS reason", "known IS NULL AS new_user"
         )
-        self.journal.commit(Change(append={"positives": added}))
+        self.journal.commit(Change(append={"positives": labelled}))

@@ -38,7 +38,7 @@ def number_rows(
 
 
 def number_sorted(rows: DataFrame, name: str, start: int = 1) -> Numbered:
-    """Like :func:`number_rows`, for rows that are in order already, within and across partitions."""
+    """Like :func:`number_rows`, for rows already in order within and across partitions."""
     stored = _store_with_slots(rows)
     sizes = dict(stored.groupBy(F.expr(_RANGE)).count().collect())
     number = f"{_offset(sizes, start)} + {_PLACE} AS {name}"
@@ -59,6 +59,8 @@ def running_totals(rows: DataFrame, order: str, counts: Sequence[str]) -> DataFr
 
 def batch_of(number: str, batch_size: int) -> str:
     """The batch, from 1, of the row with a given number, from 1."""
+    if batch_size < 1:
+        raise ValueError(f"a batch must hold at least 1 row, not {batch_size}")
     return f"(({number} - 1) DIV {batch_size} + 1)"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions.sql import exprs, month_label, month_of
+from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.ratings import HAS_IDS, NEWEST, rated, support
 from duelrank.sources.schemas import PAIR, RATING_COLUMNS
 from duelrank.sources.scratch import materialize
@@ -76,8 +77,13 @@ def threshold_sweep(ratings: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     answers all thresholds.
     """
     movies = materialize(support(ratings).select("movie_id", "support"))
-    users = rated(ratings).join(movies, "movie_id").groupBy("user_id").agg(F.expr("max(support) AS s"))
-    entities = movies.selectExpr("true AS is_movie", "support").union(users.selectExpr("false", "s"))
+    users = (
+        look_up(rated(ratings), Lookup(movies, "movie_id"))
+        .groupBy("user_id")
+        .agg(F.expr("max(support) AS support"))
+        .selectExpr("false AS is_movie", "support")
+    )
+    entities = users.union(movies.selectExpr("true", "support"))
     outcomes = (
         f"""(
             {int(threshold)} AS min_rating,

@@ -3,8 +3,8 @@
 A *pair* is a user and a movie with at least one rating row. A movie's *support* is its number of
 pairs. The *positives* are the pairs whose movie has more support than a threshold.
 
-Everything here is an aggregate that Spark combines before the shuffle, so neither a hot movie nor
-a flood of copies of one row ends up in a single task.
+Every grouping here is an aggregate that Spark combines before the shuffle, so neither a hot movie
+nor a flood of copies of one row ends up in a single task.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions.sql import exprs
+from duelrank.operators.joins import Lookup, look_up
 from duelrank.sources.schemas import PAIR
 from duelrank.sources.scratch import materialize
 
 HAS_IDS = "user_id IS NOT NULL AND movie_id IS NOT NULL"
 
 NEWEST = "max((rating_timestamp, rating))"
-"""Aggregate: the latest time, then the highest rating. In a struct null sorts lowest, NaN highest."""
+"""Aggregate: the latest time, then the highest rating; null sorts lowest and NaN highest."""
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -41,6 +42,17 @@ def pairs(*ratings: DataFrame) -> DataFrame:
     return rated(*ratings).distinct()
 
 
+def within(rows: DataFrame, **ids: DataFrame) -> DataFrame:
+    """The rows whose ``user_id`` or ``movie_id`` is in the table that is given under that name."""
+    lookups = (Lookup(table.selectExpr(key), key, "semi") for key, table in ids.items())
+    return look_up(rows, *lookups).selectExpr(*rows.columns)
+
+
+def pairs_within(ratings: DataFrame, **ids: DataFrame) -> DataFrame:
+    """The distinct pairs that lie :func:`within` tables of ids."""
+    return within(rated(ratings), **ids).distinct()
+
+
 def pairs_by_age(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct pairs of two rating tables; ``is_new`` marks those that ``old`` lacks."""
     both = rated(old).selectExpr("*", "false AS is_new").union(rated(new).selectExpr("*", "true"))
@@ -63,7 +75,7 @@ def current(ratings: DataFrame) -> DataFrame:
 
 
 def averaged(ratings: DataFrame) -> DataFrame:
-    """Each pair's number of distinct ``events``, their ``mean_rating`` and when it was ``last_rated``.
+    """Each pair's distinct ``events``, their ``mean_rating`` and when it was ``last_rated``.
 
     NaN and infinite ratings count as events but stay out of the mean.
     """
@@ -103,9 +115,9 @@ def supported_movies(ratings: DataFrame, min_support: int = 1) -> DataFrame:
 
 
 def supported_ids(ratings: DataFrame, min_support: int = 1) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``user_id`` and ``movie_id`` of the positives, found without making the pairs."""
+    """The distinct ``user_id`` and ``movie_id`` of the positives, found without making pairs."""
     movies = materialize(supported_movies(ratings, min_support))
-    return rated(ratings).join(movies, "movie_id", "semi").select("user_id").distinct(), movies
+    return within(rated(ratings), movie_id=movies).select("user_id").distinct(), movies
 
 
 def movies_with_more_rows(rows: DataFrame, count: int) -> DataFrame:
@@ -113,14 +125,9 @@ def movies_with_more_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.groupBy("movie_id").count().where(f"count > {count}").select("movie_id")
 
 
-def pairs_of_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The distinct pairs whose movie is in ``movies``."""
-    return rated(ratings).join(movies, "movie_id", "semi").selectExpr(*PAIR).distinct()
-
-
 def positives(ratings: DataFrame, min_support: int = 1) -> DataFrame:
     """The distinct pairs whose movie has strictly more than ``min_support`` raters."""
-    return pairs_of_movies(ratings, materialize(supported_movies(ratings, min_support)))
+    return pairs_within(ratings, movie_id=materialize(supported_movies(ratings, min_support)))
 
 
 def movie_sets(distinct_pairs: DataFrame) -> DataFrame:

@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions import randomness, vectors
-from duelrank.functions.sql import bigints, double, exprs
+from duelrank.functions.sql import double
 from duelrank.operators import tile_kernels, tiles
+from duelrank.operators.sizing import task_count
+from duelrank.operators.tile_kernels import Block
 from duelrank.params import DEFAULT
-from duelrank.session import parallelism
 from duelrank.sources.scratch import materialize
 
-_SAMPLES_PER_CELL = 64
-_CROWDED = 4  # A cell of so many times the mean size is searched for copies.
+EFFORT = 0.8
+
+_SAMPLES_PER_CELL = 16
+_MIN_VECTORS_PER_TASK = 2048
+_CROWDED = 8  # A cell of so many times the mean size is rid of copies and cut into tiles.
 _NOT_ITSELF = "array(id) AS excluded"
 
 
@@ -32,46 +36,37 @@ def nearest(rows: DataFrame, count: int) -> DataFrame:
 
 
 def nearly_nearest(
-    rows: DataFrame, count: int, effort: float = 2.0, seed: int = DEFAULT.seed
+    rows: DataFrame, count: int, effort: float = EFFORT, seed: int = DEFAULT.seed
 ) -> DataFrame:
-    """``count`` near neighbours of every vector, through an inverted-file index.
+    """``count`` near neighbours of every vector, found in overlapping cells.
 
-    The n vectors are clustered into sqrt(n)/4 cells, and each is compared with the members of
-    its ``effort * sqrt(cells)`` nearest cells. At 25 factors the default effort finds about 87%
-    of the true neighbours of vectors that have no structure at all, and more of trained ones.
+    Around 3·sqrt(n) centres, each of the n vectors joins its ``effort * log2(cells)`` nearest
+    cells, and is compared with their other members only. Near vectors almost always share a cell.
+    At 25 factors the default effort finds about 90% of the true ten nearest, even among vectors
+    without any structure; longer vectors need more.
     """
     size = rows.count()
-    cells = min(tiles.BLOCK_ROWS, math.isqrt(size) // 4)
-    probes = math.ceil(effort * math.sqrt(cells))
-    if probes >= cells:
+    cells = min(tiles.BLOCK_ROWS, 3 * math.isqrt(size))
+    overlap = max(1, math.ceil(effort * math.log2(max(1, cells))))
+    if count < 1 or cells <= 2 * overlap**2:
         return nearest(rows, count)
-    tasks = min(parallelism(rows.sparkSession), math.ceil(size / tiles.BLOCK_ROWS))
-    units = _unit_vectors(rows.repartition(tasks, "id"))
-    centres = _centres(rows, size, cells, seed)
-    if not len(centres):
+    seeds = _sample(rows, cells / size, seed).orderBy("id").limit(tiles.BLOCK_ROWS).toArrow()
+    if len(seeds) <= count:
         return nearest(rows, count)
 
-    routes = materialize(_route(units, centres, probes))
-    residents = members = routes.selectExpr("id", "v", "cells[0] AS cell")
-    population, visitors = _cell_sizes(routes)
-    distinct = population
-    if max(population.values()) > _CROWDED * size / cells:
-        members = materialize(_without_surplus_copies(residents, count + 1))
-        distinct = dict(members.groupBy("cell").count().collect())
-
-    def search(queries: DataFrame, load: dict[int, int]) -> DataFrame:
-        sizes = {cell: (load[cell], distinct[cell]) for cell in distinct}
-        return tiles.matches_in_cells(queries.selectExpr("*", _NOT_ITSELF), members, sizes, count)
-
-    # The last entry of the list from a vector's own cell is a floor for the other cells, which
-    # then return a row or two instead of whole lists. Without a full list it searches all cells.
-    at_home = materialize(tiles.merge_matches(search(residents, population), count))
-    floors = at_home.where(f"rank = {count}").selectExpr("query_id AS id", "score AS floor")
-    others = f"array_remove(IF(floor IS NULL, {bigints(distinct)}, cells), cells[0])"
-    travellers = routes.join(floors, "id", "left").selectExpr(
-        "id", "v", "floor", f"explode({others}) AS cell"
+    spark = rows.sparkSession
+    centres = _centres(seeds, _sample(rows, _SAMPLES_PER_CELL * cells / size, seed))
+    units = _unit_vectors(rows.repartition(task_count(spark, size, _MIN_VECTORS_PER_TASK), "id"))
+    cell_size = size * overlap / cells
+    queries, candidates = _cell_members(
+        materialize(_with_cells(units, centres, overlap)),
+        block_rows=min(tiles.BLOCK_ROWS, math.ceil(_CROWDED * cell_size)),
+        needed=count + 1,
     )
-    return tiles.merge_matches(search(travellers, visitors).union(at_home), count)
+    # A few vectors stand in every cell, so that even an outlier gets a full list.
+    kernel = partial(tile_kernels.match_lists, count=count, spares=Block.of(seeds[: count + 1]))
+    tasks = tiles.scoring_tasks(spark, size * overlap * cell_size)
+    return _merge(tiles.within_cells(queries, candidates, tasks, kernel, tile_kernels.LISTS), count)
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
@@ -79,18 +74,18 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
     return directed.selectExpr("id", f"{vectors.divide('v', vectors.norm('v'))} AS v")
 
 
-def _centres(rows: DataFrame, size: int, cells: int, seed: int) -> pa.Table:
-    """At most ``cells`` random vectors, each moved to the mean of the sampled vectors nearest to it.
+def _sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    lot = randomness.uniform(seed, "centre", "id")
+    return _unit_vectors(rows.where(f"{lot} < {double(share)}"))
+
 
-    This one k-means iteration evens the cells out; further ones gain next to nothing.
+def _centres(seeds: pa.Table, sample: DataFrame) -> pa.Table:
+    """The seeds, each moved to the mean of the sampled vectors that are nearest to it.
+
+    This one k-means iteration evens the cells out and merges equal seeds.
     """
-    lot = randomness.uniform(seed, "centre", "id")
-    sample = _unit_vectors(rows.where(f"{lot} < {double(_SAMPLES_PER_CELL * cells / size)}"))
-    seeds = sample.orderBy(F.expr(lot), "id").limit(cells).toArrow()
-    if not len(seeds):
-        return seeds
     means = (
-        _route(sample, seeds, 1)
+        _with_cells(sample, seeds, 1)
         .selectExpr("cells[0] AS id", "v")
         .groupBy("id")
         .agg(F.expr(f"{vectors.mean('v', len(seeds['v'][0]))} AS v"))
@@ -98,19 +93,41 @@ def _centres(rows: DataFrame, size: int, cells: int, seed: int) -> pa.Table:
     return _unit_vectors(means).toArrow()
 
 
-def _route(units: DataFrame, centres: pa.Table, probes: int) -> DataFrame:
-    kernel = partial(tile_kernels.nearest_cells, count=probes)
-    return tiles.against_block(units, centres, kernel, tile_kernels.ROUTES)
+def _with_cells(units: DataFrame, centres: pa.Table, overlap: int) -> DataFrame:
+    kernel = partial(tile_kernels.nearest_cells, count=overlap)
+    return tiles.against_block(units, centres, kernel, tile_kernels.WITH_CELLS)
 
 
-def _cell_sizes(routes: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
-    """How many vectors live in each cell, and how many search it."""
-    visits = routes.selectExpr("posexplode(cells) AS (choice, cell)").groupBy("cell")
-    counts = visits.agg(*exprs("count_if(choice = 0) AS residents", "count(*) AS visitors")).collect()
-    return {row.cell: row.residents for row in counts}, {row.cell: row.visitors for row in counts}
+def _cell_members(placed: DataFrame, block_rows: int, needed: int) -> list[DataFrame]:
+    """The queries and the candidates of each cell, as :func:`tiles.within_cells` takes them."""
+    in_each_cell = ("id", "v", "explode(cells) AS cell")
+    queries = placed.selectExpr(*in_each_cell, _NOT_ITSELF)
 
+    def blocks(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) AS {name}"))
 
-def _without_surplus_copies(members: DataFrame, needed: int) -> DataFrame:
-    """Keep the lowest ids of equal vectors. Ties go to those, so no list would hold the others."""
-    copy = "row_number() OVER (PARTITION BY v ORDER BY id)"
-    return members.selectExpr("*", f"{copy} AS copy").where(f"copy <= {needed}").drop("copy")
+    if blocks(queries, "down").where("down > 1").isEmpty():
+        sides = (queries, placed.selectExpr(*in_each_cell))
+        return [side.selectExpr("*", "1 AS down", "1 AS across") for side in sides]
+
+    # Among equal vectors ties go to the lowest ids, so no list would ever hold the others.
+    copies = placed.selectExpr("*", "row_number() OVER (PARTITION BY v ORDER BY id) AS copy")
+    candidates = materialize(copies.where(f"copy <= {needed}")).selectExpr(*in_each_cell)
+    layout = materialize(blocks(queries, "down").join(blocks(candidates, "across"), "cell"))
+    return [side.join(layout, "cell") for side in (queries, candidates)]
+
+
+def _merge(lists: DataFrame, count: int) -> DataFrame:
+    """The best distinct matches of each query, which has one short list from each of its tiles."""
+    return (
+        lists.groupBy("query_id")
+        .agg(F.expr("sort_array(flatten(collect_list(matches))) AS found"))
+        .selectExpr("query_id", "found.id AS ids", "found.cost AS costs")
+        .selectExpr("*", f"posexplode(slice(array_distinct(ids), 1, {count})) AS (place, id)")
+        .selectExpr(
+            "query_id",
+            "place + 1 AS rank",
+            "id AS candidate_id",
+            "-element_at(costs, int(array_position(ids, id))) AS score",
+        )
+    )

@@ -7,22 +7,18 @@ from pyspark.sql import functions as F
 
 from duelrank.functions.sql import double, exprs
 from duelrank.model import Model
+from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.numbering import running_totals
-from duelrank.operators.ratings import pairs, pairs_of_movies, supported_movies
+from duelrank.operators.ratings import pairs, pairs_within, supported_movies
 from duelrank.operators.sampling import NEGATIVE_PAIR, as_negative
 from duelrank.session import concurrently
+from duelrank.sources.schemas import TRIPLE
 from duelrank.sources.scratch import materialize
 
 
 def without_rated_negatives(triples: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The triples whose user has no rating row for their negative.
-
-    The ratings are first narrowed to the triples' pairs. If the triples are few, that is a
-    broadcast and the history is scanned without being shuffled.
-    """
-    asked = triples.selectExpr(*NEGATIVE_PAIR)
-    conflicts = as_negative(pairs(ratings)).join(asked, NEGATIVE_PAIR, "semi")
-    return triples.join(conflicts, NEGATIVE_PAIR, "anti")
+    """The stored triples whose user has no rating row for their negative."""
+    return look_up(triples, Lookup(as_negative(pairs(ratings)), NEGATIVE_PAIR, "anti"))
 
 
 def screen(triples: DataFrame, ratings: DataFrame, min_support: int = 1) -> DataFrame:
@@ -32,42 +28,40 @@ def screen(triples: DataFrame, ratings: DataFrame, min_support: int = 1) -> Data
     movie), ``rated_negative`` and ``ok``.
     """
     movies = materialize(supported_movies(ratings, min_support))
-    positives = materialize(pairs_of_movies(ratings, movies))
-    liked = positives.selectExpr("user_id", "movie_id AS pos_movie_id", "true AS liked")
-    rated = positives.selectExpr("user_id", "movie_id AS neg_movie_id", "true AS rated")
-    known = movies.selectExpr("movie_id AS neg_movie_id", "true AS known")
+    positives = materialize(pairs_within(ratings, movie_id=movies))
     status = """CASE
         WHEN liked IS NULL THEN 'not_positive'
         WHEN known IS NULL THEN 'unknown_negative'
         WHEN rated THEN 'rated_negative'
         ELSE 'ok'
     END"""
-    return (
-        triples.join(liked.hint("merge"), ["user_id", "pos_movie_id"], "left")
-        .join(known, "neg_movie_id", "left")
-        .join(rated.hint("merge"), NEGATIVE_PAIR, "left")
-        .selectExpr(*triples.columns, f"{status} AS status")
-    )
+    return look_up(
+        triples,
+        _flag("liked", positives, ["user_id", "pos_movie_id"]),
+        _flag("known", movies, ["neg_movie_id"]),
+        _flag("rated", positives, NEGATIVE_PAIR),
+    ).selectExpr(*triples.columns, f"{status} AS status")
 
 
 def balance(triples: DataFrame, positives: DataFrame) -> DataFrame:
-    """Each movie's share of all possible triples in either role, beside its counts in ``triples``.
+    """Each movie's share of all possible triples in each role, and its counts in ``triples``.
 
     The shares have a closed form. With m movies and E positives, let a movie have s raters who
-    have r positives between them: it is the positive of s·m - r triples and the negative of E - r.
+    have r positives between them. It is the positive of s·m - r triples, the negative of E - r.
     """
     positives = materialize(positives)
-    activity = positives.groupBy("user_id").count()
+    activity = materialize(positives.groupBy("user_id").count())
     movies = materialize(
-        positives.join(activity, "user_id")
+        look_up(positives, Lookup(activity, "user_id"))
         .groupBy("movie_id")
         .agg(*exprs("count(*) AS raters", "sum(count) AS reach"))
     )
-    totals = movies.selectExpr("count(*)", "sum(raters)", "sum(CAST(reach AS decimal(19)))").first()
-    movie_count, positive_count, reach = (int(total or 0) for total in totals)
+    totals = movies.selectExpr("count(*)", "sum(raters)", "sum(CAST(reach AS decimal(19)))")
+    movie_count, positive_count, reach = (int(total or 0) for total in totals.first())
     possible = f"nullif({double(positive_count * movie_count - reach)}, 0D)"
+    roles = "stack(2, pos_movie_id, true, neg_movie_id, false) AS (movie_id, is_pos)"
     queued = (
-        triples.selectExpr("stack(2, pos_movie_id, true, neg_movie_id, false) AS (movie_id, is_pos)")
+        triples.selectExpr(roles)
         .groupBy("movie_id")
         .agg(*exprs("count_if(is_pos) AS pos_count", "count_if(NOT is_pos) AS neg_count"))
     )
@@ -86,46 +80,54 @@ def coverage(triples: DataFrame, model: Model) -> DataFrame:
     Returns the batch's ``triples``, those ``usable`` with the model, their distinct ``users`` and
     ``movies``, and the model's ``untouched_users`` and ``untouched_movies``.
     """
-    known = {"user_id": model.user_ids, "pos_movie_id": model.movie_ids, "neg_movie_id": model.movie_ids}
-    for column, ids in known.items():
-        triples = triples.join(ids.toDF(column).selectExpr("*", f"1 AS has_{column}"), column, "left")
-    usable = " AND ".join(f"has_{column} IS NOT NULL" for column in known)
-    # Each triple counts for its batch and, if it is usable, touches a user and two movies.
-    touches = materialize(
-        triples.selectExpr(
-            "batch_no",
-            f"{usable} AS usable",
-            """stack(4, 'triple', 0L, 'user', user_id, 'movie', pos_movie_id, 'movie', neg_movie_id)
-                AS (kind, id)""",
-        )
-        .where("usable OR kind = 'triple'")
-        .groupBy("batch_no", "kind", "id")
-        .agg(*exprs("count(*) AS triples", "count_if(usable) AS usable"))
-    )
-    entities = ("count_if(kind = 'user')", "count_if(kind = 'movie')")
+    touches = materialize(_touches(triples, model))
+    users, movies = "count_if(kind = 'user')", "count_if(kind = 'movie')"
     reached = touches.groupBy("batch_no").agg(
         *exprs(
-            "sum(triples) FILTER (WHERE kind = 'triple') AS triples",
-            "sum(usable) FILTER (WHERE kind = 'triple') AS usable",
-            f"{entities[0]} AS users",
-            f"{entities[1]} AS movies",
+            "sum(triples) FILTER (WHERE kind = 'batch') AS triples",
+            "sum(usable) FILTER (WHERE kind = 'batch') AS usable",
+            f"{users} AS users",
+            f"{movies} AS movies",
         )
     )
-    debuts = (
+    first_touched = (
         touches.groupBy("kind", "id")
         .agg(F.expr("min(batch_no) AS batch_no"))
         .groupBy("batch_no")
-        .agg(*exprs(f"{entities[0]} AS seen_users", f"{entities[1]} AS seen_movies"))
+        .agg(*exprs(f"{users} AS touched_users", f"{movies} AS touched_movies"))
     )
-    batches = reached.join(debuts, "batch_no", "left").fillna(0)
-    so_far, users, movies = concurrently(
+    batches = reached.join(first_touched, "batch_no", "left").fillna(0)
+    so_far, (user_count, movie_count) = concurrently(
         model.spark,
-        lambda: running_totals(batches, "batch_no", ["seen_users", "seen_movies"]),
-        model.users.count,
-        model.movies.count,
+        lambda: running_totals(batches, "batch_no", ["touched_users", "touched_movies"]),
+        lambda: model.sizes,
     )
     return so_far.selectExpr(
         *reached.columns,
-        f"{users} - seen_users AS untouched_users",
-        f"{movies} - seen_movies AS untouched_movies",
+        f"{user_count} - touched_users AS untouched_users",
+        f"{movie_count} - touched_movies AS untouched_movies",
     )
+
+
+def _touches(triples: DataFrame, model: Model) -> DataFrame:
+    """How often a batch touches each entity; its row of the kind ``batch`` counts its triples."""
+    entities = """stack(4,
+        'batch', 0L, 'user', user_id, 'movie', pos_movie_id, 'movie', neg_movie_id
+    ) AS (kind, id)"""
+    return (
+        look_up(
+            triples.selectExpr("batch_no", *TRIPLE),
+            _flag("has_user", model.user_ids, ["user_id"]),
+            _flag("has_pos", model.movie_ids, ["pos_movie_id"]),
+            _flag("has_neg", model.movie_ids, ["neg_movie_id"]),
+        )
+        .selectExpr("batch_no", "has_user AND has_pos AND has_neg AS usable", entities)
+        .where("usable OR kind = 'batch'")
+        .groupBy("batch_no", "kind", "id")
+        .agg(*exprs("count(*) AS triples", "count_if(usable) AS usable"))
+    )
+
+
+def _flag(name: str, keys: DataFrame, on: list[str]) -> Lookup:
+    """Adds the column ``name``: true if a row's columns ``on`` are among the keys, else null."""
+    return Lookup(keys.toDF(*on).selectExpr("*", f"true AS {name}"), on, "left")

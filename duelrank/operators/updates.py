@@ -71,15 +71,12 @@ def mean_updates(triples: DataFrame, model: Model, params: Params) -> DataFrame:
         model.factors,
     )
     db = f"avg({rate} * (weight - {double(params.bias_regularization)} * bias))"
+    counts = ("count(*) AS uses", "count_if(is_negative) AS neg_count")
     return (
         with_margins(triples, model)
         .selectExpr(roles)
         .groupBy("kind", "id")
-        .agg(
-            *exprs(
-                "count(*) AS uses", "count_if(is_negative) AS neg_count", f"{dv} AS dv", f"{db} AS db"
-            )
-        )
+        .agg(*exprs(*counts, f"{dv} AS dv", f"{db} AS db"))
     )
 
 
@@ -96,7 +93,7 @@ def movie_means(updates: DataFrame) -> DataFrame:
     """The movies' mean updates as ``movie_id``, ``factor_idx``, both role counts and ``delta``."""
     return (
         updates.where("kind = 'movie'")
-        .selectExpr("id", "uses", "neg_count", "posexplode(concat(array(db), dv)) AS (place, delta)")
+        .selectExpr("*", "posexplode(concat(array(db), dv)) AS (place, delta)")
         .selectExpr(
             "id AS movie_id",
             f"place + {BIAS_INDEX} AS factor_idx",
@@ -122,7 +119,5 @@ def apply_updates(model: Model, updates: DataFrame, only_changed: bool = False)
 
 
 def step(model: Model, triples: DataFrame, params: Params, only_changed: bool = False) -> DataFrame:
-    """The model's entities after one step on ``triples``, all computed from the values before it."""
-    if params.partitions:
-        triples = triples.repartition(params.partitions)
+    """The model's entities after one step on ``triples``, computed from the values before it."""
     return apply_updates(model, mean_updates(triples, model, params), only_changed)

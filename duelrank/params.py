@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 MIN_BATCH_SIZE = 1000
 
@@ -13,6 +13,7 @@ _REGULARIZATIONS = (
     "negative_regularization",
     "bias_regularization",
 )
+_PACING = ("loss_every", "checkpoint_every", "partitions")
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Params:
         seed: Fixes the start factors and every sample.
         loss_every: The test loss is computed at every so many steps, and after the last.
         checkpoint_every: The model is written to the shared folder at every so many steps.
-        partitions: Tasks to spread a minibatch over, at least. ``None`` chooses by its size.
+        partitions: The fewest tasks that share a step; a large one gets more by itself.
     """
 
     factors: int = 25
@@ -51,24 +52,23 @@ class Params:
     seed: int = 42
     loss_every: int = 1
     checkpoint_every: int = 10
-    partitions: int | None = None
+    partitions: int = 2
 
     def __post_init__(self) -> None:
-        for name in ("factors", "batch_size", "loss_every", "checkpoint_every", "partitions"):
+        for name in ("factors", "batch_size", *_PACING):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
-        for name in ("steps", "min_support", *self.rates):
+        for name in ("steps", "min_support", "learning_rate", *_REGULARIZATIONS):
             value = getattr(self, name)
             if not 0 <= value < math.inf:
                 raise ValueError(f"{name} must be finite and not negative, not {value}")
         if not -math.inf < self.init_low < self.init_high < math.inf:
             raise ValueError("init_low and init_high must be finite, and init_low the lower")
 
-    @property
-    def rates(self) -> dict[str, float]:
-        """The settings that decide what a step does with a given minibatch."""
-        return {name: getattr(self, name) for name in ("learning_rate", *_REGULARIZATIONS)}
+    def without_pacing(self) -> dict[str, float | None]:
+        """The settings that decide which model comes out, and not just how the run is paced."""
+        return {name: value for name, value in asdict(self).items() if name not in _PACING}
 
     def batch_size_for(self, positives: int) -> int:
         """The size of the minibatches on a training set with so many positives."""

@@ -1,6 +1,6 @@
 """Common table expressions that the SQL statements of several jobs share (DuckDB dialect).
 
-The statements are plain definitions for checking results on small data; they are not meant to scale.
+The statements are plain definitions for checking results on small data, not meant to scale.
 """
 
 HAS_IDS = "user_id IS NOT NULL AND movie_id IS NOT NULL"

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`duelrank.plans.evaluation` return, in DuckDB's SQL."""
 
-from duelrank.plans.common_sql import ALL_PAIRS, SCORES, margins, top_ten
+from duelrank.plans.common_sql import ALL_PAIRS, HAS_IDS, SCORES, margins, top_ten
 
 _HELD_OUT = f"""{ALL_PAIRS},
 held AS (
@@ -30,9 +30,21 @@ FROM ({margins("test_triples")}) LEFT JOIN activity USING (user_id)
 GROUP BY band
 """
 
+SPLIT_LEAVE_LAST_OUT = f"""
+SELECT user_id, movie_id, min(rating_timestamp) AS first_rated,
+    count(*) OVER (PARTITION BY user_id) - 1 AS other_movies
+FROM ratings WHERE {HAS_IDS}
+GROUP BY user_id, movie_id
+QUALIFY other_movies > 0 AND row_number() OVER (
+    PARTITION BY user_id ORDER BY first_rated DESC NULLS LAST, movie_id DESC
+) = 1
+"""
+
 HOLDOUT_AUC = f"""
 WITH {_HELD_OUT}, {SCORES},
-rivals AS (FROM scores SEMI JOIN wanted USING (user_id) ANTI JOIN all_pairs USING (user_id, movie_id)),
+rivals AS (
+    FROM scores SEMI JOIN wanted USING (user_id) ANTI JOIN all_pairs USING (user_id, movie_id)
+),
 duels AS (
     SELECT user_id, avg((sign(mine.score - rivals.score) + 1) / 2) AS auc
     FROM (FROM scores SEMI JOIN held USING (user_id, movie_id)) mine JOIN rivals USING (user_id)

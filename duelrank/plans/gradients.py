@@ -10,43 +10,49 @@ from duelrank.model import Model, entity_numbers
 from duelrank.operators import objective, updates
 from duelrank.params import DEFAULT, Params
 from duelrank.sources.schemas import TRIPLE
-from duelrank.sources.tables import read_table
+from duelrank.sources.tables import DataFolder, read_table
 
 MARGIN_PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
-def triple_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def triple_weights(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Score both movies of each queued triple, and give the weight ``z`` with which it teaches."""
     return objective.with_scores(*_triples_and_model(spark, data_dir)).drop("batch_no", *TRIPLE)
 
 
 def approx_margin_quantiles(
-    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = MARGIN_PERCENTILES
+    spark: SparkSession, data_dir: DataFolder, percentiles: Sequence[int] = MARGIN_PERCENTILES
 ) -> DataFrame:
     """Sketch the spread of margins in each minibatch, to spot saturated or badly ranked triples."""
     return objective.margin_quantiles(*_triples_and_model(spark, data_dir), percentiles)
 
 
-def triple_updates(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+def triple_updates(
+    spark: SparkSession, data_dir: DataFolder, params: Params = DEFAULT
+) -> DataFrame:
     """List the change that each triple proposes for its user, its two movies and their biases."""
     return updates.proposals(*_triples_and_model(spark, data_dir), params).drop("batch_no", *TRIPLE)
 
 
-def user_mean_updates(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+def user_mean_updates(
+    spark: SparkSession, data_dir: DataFolder, params: Params = DEFAULT
+) -> DataFrame:
     """Average the proposed changes for each user."""
     return updates.user_means(updates.mean_updates(*_triples_and_model(spark, data_dir), params))
 
 
-def movie_mean_updates(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+def movie_mean_updates(
+    spark: SparkSession, data_dir: DataFolder, params: Params = DEFAULT
+) -> DataFrame:
     """Average the proposed changes for each movie, over both of its roles together."""
     return updates.movie_means(updates.mean_updates(*_triples_and_model(spark, data_dir), params))
 
 
-def train_step(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+def train_step(spark: SparkSession, data_dir: DataFolder, params: Params = DEFAULT) -> DataFrame:
     """Take one step with all queued triples as a single batch, and return the model after it."""
     triples, model = _triples_and_model(spark, data_dir)
     return entity_numbers(updates.step(model, triples, params))
 
 
-def _triples_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
+def _triples_and_model(spark: SparkSession, data_dir: DataFolder) -> tuple[DataFrame, Model]:
     return read_table(spark, data_dir, "train_triples"), Model.read(spark, data_dir)

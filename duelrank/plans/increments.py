@@ -7,15 +7,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duelrank.operators.increments import CurrentRatings, IdMappings, StoredPositives, support_changes
+from duelrank.operators.increments import (
+    CurrentRatings,
+    IdMappings,
+    StoredPositives,
+    support_changes,
+)
 from duelrank.operators.ratings import rated
 from duelrank.sources.schemas import PAIR
 from duelrank.sources.scratch import output_folder
-from duelrank.sources.tables import read_tables
+from duelrank.sources.tables import DataFolder, read_tables
 
 
-def merge_new_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert new ratings into the current ones, so that late or resent rows never undo newer ones.
+def merge_new_ratings(
+    spark: SparkSession, data_dir: DataFolder, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert new ratings into the current ones, so late or resent rows never undo newer ones.
 
     Returns the table after the merge, with the ``change`` that it made to each row.
     """
@@ -26,31 +33,34 @@ def merge_new_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
     return table.read().join(changes, PAIR, "left").fillna({"change": "unchanged"})
 
 
-def merge_movie_support(spark: SparkSession, data_dir: str, min_support: int = 1) -> DataFrame:
+def merge_movie_support(
+    spark: SparkSession, data_dir: DataFolder, min_support: int = 1
+) -> DataFrame:
     """Add new raters to the support counts, and find the movies that now pass the threshold."""
     return support_changes(*read_tables(spark, data_dir, "ratings", "new_ratings"), min_support)
 
 
 def refresh_positives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_support: int = 1
+    spark: SparkSession, data_dir: DataFolder, output_dir: str | None = None, min_support: int = 1
 ) -> DataFrame:
     """Append to the training set what new ratings add, old pairs of newly supported movies too.
 
     Returns the rows that have been added since the training set was first built.
     """
     history, new = read_tables(spark, data_dir, "ratings", "new_ratings")
-    table = StoredPositives(spark, output_folder(spark, output_dir, "refresh_positives"), min_support)
+    out = output_folder(spark, output_dir, "refresh_positives")
+    table = StoredPositives(spark, out, min_support)
     table.seed(history)
     table.refresh(history, new)
     return table.read().where("reason != 'initial'")
 
 
 def extend_id_mappings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_support: int = 1
+    spark: SparkSession, data_dir: DataFolder, output_dir: str | None = None, min_support: int = 1
 ) -> DataFrame:
     """Number new users and movies without changing the dense ids that are already in use."""
     history, new = read_tables(spark, data_dir, "ratings", "new_ratings")
     mappings = IdMappings(spark, output_folder(spark, output_dir, "extend_id_mappings"))
-    mappings.extend(history, min_support)
+    mappings.seed(history, min_support)
     mappings.extend(rated(history, new), min_support)
     return mappings.read().selectExpr("kind", "entity_id", "dense_id", "generation > 0 AS is_new")

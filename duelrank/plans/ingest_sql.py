@@ -2,6 +2,8 @@
 
 from duelrank.plans.common_sql import HAS_IDS, PARSED_LINES, POSITIVES
 
+LOAD_RATINGS = f"SELECT * FROM ratings WHERE {HAS_IDS}"
+
 LOAD_RATING_LINES = f"WITH {PARSED_LINES} SELECT * EXCLUDE (file_name) FROM parsed"
 
 VALIDATE_RATINGS = f"""

@@ -12,29 +12,31 @@ from duelrank.session import concurrently
 from duelrank.sources import documents
 from duelrank.sources.exports import Export
 from duelrank.sources.scratch import materialize, output_folder
-from duelrank.sources.tables import read_table, read_tables, write_table
+from duelrank.sources.tables import DataFolder, read_table, read_tables, write_table
 
 
-def factor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored model's health: the mean, spread and range of each factor and of the bias."""
+def factor_statistics(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Check the stored model's health: mean, spread and range of each factor and of the bias."""
     return factors.statistics(Model.read(spark, data_dir))
 
 
-def model_coverage(spark: SparkSession, data_dir: str, min_support: int = 1) -> DataFrame:
+def model_coverage(spark: SparkSession, data_dir: DataFolder, min_support: int = 1) -> DataFrame:
     """Reconcile the stored model with today's training set: who lacks factors, whose are stale."""
     ratings = read_table(spark, data_dir, "ratings")
     return factors.reconcile(Model.read(spark, data_dir), positives(ratings, min_support))
 
 
-def export_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the stored model as three tables in ``model``, and return what they then hold."""
+def export_model(
+    spark: SparkSession, data_dir: DataFolder, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the stored model as three tables in ``export``, and return what they then hold."""
     out = output_folder(spark, output_dir, "export_model")
-    return Export.write(Model.read(spark, data_dir), f"{out}/model").numbers()
+    return Export.write(Model.read(spark, data_dir), f"{out}/export").numbers()
 
 
 def export_factor_documents(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     ids_per_document: int = documents.IDS_PER_DOCUMENT,
 ) -> DataFrame:
@@ -47,7 +49,9 @@ def export_factor_documents(
     length = model.factors
 
     def export(kind: str, vectors: DataFrame) -> DataFrame:
-        rendered = documents.to_documents(vectors, f"{kind}_id", length, ids_per_document)
+        rendered = materialize(
+            documents.factor_documents(vectors, f"{kind}_id", length, ids_per_document)
+        )
         documents.write_documents(rendered, f"{out}/{kind}_factors.json")
         return rendered.selectExpr(f"'{kind}' AS kind", "*")
 
@@ -57,24 +61,45 @@ def export_factor_documents(
     return users.union(movies)
 
 
+def export_bias_documents(
+    spark: SparkSession,
+    data_dir: DataFolder,
+    output_dir: str | None = None,
+    ids_per_document: int = documents.IDS_PER_DOCUMENT,
+) -> DataFrame:
+    """Export the biases to ``movie_biases.json``, in documents that match those of the factors.
+
+    A reader of the factor documents needs them to compute a score.
+    """
+    out = output_folder(spark, output_dir, "export_bias_documents")
+    movies = read_table(spark, data_dir, "movie_factors")
+    rendered = documents.bias_documents(movies, ids_per_document)
+    documents.write_documents(rendered, f"{out}/movie_biases.json")
+    return rendered
+
+
 def import_saved_factors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = DEFAULT.factors
+    spark: SparkSession,
+    data_dir: DataFolder,
+    output_dir: str | None = None,
+    length: int = DEFAULT.factors,
 ) -> DataFrame:
-    """Read the documents in ``saved_factors`` into a table with the newest value of each factor.
+    """Read the documents in ``saved_factors`` into a table of each factor's newest value.
 
     Documents that cannot be read go to ``quarantine`` with their ids and bodies.
     """
     out = output_folder(spark, output_dir, "import_saved_factors")
     parsed = documents.parse_documents(read_table(spark, data_dir, "saved_factors"), length)
-    parsed = materialize(parsed.selectExpr("* EXCEPT (body)", "IF(factors IS NULL, body, NULL) AS body"))
+    bad_body = "IF(factors IS NULL, body, NULL) AS body"
+    parsed = materialize(parsed.selectExpr("* EXCEPT (body)", bad_body))
     write_table(parsed.where("factors IS NULL").drop("factors"), f"{out}/quarantine")
     return documents.newest_values(parsed, "user_id")
 
 
-def user_factor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_factor_drift(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Measure how far each user's vector has moved since each export that holds all of it."""
     saved, users = read_tables(spark, data_dir, "saved_factors", "user_factors")
     length = vector_length(users)
-    earlier = documents.document_vectors(documents.parse_documents(saved, length), "user_id", length)
-    moved = factors.drift(earlier, users)
+    parsed = documents.parse_documents(saved, length)
+    moved = factors.drift(documents.document_vectors(parsed, "user_id", length), users)
     return moved.selectExpr("doc_id", "user_id", "saved_at", "distance", "cosine")

@@ -11,14 +11,17 @@ from duelrank.operators import sampling, triples
 from duelrank.operators.ratings import positives
 from duelrank.operators.sampling import TrainingSet
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
-from duelrank.sources.batches import batches_per_folder, write_batches
+from duelrank.sources.batches import write_batches
 from duelrank.sources.schemas import TRIPLE
 from duelrank.sources.scratch import output_folder
-from duelrank.sources.tables import read_table, read_tables, write_table
+from duelrank.sources.tables import DataFolder, read_table, read_tables, write_table
 
 
 def sample_test_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: Params = DEFAULT
+    spark: SparkSession,
+    data_dir: DataFolder,
+    output_dir: str | None = None,
+    params: Params = DEFAULT,
 ) -> DataFrame:
     """Draw the fixed triples on which the loss is reported, and store them in ``test_set``.
 
@@ -31,7 +34,7 @@ def sample_test_set(
 
 def sample_training_batches(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     batch_size: int = MIN_BATCH_SIZE,
     batches: int | None = None,
@@ -46,40 +49,46 @@ def sample_training_batches(
     out = output_folder(spark, output_dir, "sample_training_batches")
     training_set = TrainingSet.of(read_table(spark, data_dir, "ratings"), min_support)
     if batches is None:
-        batches = math.ceil(training_set.size.positives / batch_size)
+        batches = math.ceil(training_set.size.positives / max(1, batch_size))
     params = Params(steps=batches, batch_size=batch_size, seed=seed)
-    drawn = sampling.sample_minibatches(training_set, params).triples
-    stored = write_batches(drawn, f"{out}/batches", batches_per_folder(batch_size))
+    drawn = sampling.sample_minibatches(training_set, params)
+    stored = write_batches(drawn.triples, f"{out}/batches", drawn.per_folder)
     return stored.selectExpr("batch_no", "position", *TRIPLE)
 
 
 def replay_draws(
-    spark: SparkSession, data_dir: str, batch_size: int = MIN_BATCH_SIZE, min_support: int = 1
+    spark: SparkSession,
+    data_dir: DataFolder,
+    batch_size: int = MIN_BATCH_SIZE,
+    min_support: int = 1,
 ) -> DataFrame:
     """Replay the sampler on the recorded random numbers in ``draws``, to see each one's fate."""
-    return sampling.replay(*read_tables(spark, data_dir, "draws", "ratings"), batch_size, min_support)
+    draws, ratings = read_tables(spark, data_dir, "draws", "ratings")
+    return sampling.replay(draws, ratings, batch_size, min_support)
 
 
 def screen_triples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_support: int = 1
+    spark: SparkSession, data_dir: DataFolder, output_dir: str | None = None, min_support: int = 1
 ) -> DataFrame:
-    """Check queued triples against today's ratings, and set aside those that would teach a falsehood.
+    """Check queued triples against today's ratings, and set aside those that are no longer true.
 
     The good ones go to ``screened/table=training``, the others to ``screened/table=quarantine``.
     """
     out = output_folder(spark, output_dir, "screen_triples")
-    screened = triples.screen(*read_tables(spark, data_dir, "train_triples", "ratings"), min_support)
+    queued, ratings = read_tables(spark, data_dir, "train_triples", "ratings")
+    screened = triples.screen(queued, ratings, min_support)
     routed = screened.selectExpr("*", "IF(status = 'ok', 'training', 'quarantine') AS table")
     stored = write_table(routed, f"{out}/screened", ["table"])
     return stored.selectExpr("triple_id", "batch_no", "status")
 
 
-def sampling_balance(spark: SparkSession, data_dir: str, min_support: int = 1) -> DataFrame:
-    """Compare how often each movie is queued in either role with what a fair sampler would give."""
+def sampling_balance(spark: SparkSession, data_dir: DataFolder, min_support: int = 1) -> DataFrame:
+    """Compare how often each movie is queued in each role with what a fair sampler would give."""
     queued, ratings = read_tables(spark, data_dir, "train_triples", "ratings")
     return triples.balance(queued, positives(ratings, min_support))
 
 
-def batch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_coverage(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Show how much of the model each minibatch reaches, and how much is still untouched."""
-    return triples.coverage(read_table(spark, data_dir, "train_triples"), Model.read(spark, data_dir))
+    queued = read_table(spark, data_dir, "train_triples")
+    return triples.coverage(queued, Model.read(spark, data_dir))

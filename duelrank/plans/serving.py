@@ -10,10 +10,10 @@ from duelrank.operators.factors import mean_rater_vectors
 from duelrank.operators.ratings import pairs, rated
 from duelrank.operators.recommend import LIST_LENGTH
 from duelrank.sources.scratch import materialize, output_folder
-from duelrank.sources.tables import read_table, read_tables, write_table
+from duelrank.sources.tables import DataFolder, read_table, read_tables, write_table
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pairs(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Score the distinct pairs of ``new_ratings``, and say why where the model cannot."""
     asked = pairs(read_table(spark, data_dir, "new_ratings"))
     status = """CASE
@@ -27,22 +27,28 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_top_movies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: DataFolder,
+    output_dir: str | None = None,
+    length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Give every user the best-scoring movies they have not rated, in place of the last ``lists``."""
+    """Give every user their best-scoring unrated movies, in place of the last ``lists``."""
     out = output_folder(spark, output_dir, "recommend_top_movies")
-    return write_table(recommend.top_movies(*_model_and_ratings(spark, data_dir), length), f"{out}/lists")
+    lists = recommend.top_movies(*_model_and_ratings(spark, data_dir), length)
+    return write_table(lists, f"{out}/lists")
 
 
 def approx_recommend_top_movies(
-    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, miss_rate: float = 0.03
+    spark: SparkSession, data_dir: DataFolder, length: int = LIST_LENGTH, miss_rate: float = 0.03
 ) -> DataFrame:
-    """Give every user nearly the best unrated movies, scoring most users against a shortlist only."""
+    """Give every user nearly the best unrated movies, scoring most against a shortlist only."""
     return recommend.top_movies(*_model_and_ratings(spark, data_dir), length, miss_rate)
 
 
-def recommend_cold_start(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
-    """Recommend by movie bias alone to the users of ``new_ratings`` whom the model does not know."""
+def recommend_cold_start(
+    spark: SparkSession, data_dir: DataFolder, length: int = LIST_LENGTH
+) -> DataFrame:
+    """Recommend by movie bias alone to the users of ``new_ratings`` whom the model lacks."""
     history, new = read_tables(spark, data_dir, "ratings", "new_ratings")
     model = Model.read(spark, data_dir)
     active = new.where("user_id IS NOT NULL").select("user_id").distinct()
@@ -50,19 +56,24 @@ def recommend_cold_start(spark: SparkSession, data_dir: str, length: int = LIST_
     return recommend.top_by_bias(cold, model, rated(history, new), length)
 
 
-def movie_audience(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
+def movie_audience(spark: SparkSession, data_dir: DataFolder, length: int = 20) -> DataFrame:
     """Find for each movie the users who score it highest and have not rated it."""
     return recommend.top_users(*_model_and_ratings(spark, data_dir), length)
 
 
-def similar_movies(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
+def similar_movies(
+    spark: SparkSession, data_dir: DataFolder, length: int = LIST_LENGTH
+) -> DataFrame:
     """List each movie's nearest movies by the cosine of their vectors."""
     movies = read_table(spark, data_dir, "movie_factors").selectExpr("movie_id AS id", "v")
     return similarity.nearest(movies, length).toDF("movie_id", "rank", "similar_movie_id", "cosine")
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, effort: float = 2.0
+    spark: SparkSession,
+    data_dir: DataFolder,
+    length: int = LIST_LENGTH,
+    effort: float = similarity.EFFORT,
 ) -> DataFrame:
     """Find users of nearly the same taste for every user, without comparing all pairs."""
     users = read_table(spark, data_dir, "user_factors").selectExpr("user_id AS id", "v")
@@ -70,8 +81,8 @@ def approx_similar_users(
     return neighbours.toDF("user_id", "rank", "similar_user_id", "cosine")
 
 
-def new_movie_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each rated movie that the model lacks a provisional vector: the mean of its raters'."""
+def new_movie_vectors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Give each rated movie that the model lacks a provisional vector: its raters' mean."""
     ratings = rated(*read_tables(spark, data_dir, "ratings", "new_ratings"))
     return (
         mean_rater_vectors(ratings, Model.read(spark, data_dir))
@@ -80,5 +91,5 @@ def new_movie_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _model_and_ratings(spark: SparkSession, data_dir: str) -> tuple[Model, DataFrame]:
+def _model_and_ratings(spark: SparkSession, data_dir: DataFolder) -> tuple[Model, DataFrame]:
     return Model.read(spark, data_dir), read_table(spark, data_dir, "ratings")

@@ -27,7 +27,8 @@ biases AS (SELECT user_id, movie_id, b AS score FROM cold, movie_factors)
 
 MOVIE_AUDIENCE = f"""
 WITH {SCORES}
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, user_id)::INT AS rank,
+SELECT movie_id,
+    row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, user_id)::INT AS rank,
     user_id, score
 FROM scores ANTI JOIN ratings USING (user_id, movie_id)
 QUALIFY rank <= 20

@@ -14,7 +14,7 @@ from duelrank.model import Model
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
 from duelrank.sources.schemas import TRIPLE
 from duelrank.sources.scratch import output_folder
-from duelrank.sources.tables import read_table, stream_table
+from duelrank.sources.tables import DataFolder, read_table, stream_table
 from duelrank.streaming.ratings import LineIngest, PositiveFeed, RatingUpserts
 from duelrank.streaming.serving import ListRefresher, ModelMonitor
 from duelrank.streaming.training import OnlineTrainer, TripleQueue
@@ -22,7 +22,7 @@ from duelrank.streaming.training import OnlineTrainer, TripleQueue
 
 def stream_ingest_rating_lines(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     files_per_delivery: int | None = None,
 ) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_ingest_rating_lines(
 
 def stream_latest_ratings(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     files_per_delivery: int | None = None,
 ) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_latest_ratings(
 
 def stream_positives(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     files_per_delivery: int | None = None,
     min_support: int = 1,
@@ -57,7 +57,7 @@ def stream_positives(
 
 def stream_triple_queue(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     files_per_delivery: int | None = None,
     batch_size: int = MIN_BATCH_SIZE,
@@ -71,7 +71,7 @@ def stream_triple_queue(
 
 def stream_daily_model_monitor(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     files_per_delivery: int | None = None,
 ) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_daily_model_monitor(
 
 def stream_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     files_per_delivery: int | None = None,
 ) -> DataFrame:
@@ -97,7 +97,7 @@ def stream_recommendations(
 
 def stream_online_training(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     output_dir: str | None = None,
     files_per_delivery: int | None = None,
     params: Params = DEFAULT,

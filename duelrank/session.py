@@ -4,57 +4,36 @@ from __future__ import annotations
 
 import contextvars
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise the shuffle files of a long training run pile up until the JVM collects garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session in which Spark splits the partitions of hot join keys."""
+    """Start a session with the recommended ``SETTINGS``. The jobs also run on any other."""
     builder = SparkSession.builder.appName("duelrank").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def broadcast_if_small(rows: DataFrame, count: float) -> DataFrame:
-    """Mark a table of a few ids in each row for broadcast, if its known row count allows it."""
-    return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows
-
-
-def deal(rows: DataFrame, key: str, tasks: int) -> GroupedData:
-    """Group rows by an integer column, with the groups dealt out to the tasks in turn.
-
-    For few groups of equal weight, of which hashing would give one task three and another none.
-    """
-    addressed = rows.selectExpr("*", f"int(pmod({key}, {tasks})) AS task")
-    return addressed.repartitionById(tasks, "task").groupBy("task", key)
-
-
 @cache
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema that is written as ``name type, ...``."""
@@ -68,18 +47,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
 
 
-def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Callable[[], list[Any]]]:
-    """Have SQL aggregates computed on the side while ``rows`` is written, which spares a scan.
-
-    Returns the rows to write, and a function that gives the values once that is done.
-    """
-    observation = Observation()
-    named = {f"value_{place}": text for place, text in enumerate(aggregates)}
-    observed = rows.observe(observation, *(F.expr(f"{text} AS {name}") for name, text in named.items()))
-    return observed, lambda: list(map(observation.get.get, named))
-
-
-def in_background(spark: SparkSession, pool: ThreadPoolExecutor, work: Callable[[], T]) -> Future[T]:
+def in_background(spark: SparkSession, pool: Executor, work: Callable[[], T]) -> Future[T]:
     """Start ``work`` in a thread that keeps the caller's job group and scratch scope."""
     return pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(work))
 

@@ -1,71 +1,70 @@
-"""The published form of a model: user factors, movie factors and movie biases as long tables."""
+"""The published form of a model: user factors, movie factors and movie biases as long tables.
+
+An export folder holds three outputs, which one job writes and replaces together, so the users of
+one model are never found beside the movies of another:
+
+* ``output=user_factors`` and ``output=movie_factors``: ``factor_idx``, ``id``, ``value``
+* ``output=movie_biases``: ``movie_id`` as text, ``value``
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duelrank.functions import vectors
 from duelrank.model import BIAS_INDEX, Model
-from duelrank.session import concurrently
 from duelrank.sources.tables import write_table
 
-_SCHEMAS = {
-    "user_factors": "factor_idx int, user_id bigint, value double",
-    "movie_factors": "factor_idx int, movie_id bigint, value double",
-    "movie_biases": "movie_id string, b double",
-}
+_SCHEMA = "factor_idx int, id bigint, movie_id string, value double, output string"
 
 
 @dataclass(frozen=True)
 class Export:
-    """The three outputs in an export folder."""
+    """The rows of all three outputs in an export folder."""
 
-    user_factors: DataFrame
-    movie_factors: DataFrame
-    movie_biases: DataFrame
+    rows: DataFrame
 
     @classmethod
     def write(cls, model: Model, folder: str) -> Export:
         """Publish a model in place of the folder's earlier export, and read it back."""
-        factors = "posexplode(v) AS (factor_idx, value)"
-        users = model.users.selectExpr("user_id", factors)
-        movies = model.movies.selectExpr("movie_id", factors)
-        outputs = {
-            "user_factors": users.select("factor_idx", "user_id", "value"),
-            "movie_factors": movies.select("factor_idx", "movie_id", "value"),
-            "movie_biases": model.movies.selectExpr("string(movie_id) AS movie_id", "b"),
-        }
-        writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in outputs.items())
-        return cls(*concurrently(model.spark, *writes))
+        is_bias = f"factor_idx = {BIAS_INDEX}"
+        rows = model.numbers().selectExpr(
+            f"IF({is_bias}, NULL, factor_idx) AS factor_idx",
+            f"IF({is_bias}, NULL, entity_id) AS id",
+            f"IF({is_bias}, string(entity_id), NULL) AS movie_id",
+            "value",
+            f"IF({is_bias}, 'movie_biases', kind || '_factors') AS output",
+        )
+        return cls(write_table(rows, folder, ["output"]))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Export:
         """The export that a folder holds."""
-        return cls(
-            *(spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in _SCHEMAS.items())
-        )
+        return cls(spark.read.schema(_SCHEMA).parquet(folder))
 
     def numbers(self) -> DataFrame:
         """All three outputs in the layout of :meth:`Model.numbers`."""
-        users = self.user_factors.selectExpr(
-            "'user' AS kind", "user_id AS entity_id", "factor_idx", "value"
+        return self.rows.selectExpr(
+            "IF(output = 'user_factors', 'user', 'movie') AS kind",
+            "coalesce(id, bigint(movie_id)) AS entity_id",
+            f"coalesce(factor_idx, {BIAS_INDEX}) AS factor_idx",
+            "value",
         )
-        movies = self.movie_factors.selectExpr("'movie'", "movie_id", "factor_idx", "value")
-        biases = self.movie_biases.selectExpr("'movie'", "bigint(movie_id)", str(BIAS_INDEX), "b")
-        return users.union(movies).union(biases)
 
     def model(self) -> Model:
         """The exported numbers gathered into vectors again, to recommend or train with."""
-        last_index = self.movie_factors.selectExpr("max(factor_idx)").first()[0]
-        factors = (last_index or 0) + 1
+        users, movies, biases = (
+            self.rows.where(f"output = '{output}'")
+            for output in ("user_factors", "movie_factors", "movie_biases")
+        )
+        factors = self.rows.selectExpr("coalesce(max(factor_idx), 0) + 1").first()[0]
         vector = F.expr(f"{vectors.gather('factor_idx', 'value', factors)} AS v")
-        biases = self.movie_biases.selectExpr("bigint(movie_id) AS movie_id", "b")
+        biases = biases.selectExpr("bigint(movie_id) AS movie_id", "value AS b")
         return Model(
-            self.user_factors.groupBy("user_id").agg(vector),
-            self.movie_factors.groupBy("movie_id").agg(vector).join(biases, "movie_id"),
+            users.groupBy(F.expr("id AS user_id")).agg(vector),
+            movies.groupBy(F.expr("id AS movie_id")).agg(vector).join(biases, "movie_id"),
             factors,
         )

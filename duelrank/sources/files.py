@@ -17,6 +17,18 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path in one spelling: absolute, and with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Of the paths that match a glob pattern, the one that sorts last."""
     file_system, location = locate(spark, pattern)

@@ -2,41 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duelrank.errors import MissingTableError
+from duelrank.sources.files import exists, full_path
 from duelrank.sources.schemas import TABLES
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
+@dataclass(frozen=True)
+class Overlay:
+    """A data folder for which some tables are read from other paths, such as a newer model's."""
+
+    folder: str
+    paths: Mapping[str, str]
+
+
+DataFolder = str | Overlay
+
+
+def table_path(data_dir: DataFolder, name: str) -> str:
+    """Where a table of a data folder lies."""
+    if isinstance(data_dir, Overlay):
+        return data_dir.paths.get(name) or table_path(data_dir.folder, name)
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataFolder, name: str) -> DataFrame:
     """Read a table under its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: DataFolder, *names: str) -> list[DataFrame]:
     """Read several tables under their declared schemas."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_delivery: int | None = None
+    spark: SparkSession, data_dir: DataFolder, name: str, files_per_delivery: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that are added to it, under its declared schema.
 
     A delivery holds all files that have arrived since the last, or the oldest
     ``files_per_delivery`` of them.
+
+    Raises:
+        MissingTableError: If there is no such table, which a stream would take for an empty one.
     """
+    path = table_path(data_dir, name).rstrip("/")
+    if not exists(spark, path):
+        raise MissingTableError(f"there is no table at {path}")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    folder, slash, last = path.rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{last}}}")
+
+
+def require_other_folder(
+    spark: SparkSession, folder: str, data_dir: DataFolder, *names: str
+) -> None:
+    """Raise ``ValueError`` if writing these tables to ``folder`` would replace a job's input."""
+    for name in names:
+        written, read = (full_path(spark, table_path(each, name)) for each in (folder, data_dir))
+        if written == read:
+            raise ValueError(f"{read} is an input of this job; choose another output folder")
 
 
 def write_table(

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from duelrank.errors import SavedStateError
+from duelrank.sources.files import exists
 from duelrank.sources.journal import Change, Journal, Table
 from duelrank.sources.scratch import scratch_scope
 
@@ -45,9 +47,17 @@ class Consumer(ABC):
         """What a delivery changes in the tables."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start consuming from the saved progress; ``trigger`` is passed on to Spark."""
+        """Start consuming from the saved progress; ``trigger`` is passed on to Spark.
+
+        Raises:
+            SavedStateError: If the tables are there without the progress. Spark would then number
+                deliveries from zero again, and new rows would pass for replays.
+        """
+        progress = f"{self.journal.path}/_progress"
+        if "delivery" in self.journal.notes and not exists(self.spark, progress):
+            raise SavedStateError(f"the stream's progress is missing from {progress}")
         writer = self.prepare(stream).writeStream.foreachBatch(self._deliver)
-        writer = writer.option("checkpointLocation", f"{self.journal.path}/_progress")
+        writer = writer.option("checkpointLocation", progress)
         with _state_on_disk(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -67,7 +77,8 @@ class Consumer(ABC):
             return
         with scratch_scope(self.spark):
             change = self.absorb(delivery)
-            self.journal.commit(Change(change.append, change.replace, {**change.notes, "delivery": number}))
+            notes = {**change.notes, "delivery": number}
+            self.journal.commit(Change(change.append, change.replace, notes))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -88,7 +99,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts in the block keep its state in RocksDB, unless the session says else."""
+    """Let a query that starts in the block keep its state in RocksDB, unless a store is chosen."""
     unset = [name for name in _STATE_STORE if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_STORE[name])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duelrank.functions.sql import exprs
 from duelrank.operators.increments import CurrentRatings
+from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.ratings import current, movies_with_more_rows, rated
 from duelrank.sources.journal import Change, Table
 from duelrank.sources.lines import parse_lines
@@ -15,15 +16,12 @@ from duelrank.streaming.consumer import Consumer, first_sightings
 
 
 def _report_by_file(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("file_name").agg(
-        *exprs(
-            "sum(loaded) AS loaded", "sum(rejected) AS rejected", "max(newest_rating) AS newest_rating"
-        )
-    )
+    sums = ("sum(loaded) AS loaded", "sum(rejected) AS rejected")
+    return counts.groupBy("file_name").agg(*exprs(*sums, "max(newest_rating) AS newest_rating"))
 
 
 class LineIngest(Consumer):
-    """Parses dump lines into ``ratings``, sets bad ones aside in ``quarantine``, and counts both."""
+    """Parses dump lines into ``ratings``, puts bad ones in ``quarantine``, and counts both."""
 
     TABLES = {
         "ratings": Table(RATINGS),
@@ -48,13 +46,13 @@ class LineIngest(Consumer):
         return Change(
             append={
                 "ratings": parsed.where("accepted").selectExpr(*RATING_COLUMNS),
-                "quarantine": parsed.where("NOT accepted").selectExpr("line_id", "file_name", "line"),
+                "quarantine": parsed.where("NOT accepted").select("line_id", "file_name", "line"),
                 "report": _report_by_file(counts),
             }
         )
 
     def report(self) -> DataFrame:
-        """For each ``file_name``: its ``loaded`` and ``rejected`` lines and its ``newest_rating``."""
+        """For each ``file_name``: lines ``loaded`` and ``rejected``, and the ``newest_rating``."""
         return self.journal.read("report")
 
 
@@ -96,10 +94,12 @@ class PositiveFeed(Consumer):
         newly_supported = materialize(
             movies_with_more_rows(pending, self._min_support).join(supported, "movie_id", "anti")
         )
-        supported = supported.union(newly_supported)
+        released, held = (
+            look_up(pending, Lookup(supported.union(newly_supported), "movie_id", how))
+            for how in ("semi", "anti")
+        )
         return Change(
-            append={"positives": pending.join(supported, "movie_id", "semi"), "movies": newly_supported},
-            replace={"held": pending.join(supported, "movie_id", "anti")},
+            append={"positives": released, "movies": newly_supported}, replace={"held": held}
         )
 
     def positives(self) -> DataFrame:

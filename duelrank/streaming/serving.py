@@ -14,6 +14,7 @@ from duelrank.sources.scratch import materialize
 from duelrank.streaming.consumer import Consumer, first_sightings
 
 _DAY_COUNTS = ("events", "unknown_user", "unknown_movie", "scored")
+_DAYS = f"event_day date, {', '.join(f'{name} bigint' for name in _DAY_COUNTS)}, score_sum double"
 
 
 def _latest_lists(entries: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ class ListRefresher(Consumer):
         self._model, self._history, self._length = model, history, length
 
     def absorb(self, delivery: DataFrame) -> Change:
-        arrived = materialize(pairs(delivery).join(self._model.user_ids, "user_id", "semi"), self.spark)
+        arrived = materialize(pairs(delivery), self.spark)
         users = arrived.select("user_id").distinct()
         active = Model(materialize(self._model.for_users(users).users), self._model.movies)
         seen = rated(self._history, self.journal.read("seen"), arrived)
@@ -70,12 +71,7 @@ class ListRefresher(Consumer):
 class ModelMonitor(Consumer):
     """Counts for each day how many distinct rating events the model can score, and how highly."""
 
-    TABLES = {
-        "days": Table(
-            f"event_day date, {', '.join(f'{name} bigint' for name in _DAY_COUNTS)}, score_sum double",
-            _totals_by_day,
-        )
-    }
+    TABLES = {"days": Table(_DAYS, _totals_by_day)}
 
     def __init__(self, spark: SparkSession, path: str, model: Model) -> None:
         super().__init__(spark, path)
@@ -97,7 +93,7 @@ class ModelMonitor(Consumer):
         return Change(append={"days": _totals_by_day(events)})
 
     def days(self) -> DataFrame:
-        """For each ``event_day``: its ``events``, those unknown or ``scored``, and their ``mean_score``."""
+        """For each ``event_day``: its ``events``, those unknown or ``scored``, ``mean_score``."""
         return self.journal.read("days").selectExpr(
             "event_day", *_DAY_COUNTS, "try_divide(score_sum, scored) AS mean_score"
         )

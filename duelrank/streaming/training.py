@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from duelrank.model import Model
 from duelrank.operators import updates
 from duelrank.operators.encoding import number_movies
 from duelrank.operators.numbering import batch_of, number_rows, position_in_batch
-from duelrank.operators.ratings import pairs_of_movies, rated
+from duelrank.operators.ratings import pairs_within, rated, within
 from duelrank.operators.triples import without_rated_negatives
 from duelrank.operators.unrated import add_negatives
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
@@ -59,14 +57,19 @@ class TripleQueue(Consumer):
         )
 
     def queue(self) -> DataFrame:
-        """Every accepted triple with its ``queue_batch``, ``position`` and whether it is ``waiting``."""
+        """Every accepted triple with its ``queue_batch``, ``position`` and if it is ``waiting``."""
         released = self.journal.read("batches").selectExpr("*", "false AS waiting")
         return released.union(self.journal.read("waiting").selectExpr("*", "true"))
 
 
-def _latest_version(key: str, rows: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*rows.columns), "version").alias("latest")
-    return rows.groupBy(key).agg(latest).select("latest.*")
+def _versioned(kind: str) -> Table:
+    """A table of factors in which the row with the highest ``version`` counts."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), "version").alias("newest")
+        return rows.groupBy(f"{kind}_id").agg(newest).select("newest.*")
+
+    return Table(f"{TABLES[f'{kind}_factors']}, version int", latest)
 
 
 class OnlineTrainer(Consumer):
@@ -77,29 +80,31 @@ class OnlineTrainer(Consumer):
     The model's users and movies stay those of ``start``.
     """
 
-    TABLES = {
-        "users": Table(f"{TABLES['user_factors']}, version int", partial(_latest_version, "user_id")),
-        "movies": Table(f"{TABLES['movie_factors']}, version int", partial(_latest_version, "movie_id")),
-        "seen": Table(PAIRS),
-    }
+    TABLES = {"users": _versioned("user"), "movies": _versioned("movie"), "seen": Table(PAIRS)}
 
     def __init__(
-        self, spark: SparkSession, path: str, start: Model, history: DataFrame, params: Params = DEFAULT
+        self,
+        spark: SparkSession,
+        path: str,
+        start: Model,
+        history: DataFrame,
+        params: Params = DEFAULT,
     ) -> None:
         super().__init__(spark, path)
         self._start, self._history, self._params = start, history, params
         self._catalogue = number_movies(start.movie_ids)
 
     def absorb(self, delivery: DataFrame) -> Change:
-        known = pairs_of_movies(delivery, self._catalogue.rows).join(self._start.user_ids, "user_id", "semi")
-        pairs = materialize(known, self.spark)
+        arrived = materialize(rated(delivery), self.spark)
+        known = {"user_id": self._start.user_ids, "movie_id": self._catalogue.rows}
+        pairs = materialize(pairs_within(arrived, **known))
         users = pairs.select("user_id").distinct()
-        seen = rated(self._history, self.journal.read("seen"), pairs).join(users, "user_id", "semi")
+        seen = within(rated(self._history, self.journal.read("seen"), pairs), user_id=users)
         version = self.journal.commits + 1
         triples = add_negatives(pairs, seen, self._catalogue, self._params.seed + version)
 
         before = self.model(users) if version > 1 else self._start
-        moved = updates.step(before, triples, self._params, only_changed=version > 1)
+        moved = updates.step(before, materialize(triples), self._params, only_changed=version > 1)
         after = Model.from_entities(moved, before.factors, ScratchFolder(self.spark))
         stamp = f"{version} AS version"
         return Change(

@@ -88,9 +88,10 @@ class PlainModel:
         return ranking, ranking + penalty / 2
 
     def margins(self, liked: Pairs, rated: Pairs | None = None) -> Iterator[np.ndarray]:
-        """For each user, the margins of all their ``liked`` movies over all that are not ``rated``."""
+        """For each user, the margins of their ``liked`` movies over all that are not ``rated``."""
         ids = np.array(list(self.movies))
-        vectors, biases = (np.array([of[m] for m in self.movies]) for of in (self.movies, self.biases))
+        vectors = np.array([self.movies[movie] for movie in self.movies])
+        biases = np.array([self.biases[movie] for movie in self.movies])
         seen = by_user(rated or liked)
         for user, movies in by_user(liked).items():
             scores = (vectors * self.users[user]).sum(axis=1) + biases
@@ -103,7 +104,7 @@ class PlainModel:
         return _mean(map(weight, self.margins(liked, rated)))
 
     def known(self, some: Pairs) -> Pairs:
-        return {(user, movie) for user, movie in some if user in self.users and movie in self.movies}
+        return {pair for pair in some if pair[0] in self.users and pair[1] in self.movies}
 
     def _weighed(self, triples: Iterable[tuple]) -> Iterator[tuple]:
         for *_, user, pos, neg in triples:
@@ -137,14 +138,15 @@ def by_user(some: Iterable[tuple[int, int]]) -> dict[int, list[int]]:
 def popularity_model(liked: Pairs) -> PlainModel:
     """Scores each movie by its number of pairs."""
     support = Counter(movie for _, movie in liked)
-    nothing = np.zeros(1)
-    return PlainModel(dict.fromkeys(by_user(liked), nothing), dict.fromkeys(support, nothing), support)
+    users, movies = (dict.fromkeys(ids, np.zeros(1)) for ids in (by_user(liked), support))
+    return PlainModel(users, movies, support)
 
 
 def queued_batches(data_dir: str) -> list[list[tuple]]:
     """The rows of ``train_triples`` by ascending ``batch_no``."""
     rows = folders.read(data_dir, "train_triples")
-    return [[row for row in rows if row[1] == number] for number in sorted({row[1] for row in rows})]
+    numbers = sorted({row[1] for row in rows})
+    return [[row for row in rows if row[1] == number] for number in numbers]
 
 
 def _mean(parts: Iterable[np.ndarray]) -> float:

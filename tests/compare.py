@@ -1,14 +1,26 @@
-"""Comparing tables regardless of row order, and running SQL on a data folder."""
+"""Comparing tables regardless of row order, running SQL on a data folder, and reading plans."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_printing = Lock()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan that ``explain`` prints."""
+    with _printing, redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table of the folder."""

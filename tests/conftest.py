@@ -14,12 +14,14 @@ from tests import folders
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Tasks get a second attempt, and the time zone is one in which some clock times never occur."""
+    """Tasks get a second attempt, and in the time zone some clock times never occur."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={os.devnull}",
         "spark.driver.memory": "6g",
+        "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
         "spark.log.level": "OFF",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -49,6 +51,12 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return folders.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(folders.SCHEMAS, ()))
 
 
+@pytest.fixture
+def data(request: pytest.FixtureRequest) -> str:
+    """One of the folders above, named by :func:`tests.folders.each`."""
+    return request.getfixturevalue(f"{request.param}_data")
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A folder for a job's output."""

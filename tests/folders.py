@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from duelrank.sources.schemas import TABLES
 
@@ -38,6 +39,11 @@ MOVIES = [-3, *range(100, 400, 10), 2**62 + 1]
 GUEST, NEAR_GUEST = USERS[3:5]
 
 
+def each(*names: str) -> pytest.MarkDecorator:
+    """Run a test once for each of these data folders, which it receives as ``data``."""
+    return pytest.mark.parametrize("data", names, indirect=True)
+
+
 def write(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Add one file of rows to each of the given tables, dated later than their other files."""
     for name, rows in tables.items():
@@ -55,7 +61,13 @@ def write(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def read(data_dir: str, name: str) -> list[tuple]:
     """The rows of a table."""
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    return rows_at(f"{data_dir}/{name}.parquet")
+
+
+def rows_at(path: str, *columns: str) -> list[tuple]:
+    """The rows of the Parquet files at a path, with all columns or the given ones."""
+    table = pq.read_table(path, columns=list(columns) or None)
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def ratings_of(pairs: Iterable[tuple[int, int]]) -> list[tuple]:
@@ -64,7 +76,7 @@ def ratings_of(pairs: Iterable[tuple[int, int]]) -> list[tuple]:
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """Every table, with nulls, copies, ties, extreme values, hot keys and ids that match nothing."""
+    """Every table, with nulls, copies, ties, extreme values, hot keys and unmatched ids."""
     rng = random.Random(7)
     ratings = _odd_ratings(rng)
     orders = [(key, rng.choice([None, *range(60)]), _moment(rng)) for key in range(300)]
@@ -170,8 +182,9 @@ def _odd_ratings(rng: random.Random) -> list[tuple]:
 
 
 def _odd_new_ratings(rng: random.Random, history: list[tuple]) -> list[tuple]:
+    active = [None, 1, 2, *USERS[5:30]]
     pairs = [
-        *((rng.choice([None, 1, 2, *USERS[5:30]]), rng.choice([None, *MOVIES])) for _ in range(150)),
+        *((rng.choice(active), rng.choice([None, *MOVIES])) for _ in range(150)),
         *((3, movie) for movie in MOVIES),
         *((NEAR_GUEST, movie) for movie in MOVIES[:3]),
         *[(4, None), (1, 902), (1, 50), (2, 50), (2, 51), (GUEST, MOVIES[0])],
@@ -205,7 +218,7 @@ def _odd_documents(rng: random.Random) -> list[tuple]:
         def value() -> float | None:
             return None if rng.random() < gaps else rng.uniform(-1, 1)
 
-        factors = {factor: {user: value() for user in users} for factor in rng.sample(range(25), 25)}
+        factors = {f: {user: value() for user in users} for f in rng.sample(range(25), 25)}
         return json.dumps(factors, indent=rng.choice([None, 1]))
 
     zeros = json.dumps({factor: {"16": 0, "999": 1} for factor in range(25)})

@@ -1,14 +1,23 @@
-"""Every job that has a definition in SQL returns what that says."""
+"""Every job that has a definition in SQL returns what that says, with a plan that scales."""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from duelrank.cli import Job, jobs
-from tests.compare import assert_same_rows, run_sql
+from duelrank.operators import tiles
+from duelrank.plans import evaluation, preparation, serving
+from tests.compare import assert_same_rows, plan_of, run_sql
+
+# A join without keys, Python that is called row by row, or a sort or window in a single task.
+_DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition, ENSURE"
+)
 
 
 def _definition(job: Job) -> str | None:
@@ -18,6 +27,20 @@ def _definition(job: Job) -> str | None:
     return None
 
 
+def _run_with_plans(spark, job: Job, data_dir: str) -> tuple[DataFrame, str]:
+    """A job's result, and the plans of that and of every table which the job writes."""
+    plans = []
+
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        plans.append(plan_of(rows))
+        return DataFrameWriter(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", property(writer))
+        result = job(spark, data_dir)
+    return result, "".join([*plans, plan_of(result)])
+
+
 each_defined_job = pytest.mark.parametrize("job", list(filter(_definition, jobs().values())))
 
 
@@ -28,11 +51,41 @@ def test_on_sample_data(spark, job, small_data):
 
 @each_defined_job
 def test_on_odd_rows_in_many_partitions(spark, job, odd_data, as_if_large):
+    result, plans = _run_with_plans(spark, job, odd_data)
     expected = run_sql(_definition(job), odd_data)
     assert expected.num_rows
-    assert_same_rows(job(spark, odd_data), expected)
+    assert_same_rows(result, expected)
+    assert not _DOES_NOT_SCALE.search(plans)
 
 
 @each_defined_job
 def test_on_empty_tables(spark, job, empty_data):
     assert_same_rows(job(spark, empty_data), run_sql(_definition(job), empty_data))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        serving.recommend_top_movies,
+        serving.movie_audience,
+        serving.similar_movies,
+        evaluation.holdout_auc,
+    ],
+)
+def test_when_no_side_of_the_model_can_be_broadcast(spark, job, odd_data, as_if_large, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 9)
+    monkeypatch.setattr(tiles, "MAX_BROADCAST_ROWS", 9)
+    result, plans = _run_with_plans(spark, job, odd_data)
+    assert "Broadcast" not in plans and "CoGroups" in plans
+    assert_same_rows(result, run_sql(_definition(job), odd_data))
+
+
+def test_the_plan_check_notices_a_window_over_a_whole_table(spark):
+    numbered = spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")
+    assert _DOES_NOT_SCALE.search(plan_of(numbered))
+
+
+def test_columns_and_filters_reach_the_scan(spark, small_data):
+    plan = plan_of(preparation.movie_support(spark, small_data))
+    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id)]" in plan

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import cycle, islice
+from itertools import cycle, islice, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from pyspark import TaskContext
 
 from duelrank.errors import NothingToTrainError, SavedStateError
 from duelrank.model import Model, entity_numbers
-from duelrank.operators import fold_in, shard_kernels, shards, updates
+from duelrank.operators import fold_in, updates
+from duelrank.operators.descent import kernels, layout
 from duelrank.operators.training import fit, train, train_resumably, train_side_by_side
 from duelrank.params import DEFAULT, QUICK, Params
 from duelrank.plans import training
@@ -69,30 +71,31 @@ def test_one_step_worked_by_hand(spark, tmp_path):
     PlainModel.of(train(model, Minibatches.of(triples), params).numbers()).assert_equals(expected)
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
-def test_recorded_batches_and_their_losses(spark, request, data, out):
-    data_dir = request.getfixturevalue(data)
-    models, test = _history(data_dir), folders.read(data_dir, "test_triples")
-    PlainModel.of(training.train_recorded_batches(spark, data_dir, out)).assert_equals(models[-1])
+@folders.each("small", "odd", "empty")
+def test_recorded_batches_and_their_losses(spark, data, out):
+    models, test = _history(data), folders.read(data, "test_triples")
+    PlainModel.of(training.train_recorded_batches(spark, data, out)).assert_equals(models[-1])
     PlainModel.stored(f"{out}/model").assert_equals(models[-1])
 
     expected = [(step, *model.loss(test)) for step, model in enumerate(models)]
-    np.testing.assert_allclose(training.train_loss_history(spark, data_dir, out).collect(), expected)
+    np.testing.assert_allclose(training.train_loss_history(spark, data, out).collect(), expected)
     logged = spark.read.json(f"{out}/losses").select("steps_done", "ranking_loss", "loss")
     np.testing.assert_allclose(sorted(logged.collect()), expected)
 
 
 def test_many_shards_blocks_and_checkpoints_change_nothing(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_NUMBERS", 26 * 60)
-    monkeypatch.setattr(shards, "TRIPLES_PER_PARTITION", 250)
-    _assert_trains_like_brute_force(spark, odd_data, replace(BOLD, checkpoint_every=2, loss_every=3))
+    monkeypatch.setattr(layout, "SHARD_NUMBERS", 26 * 60)
+    monkeypatch.setattr(layout, "TRIPLES_PER_PARTITION", 250)
+    params = replace(BOLD, checkpoint_every=2, loss_every=3)
+    _assert_trains_like_brute_force(spark, odd_data, params)
 
 
 def test_no_block_outgrows_its_bound_when_a_third_of_the_triples_are_equal(spark, odd_data):
     batches = Minibatches.of(read_table(spark, odd_data, "train_triples"))
-    layout = shards._Layout(tasks=4, block_size=50, partitions=20)
-    blocks = shards._store_blocks(batches, None, layout).where("kind = 'triples'")
-    sizes = blocks.selectExpr(f"block DIV {shards._BLOCKS_APART} AS part", "length(keys) / 24 AS size")
+    chunks = layout.Layout(tasks=4, block_size=50, partitions=20).store_blocks(batches, None)
+    sizes = chunks.where("kind = 'triples'").selectExpr(
+        f"block DIV {layout.BLOCKS_APART} AS part", "size(keys) / 3 AS size"
+    )
     assert sizes.selectExpr("sum(size)", "max(size)").first() == (batches.size, 50)
     assert sizes.groupBy("part").sum("size").toPandas()["sum(size)"].max() < 110
 
@@ -105,17 +108,34 @@ def test_users_without_triples_come_back_unchanged(spark, odd_data, tmp_path):
 
 
 def test_tasks_that_fail_and_run_again_count_once(spark, odd_data, monkeypatch):
-    work_blocks = shard_kernels.work_blocks
+    work_blocks = kernels.work_blocks
 
     def fail_at_first(*arguments, **named):
         yield from work_blocks(*arguments, **named)
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
             raise OSError("the executor is gone")
 
-    monkeypatch.setattr(shard_kernels, "work_blocks", fail_at_first)
+    monkeypatch.setattr(kernels, "work_blocks", fail_at_first)
     _assert_trains_like_brute_force(spark, odd_data, Params(partitions=3))
 
 
+def test_a_run_survives_the_loss_of_all_its_shuffle_output(spark, odd_data, tmp_path, monkeypatch):
+    work_blocks, has_happened = kernels.work_blocks, tmp_path / "has_happened"
+    executor_disk = Path(spark.conf.get("spark.local.dir"))
+
+    def lose_the_executor_in_batch_two(rows, **named):
+        if 2 in rows["batch_no"].to_pylist() and not has_happened.exists():
+            for file in list(executor_disk.rglob("shuffle_*.data")):
+                has_happened.touch()
+                file.unlink(missing_ok=True)
+            raise OSError("the executor is gone")
+        return work_blocks(rows, **named)
+
+    monkeypatch.setattr(kernels, "work_blocks", lose_the_executor_in_batch_two)
+    _assert_trains_like_brute_force(spark, odd_data, DEFAULT)
+    assert has_happened.exists()
+
+
 def test_losses_are_reported_while_the_run_goes_on(spark, odd_data):
     busy = []
     tracker = spark.sparkContext.statusTracker()
@@ -131,33 +151,33 @@ def test_losses_are_reported_while_the_run_goes_on(spark, odd_data):
 @pytest.mark.parametrize(
     ("data", "params"),
     [
-        ("small_data", DEFAULT),
-        ("small_data", Params(steps=2)),
-        ("small_data", Params(learning_rate=500)),
-        ("odd_data", DEFAULT),
-        ("empty_data", DEFAULT),
+        ("small", DEFAULT),
+        ("small", Params(steps=2)),
+        ("small", Params(learning_rate=500)),
+        ("odd", DEFAULT),
+        ("empty", DEFAULT),
     ],
+    indirect=["data"],
 )
-def test_training_stops_when_the_loss_stops_falling(spark, request, data, params, out):
-    data_dir = request.getfixturevalue(data)
-    test = folders.read(data_dir, "test_triples")
+def test_training_stops_when_the_loss_stops_falling(spark, data, params, out):
+    test = folders.read(data, "test_triples")
     models, losses = [], []
-    schedule = islice(cycle(queued_batches(data_dir)), params.steps)
-    for model in PlainModel.stored(data_dir).history(schedule, params):
+    schedule = islice(cycle(queued_batches(data)), params.steps)
+    for model in PlainModel.stored(data).history(schedule, params):
         models.append(model)
         losses.append(model.loss(test, params)[1])
         if len(losses) > 1 and losses[-1] >= 0.99 * losses[-2]:
             break
-    result = training.train_until_converged(spark, data_dir, out, params)
+    result = training.train_until_converged(spark, data, out, params)
     np.testing.assert_allclose(result.collect(), list(enumerate(losses)))
     PlainModel.stored(f"{out}/model").assert_equals(models[np.argmin(losses)])
 
 
 def test_a_resumed_run_ends_like_an_unbroken_one(spark, odd_data, tmp_path):
-    expected = _history(odd_data)[-1]
-    PlainModel.of(training.train_resume_after_stop(spark, odd_data, tmp_path)).assert_equals(expected)
+    expected, out = _history(odd_data)[-1], str(tmp_path)
+    PlainModel.of(training.train_resume_after_stop(spark, odd_data, out)).assert_equals(expected)
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
-    PlainModel.of(training.train_resume_after_stop(spark, odd_data, tmp_path)).assert_equals(expected)
+    PlainModel.of(training.train_resume_after_stop(spark, odd_data, out)).assert_equals(expected)
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == files
 
 
@@ -169,30 +189,60 @@ def test_resuming_ignores_half_written_state_and_refuses_foreign_state(spark, od
     stopped = train_resumably(state, batches, start=Model.read(spark, odd_data), stop_after=1)
     PlainModel.of(stopped.numbers()).assert_equals(models[1])
 
-    torn = tmp_path / "user_factors" / "0000000002"
+    torn = tmp_path / "user_factors" / "0000000002-torn"
     torn.mkdir()
     (torn / "part-0.parquet").write_text("made-up remains of a write that was cut off")
     with pytest.raises(SavedStateError, match="learning_rate"):
         train_resumably(state, batches, Params(learning_rate=0.5))
     with pytest.raises(SavedStateError, match="minibatches"):
         train_resumably(state, replace(batches, numbers=batches.numbers[1:]))
+    with pytest.raises(SavedStateError, match="minibatches"):
+        train_resumably(state, replace(batches, triples=batches.triples.where("triple_id != 0")))
     PlainModel.of(train_resumably(state, batches).numbers()).assert_equals(models[-1])
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
-def test_tuning_trains_each_setting_as_if_alone(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    test = folders.read(data_dir, "test_triples")
+def test_a_fresh_run_that_was_stopped_goes_on_from_its_state(spark, odd_data, out):
+    ratings, params = read_table(spark, odd_data, "ratings"), Params(steps=3, checkpoint_every=2)
+    unbroken, resumed = {}, {}
+
+    def stop_in_the_last_step(steps_done, loss):
+        if steps_done == 3:
+            raise InterruptedError
+
+    expected = PlainModel.of(fit(ratings, params, on_loss=unbroken.__setitem__).numbers())
+    with pytest.raises(InterruptedError):
+        fit(ratings, params, on_loss=stop_in_the_last_step, state=out)
+    model = fit(ratings, params, on_loss=resumed.__setitem__, state=out)
+    PlainModel.of(model.numbers()).assert_equals(expected)
+    assert resumed == {steps_done: pytest.approx(unbroken[steps_done]) for steps_done in (2, 3)}
+
+
+def test_no_job_writes_over_the_model_it_starts_from(spark, tmp_path):
+    stored = folders.write(tmp_path / "model", **folders.odd_tables())
+    for job in (
+        training.train_recorded_batches,
+        training.train_until_converged,
+        training.retrain_warm_start,
+        training.fold_in_new_users,
+    ):
+        with pytest.raises(ValueError, match="is an input"):
+            job(spark, stored, f"file://{tmp_path}/")
+
+
+@folders.each("small", "odd", "empty")
+def test_tuning_trains_each_setting_as_if_alone(spark, data):
+    test = folders.read(data, "test_triples")
     settings = [(0.05, 1), (0.05, 10), (0.5, 1), (0.5, 10)]
-    losses = [_history(data_dir, DEFAULT.with_rates(*each))[-1].loss(test)[0] for each in settings]
-    expected = [(n + 1, *each, losses[n], n == np.argmin(losses)) for n, each in enumerate(settings)]
-    np.testing.assert_allclose(training.tune_parameters(spark, data_dir).collect(), expected)
+    losses = [_history(data, DEFAULT.with_rates(*each))[-1].loss(test)[0] for each in settings]
+    best = np.argmin(losses)
+    expected = [(n + 1, *each, losses[n], n == best) for n, each in enumerate(settings)]
+    np.testing.assert_allclose(training.tune_parameters(spark, data).collect(), expected)
 
 
 def test_a_contender_with_fewer_factors_starts_from_the_first_so_many(spark, odd_data):
     batches = Minibatches.of(read_table(spark, odd_data, "train_triples"))
-    lineup = [Params(factors=3), BOLD]
-    (short, full), _ = train_side_by_side(Model.read(spark, odd_data), batches, lineup)
+    trials = [Params(factors=3), BOLD]
+    (short, full), _ = train_side_by_side(Model.read(spark, odd_data), batches, trials)
     start = PlainModel.stored(odd_data)
     cut = ({key: v[:3] for key, v in vectors.items()} for vectors in (start.users, start.movies))
     *_, expected = PlainModel(*cut, start.biases).history(queued_batches(odd_data))
@@ -207,7 +257,8 @@ def test_a_fresh_model_ranks_nearly_as_well_as_popularity(spark, medium_data, ou
     assert model.users.keys() == popularity.users.keys()
     assert model.movies.keys() == popularity.movies.keys()
     assert model.auc(positives) - 0.5 >= 0.7 * (popularity.auc(positives) - 0.5)
-    PlainModel.of(Export.read(spark, f"{out}/model").model().numbers()).assert_equals(model)
+    PlainModel.of(Export.read(spark, f"{out}/export").model().numbers()).assert_equals(model)
+    PlainModel.stored(f"{out}/model").assert_equals(model)
     losses = dict(spark.read.json(f"{out}/losses").select("steps_done", "loss").collect())
     assert sorted(losses, key=losses.get, reverse=True) == list(range(21))
 
@@ -228,8 +279,9 @@ def test_two_planted_tastes_are_learned_whatever_the_row_order(spark, tmp_path):
     [([(1, 1), (1, 1), (2, 2)], "no positive is left"), ([(1, 1), (2, 1)], "rated every movie")],
 )
 def test_training_fails_clearly_without_triples(spark, tmp_path, pairs, reason):
+    data = folders.write(tmp_path, ratings=folders.ratings_of(pairs))
     with pytest.raises(NothingToTrainError, match=reason):
-        training.train_ranking_model(spark, folders.write(tmp_path, ratings=folders.ratings_of(pairs)))
+        training.train_ranking_model(spark, data)
 
 
 def test_start_factors_are_uniform_independent_and_repeatable(spark, medium_data, odd_data):
@@ -266,26 +318,26 @@ def test_a_warm_start_keeps_what_was_learned(spark, medium_data):
         assert np.corrcoef(np.hstack(both))[0, 1] >= 0.9
 
 
-@pytest.mark.parametrize(("data", "group_size"), [("medium_data", 8192), ("odd_data", 64)])
-def test_folded_in_users_beat_zero_vectors(spark, request, monkeypatch, data, group_size, out):
+@pytest.mark.parametrize(("data", "group_size"), [("medium", 8192), ("odd", 64)], indirect=["data"])
+def test_folded_in_users_beat_zero_vectors(spark, monkeypatch, data, group_size, out):
     monkeypatch.setattr(fold_in, "TRIPLES_PER_GROUP", group_size)
-    data_dir = request.getfixturevalue(data)
-    stored = PlainModel.stored(data_dir)
-    new = brute_force.pairs(data_dir, "new_ratings")
-    liked = {(user, movie) for user, movie in new if user not in stored.users and movie in stored.movies}
-    added = PlainModel.of(training.fold_in_new_users(spark, data_dir, out).selectExpr("'user'", "*")).users
+    stored, new = PlainModel.stored(data), brute_force.pairs(data, "new_ratings")
+    liked = {pair for pair in new if pair[0] not in stored.users and pair[1] in stored.movies}
+    numbers = training.fold_in_new_users(spark, data, out).selectExpr("'user'", "*")
+    added = PlainModel.of(numbers).users
     assert added.keys() == brute_force.by_user(liked).keys()
     blank = replace(stored, users=dict.fromkeys(added, np.zeros(25)))
     assert replace(stored, users=added).mean_z(liked) <= 0.9 * blank.mean_z(liked)
     expected = {user: list(v) for user, v in (stored.users | added).items()}
-    assert sorted(folders.read(out, "user_factors")) == sorted(expected.items())
+    assert sorted(folders.read(f"{out}/model", "user_factors")) == sorted(expected.items())
+    PlainModel.stored(f"{out}/model").assert_equals(replace(stored, users=expected))
 
 
 def test_fresh_lists_find_what_users_rate_next(spark, medium_data, out):
     rated = brute_force.by_user(positives := brute_force.positives(medium_data))
     lists = sorted(training.train_and_recommend(spark, medium_data, out).collect())
     model = PlainModel.stored(f"{out}/model")
-    assert [row[:2] for row in lists] == [(u, rank) for u in sorted(rated) for rank in range(1, 11)]
+    assert [row[:2] for row in lists] == list(product(sorted(rated), range(1, 11)))
     listed = {(row.user_id, row.movie_id) for row in lists}
     assert len(listed) == len(lists) and not listed & positives
     scores = [model.score(row.user_id, row.movie_id) for row in lists]
@@ -308,7 +360,7 @@ def test_the_factor_count_with_the_best_held_out_auc_is_kept(spark, medium_data,
 
 @pytest.mark.parametrize(
     "settings",
-    [{"factors": 0}, {"steps": -1}, {"learning_rate": float("nan")}, {"init_low": 1}, {"batch_size": 0}],
+    [{"factors": 0}, {"steps": -1}, {"learning_rate": np.nan}, {"init_low": 1}, {"batch_size": 0}],
 )
 def test_unusable_parameters_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):

@@ -60,7 +60,7 @@ class CurrentRatings:
     def upsert(self, ratings: DataFrame) -> DataFrame:
         """Merge rating rows in, atomically, writing only those that beat the stored ones.
 
-        Returns the pairs that changed, with ``change`` set to ``inserted`` or ``updated``.
+        Returns the rows that were written, with ``change`` set to ``inserted`` or ``updated``.
         """
         affected = narrowed(self.read(), ratings, PAIR)
         stored = affected.selectExpr(*PAIR, "(rating_timestamp, rating) AS stored")
@@ -72,7 +72,7 @@ class CurrentRatings:
         )
         if not changed.isEmpty():
             self.journal.commit(Change(append={"current": changed.drop("change")}))
-        return changed.selectExpr(*PAIR, "change")
+        return changed
 
 
 class IdMappings:

@@ -125,17 +125,21 @@ def movies_with_more_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.groupBy("movie_id").count().where(f"count > {count}").select("movie_id")
 
 
+def supported_rows(ratings: DataFrame, min_support: int = 1) -> DataFrame:
+    """The user and movie of every row whose movie has strictly more than ``min_support`` raters."""
+    return within(rated(ratings), movie_id=materialize(supported_movies(ratings, min_support)))
+
+
 def positives(ratings: DataFrame, min_support: int = 1) -> DataFrame:
     """The distinct pairs whose movie has strictly more than ``min_support`` raters."""
-    return pairs_within(ratings, movie_id=materialize(supported_movies(ratings, min_support)))
+    return supported_rows(ratings, min_support).distinct()
 
 
-def movie_sets(distinct_pairs: DataFrame) -> DataFrame:
-    """Each user's ``movie_ids`` in ascending order, and their ``movie_count``.
+def movie_sets(rows: DataFrame) -> DataFrame:
+    """Each user's distinct ``movie_ids`` in ascending order, and their ``movie_count``.
 
     A list is at most as long as the catalogue. It is for readers who want lists; the samplers
     check negatives by joining on the pair.
     """
-    return distinct_pairs.groupBy("user_id").agg(
-        *exprs("sort_array(collect_list(movie_id)) AS movie_ids", "count(*) AS movie_count")
-    )
+    sets = rows.groupBy("user_id").agg(F.expr("sort_array(collect_set(movie_id)) AS movie_ids"))
+    return sets.selectExpr("*", "bigint(size(movie_ids)) AS movie_count")

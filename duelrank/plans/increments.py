@@ -29,8 +29,10 @@ def merge_new_ratings(
     history, new = read_tables(spark, data_dir, "ratings", "new_ratings")
     table = CurrentRatings(spark, output_folder(spark, output_dir, "merge_new_ratings"))
     table.seed(history)
-    changes = table.upsert(new)
-    return table.read().join(changes, PAIR, "left").fillna({"change": "unchanged"})
+    before = table.read()
+    changed = table.upsert(new)
+    unchanged = before.join(changed, PAIR, "anti").selectExpr("*", "'unchanged' AS change")
+    return unchanged.unionByName(changed)
 
 
 def merge_movie_support(

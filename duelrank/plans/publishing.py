@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duelrank.model import Model, vector_length
 from duelrank.operators import factors
 from duelrank.operators.ratings import positives
+from duelrank.operators.sizing import spread
 from duelrank.params import DEFAULT
 from duelrank.session import concurrently
 from duelrank.sources import documents
@@ -31,7 +32,8 @@ def export_model(
 ) -> DataFrame:
     """Publish the stored model as three tables in ``export``, and return what they then hold."""
     out = output_folder(spark, output_dir, "export_model")
-    return Export.write(Model.read(spark, data_dir), f"{out}/export").numbers()
+    model = Model.read(spark, data_dir)
+    return Export.write(Model(spread(model.users), model.movies), f"{out}/export").numbers()
 
 
 def export_factor_documents(

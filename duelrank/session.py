@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares a sort where one pass writes a few tables, such as good rows and their quarantine.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Otherwise the shuffle files of a long training run pile up until the JVM collects garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

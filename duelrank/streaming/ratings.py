@@ -8,6 +8,7 @@ from duelrank.functions.sql import exprs
 from duelrank.operators.increments import CurrentRatings
 from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.ratings import current, movies_with_more_rows, rated
+from duelrank.operators.sizing import spread
 from duelrank.sources.journal import Change, Table
 from duelrank.sources.lines import parse_lines
 from duelrank.sources.schemas import PAIRS, RATING_COLUMNS, RATINGS, TABLES
@@ -33,10 +34,8 @@ class LineIngest(Consumer):
     }
 
     def absorb(self, delivery: DataFrame) -> Change:
-        parsed = materialize(
-            parse_lines(delivery).selectExpr("* EXCEPT (line)", "IF(accepted, NULL, line) AS line"),
-            self.spark,
-        )
+        only_bad_lines = ("* EXCEPT (line)", "IF(accepted, NULL, line) AS line")
+        parsed = materialize(parse_lines(spread(delivery)).selectExpr(*only_bad_lines), self.spark)
         counts = parsed.selectExpr(
             "file_name",
             "int(accepted) AS loaded",

@@ -87,6 +87,11 @@ class PlainModel:
             penalty += params.bias_regularization * (self.biases[pos] ** 2 + self.biases[neg] ** 2)
         return ranking, ranking + penalty / 2
 
+    def ordered(self, triples: Iterable[tuple]) -> tuple[int, float]:
+        """The known triples, and those that are rightly ordered, with ties counting half."""
+        margins = [self.score(u, i) - self.score(u, j) for u, i, j, _ in self._weighed(triples)]
+        return len(margins), sum((np.sign(margins) + 1) / 2)
+
     def margins(self, liked: Pairs, rated: Pairs | None = None) -> Iterator[np.ndarray]:
         """For each user, the margins of their ``liked`` movies over all that are not ``rated``."""
         ids = np.array(list(self.movies))

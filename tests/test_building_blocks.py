@@ -1,9 +1,10 @@
-"""Balanced joins, row numbers and vector arithmetic."""
+"""Balanced joins, row numbers, the search for unrated movies, and vector arithmetic."""
 
 from __future__ import annotations
 
 import random
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -11,11 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions import vectors
+from duelrank.operators import unrated
+from duelrank.operators.encoding import number_movies
 from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.numbering import number_rows, running_totals
 from duelrank.operators.ratings import union_all
 from duelrank.session import small_table
 from duelrank.sources.scratch import materialize
+from duelrank.sources.tables import read_table
+from tests import brute_force, folders
 from tests.compare import assert_same_rows, plan_of
 
 
@@ -69,6 +74,31 @@ def test_numbers_and_running_totals_follow_the_order_across_ranges(spark, as_if_
     assert dict(running_totals(rows, "key", ["amount"]).collect()) == totals
 
 
+@pytest.mark.parametrize("segment", [unrated.SEGMENT_MOVIES, 3])
+def test_every_nth_unrated_movie_is_found(spark, odd_data, segment, monkeypatch):
+    monkeypatch.setattr(unrated, "SEGMENT_MOVIES", segment)
+    users, rated = [999, *folders.USERS], brute_force.pairs(odd_data, "ratings")
+    requests = small_table(spark, product(users, range(1, 40)), "user_id bigint, n int")
+    catalogue = number_movies(read_table(spark, odd_data, "movie_factors").select("movie_id"))
+    found = unrated.nth_unrated(requests, "n", read_table(spark, odd_data, "ratings"), catalogue)
+    assert Counter(found.select("user_id", "n", "movie_id").collect()) == Counter(
+        (user, n, movie)
+        for user in users
+        for n, movie in enumerate((m for m in folders.MOVIES if (user, m) not in rated), start=1)
+    )
+
+
+@pytest.mark.parametrize("segment", [unrated.SEGMENT_MOVIES, 3])
+def test_negatives_are_uniform_over_the_unrated_movies(spark, segment, monkeypatch):
+    monkeypatch.setattr(unrated, "SEGMENT_MOVIES", segment)
+    rated = [*product([1], range(1, 7)), *product([2], range(10))]
+    pairs = small_table(spark, rated, "user_id bigint, movie_id bigint")
+    catalogue = number_movies(spark.range(10).toDF("movie_id"))
+    triples = unrated.add_negatives(pairs, pairs, catalogue, seed=1, copies=2000).collect()
+    expected = dict.fromkeys(product([1], range(1, 7), [0, 7, 8, 9]), 500)
+    assert len(triples) == 12_000 and Counter(triples) == pytest.approx(expected, abs=100)
+
+
 @pytest.mark.parametrize("length", [1, 25, vectors.MAX_UNROLLED + 1])
 def test_vector_arithmetic(spark, length):
     a, b = np.random.default_rng(length).normal(size=(2, length))

@@ -2,31 +2,92 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
 import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from duelrank.cli import Job, jobs
+from duelrank.cli import Job
 from duelrank.operators import tiles
-from duelrank.plans import evaluation, preparation, serving
+from duelrank.plans import (
+    evaluation,
+    evaluation_sql,
+    gradients,
+    gradients_sql,
+    increments,
+    increments_sql,
+    ingest,
+    ingest_sql,
+    preparation,
+    preparation_sql,
+    publishing,
+    publishing_sql,
+    sampling,
+    sampling_sql,
+    serving,
+    serving_sql,
+    streams,
+    streams_sql,
+)
 from tests.compare import assert_same_rows, plan_of, run_sql
 
+DEFINITIONS = {
+    ingest.load_ratings: ingest_sql.LOAD_RATINGS,
+    ingest.load_rating_lines: ingest_sql.LOAD_RATING_LINES,
+    ingest.validate_ratings: ingest_sql.VALIDATE_RATINGS,
+    ingest.combine_rating_sources: ingest_sql.COMBINE_RATING_SOURCES,
+    preparation.latest_ratings: preparation_sql.LATEST_RATINGS,
+    preparation.average_repeated_ratings: preparation_sql.AVERAGE_REPEATED_RATINGS,
+    preparation.movie_support: preparation_sql.MOVIE_SUPPORT,
+    preparation.support_threshold_sweep: preparation_sql.SUPPORT_THRESHOLD_SWEEP,
+    preparation.training_set_summary: preparation_sql.TRAINING_SET_SUMMARY,
+    preparation.user_movie_sets: preparation_sql.USER_MOVIE_SETS,
+    preparation.prepare_interactions: preparation_sql.PREPARE_INTERACTIONS,
+    preparation.prepare_purchases: preparation_sql.PREPARE_PURCHASES,
+    increments.merge_new_ratings: increments_sql.MERGE_NEW_RATINGS,
+    increments.merge_movie_support: increments_sql.MERGE_MOVIE_SUPPORT,
+    increments.refresh_positives: increments_sql.REFRESH_POSITIVES,
+    increments.extend_id_mappings: increments_sql.EXTEND_ID_MAPPINGS,
+    sampling.replay_draws: sampling_sql.REPLAY_DRAWS,
+    sampling.screen_triples: sampling_sql.SCREEN_TRIPLES,
+    sampling.sampling_balance: sampling_sql.SAMPLING_BALANCE,
+    sampling.batch_coverage: sampling_sql.BATCH_COVERAGE,
+    gradients.triple_weights: gradients_sql.TRIPLE_WEIGHTS,
+    gradients.triple_updates: gradients_sql.TRIPLE_UPDATES,
+    gradients.user_mean_updates: gradients_sql.USER_MEAN_UPDATES,
+    gradients.movie_mean_updates: gradients_sql.MOVIE_MEAN_UPDATES,
+    gradients.train_step: gradients_sql.TRAIN_STEP,
+    publishing.factor_statistics: publishing_sql.FACTOR_STATISTICS,
+    publishing.model_coverage: publishing_sql.MODEL_COVERAGE,
+    publishing.export_model: publishing_sql.EXPORT_MODEL,
+    publishing.import_saved_factors: publishing_sql.IMPORT_SAVED_FACTORS,
+    publishing.user_factor_drift: publishing_sql.USER_FACTOR_DRIFT,
+    serving.score_pairs: serving_sql.SCORE_PAIRS,
+    serving.recommend_top_movies: serving_sql.RECOMMEND_TOP_MOVIES,
+    serving.recommend_cold_start: serving_sql.RECOMMEND_COLD_START,
+    serving.movie_audience: serving_sql.MOVIE_AUDIENCE,
+    serving.similar_movies: serving_sql.SIMILAR_MOVIES,
+    serving.new_movie_vectors: serving_sql.NEW_MOVIE_VECTORS,
+    evaluation.model_loss: evaluation_sql.MODEL_LOSS,
+    evaluation.loss_by_user_activity: evaluation_sql.LOSS_BY_USER_ACTIVITY,
+    evaluation.split_leave_last_out: evaluation_sql.SPLIT_LEAVE_LAST_OUT,
+    evaluation.holdout_auc: evaluation_sql.HOLDOUT_AUC,
+    evaluation.holdout_ranking_metrics: evaluation_sql.HOLDOUT_RANKING_METRICS,
+    evaluation.recommendation_exposure: evaluation_sql.RECOMMENDATION_EXPOSURE,
+    streams.stream_ingest_rating_lines: streams_sql.STREAM_INGEST_RATING_LINES,
+    streams.stream_latest_ratings: streams_sql.STREAM_LATEST_RATINGS,
+    streams.stream_positives: streams_sql.STREAM_POSITIVES,
+    streams.stream_triple_queue: streams_sql.STREAM_TRIPLE_QUEUE,
+    streams.stream_daily_model_monitor: streams_sql.STREAM_DAILY_MODEL_MONITOR,
+    streams.stream_recommendations: streams_sql.STREAM_RECOMMENDATIONS,
+}
+
 # A join without keys, Python that is called row by row, or a sort or window in a single task.
 _DOES_NOT_SCALE = re.compile(
     r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition, ENSURE"
 )
 
 
-def _definition(job: Job) -> str | None:
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), job.__name__.upper(), None)
-    return None
-
-
 def _run_with_plans(spark, job: Job, data_dir: str) -> tuple[DataFrame, str]:
     """A job's result, and the plans of that and of every table which the job writes."""
     plans = []
@@ -41,18 +102,18 @@ def _run_with_plans(spark, job: Job, data_dir: str) -> tuple[DataFrame, str]:
     return result, "".join([*plans, plan_of(result)])
 
 
-each_defined_job = pytest.mark.parametrize("job", list(filter(_definition, jobs().values())))
+each_defined_job = pytest.mark.parametrize("job", DEFINITIONS)
 
 
 @each_defined_job
 def test_on_sample_data(spark, job, small_data):
-    assert_same_rows(job(spark, small_data), run_sql(_definition(job), small_data))
+    assert_same_rows(job(spark, small_data), run_sql(DEFINITIONS[job], small_data))
 
 
 @each_defined_job
 def test_on_odd_rows_in_many_partitions(spark, job, odd_data, as_if_large):
     result, plans = _run_with_plans(spark, job, odd_data)
-    expected = run_sql(_definition(job), odd_data)
+    expected = run_sql(DEFINITIONS[job], odd_data)
     assert expected.num_rows
     assert_same_rows(result, expected)
     assert not _DOES_NOT_SCALE.search(plans)
@@ -60,7 +121,7 @@ def test_on_odd_rows_in_many_partitions(spark, job, odd_data, as_if_large):
 
 @each_defined_job
 def test_on_empty_tables(spark, job, empty_data):
-    assert_same_rows(job(spark, empty_data), run_sql(_definition(job), empty_data))
+    assert_same_rows(job(spark, empty_data), run_sql(DEFINITIONS[job], empty_data))
 
 
 @pytest.mark.parametrize(
@@ -77,7 +138,7 @@ def test_when_no_side_of_the_model_can_be_broadcast(spark, job, odd_data, as_if_
     monkeypatch.setattr(tiles, "MAX_BROADCAST_ROWS", 9)
     result, plans = _run_with_plans(spark, job, odd_data)
     assert "Broadcast" not in plans and "CoGroups" in plans
-    assert_same_rows(result, run_sql(_definition(job), odd_data))
+    assert_same_rows(result, run_sql(DEFINITIONS[job], odd_data))
 
 
 def test_the_plan_check_notices_a_window_over_a_whole_table(spark):

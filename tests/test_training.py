@@ -49,7 +49,8 @@ def _assert_trains_like_brute_force(spark, data_dir: str, params: Params) -> Non
     PlainModel.of(trained.numbers()).assert_equals(models[-1])
     assert list(losses) == sorted({*range(0, len(models), params.loss_every), len(models) - 1})
     for steps_done, loss in losses.items():
-        assert loss == pytest.approx(models[steps_done].loss(test, params))
+        model = models[steps_done]
+        assert loss == pytest.approx((*model.loss(test, params), *model.ordered(test)))
 
 
 def test_one_step_worked_by_hand(spark, tmp_path):
@@ -90,9 +91,9 @@ def test_many_shards_blocks_and_checkpoints_change_nothing(spark, odd_data, monk
     _assert_trains_like_brute_force(spark, odd_data, params)
 
 
-def test_no_block_outgrows_its_bound_when_a_third_of_the_triples_are_equal(spark, odd_data):
+def test_no_block_outgrows_its_bound_when_a_third_of_the_triples_are_equal(spark, odd_data, out):
     batches = Minibatches.of(read_table(spark, odd_data, "train_triples"))
-    chunks = layout.Layout(tasks=4, block_size=50, partitions=20).store_blocks(batches, None)
+    chunks = layout.Layout(tasks=4, block_size=50, partitions=20).store_blocks(batches, None, out)
     sizes = chunks.where("kind = 'triples'").selectExpr(
         f"block DIV {layout.BLOCKS_APART} AS part", "size(keys) / 3 AS size"
     )

@@ -9,7 +9,7 @@ from duelrank.model import Model
 from duelrank.operators import updates
 from duelrank.operators.encoding import number_movies
 from duelrank.operators.numbering import batch_of, number_rows, position_in_batch
-from duelrank.operators.ratings import pairs_within, rated, within
+from duelrank.operators.ratings import pairs_within, rated
 from duelrank.operators.triples import without_rated_negatives
 from duelrank.operators.unrated import add_negatives
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
@@ -99,9 +99,10 @@ class OnlineTrainer(Consumer):
         known = {"user_id": self._start.user_ids, "movie_id": self._catalogue.rows}
         pairs = materialize(pairs_within(arrived, **known))
         users = pairs.select("user_id").distinct()
-        seen = within(rated(self._history, self.journal.read("seen"), pairs), user_id=users)
+        seen = rated(self._history, self.journal.read("seen"), pairs)
         version = self.journal.commits + 1
-        triples = add_negatives(pairs, seen, self._catalogue, self._params.seed + version)
+        seed = self._params.seed + version
+        triples = add_negatives(pairs, seen, self._catalogue, seed, users=users)
 
         before = self.model(users) if version > 1 else self._start
         moved = updates.step(before, materialize(triples), self._params, only_changed=version > 1)

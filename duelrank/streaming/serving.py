@@ -8,7 +8,7 @@ from duelrank.functions.sql import exprs
 from duelrank.model import Model
 from duelrank.operators import recommend
 from duelrank.operators.ratings import HAS_IDS, pairs, rated
-from duelrank.sources.journal import Change, Table
+from duelrank.sources.journal import Change, Table, keep_all
 from duelrank.sources.schemas import PAIR, PAIRS
 from duelrank.sources.scratch import materialize
 from duelrank.streaming.consumer import Consumer, first_sightings
@@ -38,7 +38,7 @@ class ListRefresher(Consumer):
         "lists": Table(
             "user_id bigint, rank int, movie_id bigint, score double, version int", _latest_lists
         ),
-        "seen": Table(PAIRS),
+        "seen": Table(PAIRS, keep_all),
     }
 
     def __init__(

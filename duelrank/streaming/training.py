@@ -13,7 +13,7 @@ from duelrank.operators.ratings import pairs_within, rated
 from duelrank.operators.triples import without_rated_negatives
 from duelrank.operators.unrated import add_negatives
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
-from duelrank.sources.journal import Change, Table
+from duelrank.sources.journal import Change, Table, keep_all
 from duelrank.sources.schemas import PAIRS, TABLES, TRIPLE, TRIPLES
 from duelrank.sources.scratch import ScratchFolder, materialize
 from duelrank.streaming.consumer import Consumer
@@ -80,7 +80,11 @@ class OnlineTrainer(Consumer):
     The model's users and movies stay those of ``start``.
     """
 
-    TABLES = {"users": _versioned("user"), "movies": _versioned("movie"), "seen": Table(PAIRS)}
+    TABLES = {
+        "users": _versioned("user"),
+        "movies": _versioned("movie"),
+        "seen": Table(PAIRS, keep_all),
+    }
 
     def __init__(
         self,

@@ -75,3 +75,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def jvm_abroad(spark: SparkSession) -> Iterator[None]:
+    """Put the JVM into a time zone that is neither UTC nor the session's."""
+    zones = spark._jvm.java.util.TimeZone
+    home = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Australia/Sydney"))
+    yield
+    zones.setDefault(home)

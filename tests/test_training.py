@@ -16,7 +16,7 @@ from duelrank.operators import fold_in, updates
 from duelrank.operators.descent import kernels, layout
 from duelrank.operators.training import fit, train, train_resumably, train_side_by_side
 from duelrank.params import DEFAULT, QUICK, Params
-from duelrank.plans import training
+from duelrank.plans import sampling, training
 from duelrank.sources.batches import Minibatches
 from duelrank.sources.exports import Export
 from duelrank.sources.tables import read_table
@@ -31,6 +31,19 @@ BOLD = Params(
     bias_regularization=0.4,
 )
 
+# Even users like even movies and odd users odd ones; each has yet to rate one of those.
+LIKED = {(user, movie) for user in range(40) for movie in range(20) if user % 2 == movie % 2}
+HIDDEN = {(user, user % 20) for user in range(40)}
+
+
+@pytest.fixture
+def planted_data(tmp_path) -> str:
+    """Two tastes, among rows with nulls, repeats and a movie that has only one rater."""
+    odd = [(None, 1, None, None, None), (0, None, np.nan, "", None), (0, 99, None, None, None)] * 3
+    new = [(*row, folders.NOON) for row in [*folders.ratings_of([*HIDDEN, (77, 1)]), *odd]]
+    ratings = [*folders.ratings_of(LIKED - HIDDEN), *odd]
+    return folders.write(tmp_path / "planted", ratings=ratings, new_ratings=new)
+
 
 def _history(data_dir: str, params: Params = DEFAULT) -> list[PlainModel]:
     return list(PlainModel.stored(data_dir).history(queued_batches(data_dir), params))
@@ -264,17 +277,38 @@ def test_a_fresh_model_ranks_nearly_as_well_as_popularity(spark, medium_data, ou
     assert sorted(losses, key=losses.get, reverse=True) == list(range(21))
 
 
-def test_two_planted_tastes_are_learned_whatever_the_row_order(spark, tmp_path):
-    liked = {(u, m) for u in range(40) for m in range(20) if u % 2 == m % 2}
-    hidden = {(user, user % 20) for user in range(40)}
-    rows = [*folders.ratings_of(sorted(liked - hidden)), (None, 1, None, None, None)]
-    ratings = read_table(spark, folders.write(tmp_path, ratings=rows), "ratings")
+def test_a_fresh_run_is_brute_force_on_the_seeds_start_model_and_samples(spark, odd_data, out):
+    params = replace(BOLD, factors=4, steps=2, seed=9)
+    start = PlainModel.of(training.init_factors(spark, odd_data, params))
+    drawn = sorted(sampling.sample_training_batches(spark, odd_data, batches=2, seed=9).collect())
+    test = sampling.sample_test_set(spark, odd_data, params=params).collect()
+    models = list(start.history([drawn[:1000], drawn[1000:]], params))
+    trained = training.train_ranking_model(spark, odd_data, out, params)
+    PlainModel.of(trained).assert_equals(models[-1])
+    losses = dict(spark.read.json(f"{out}/losses").select("steps_done", "loss").collect())
+    assert losses == pytest.approx(dict(enumerate(m.loss(test, params)[1] for m in models)))
+
+
+def test_two_planted_tastes_are_learned_whatever_the_row_order(spark, planted_data):
+    ratings = read_table(spark, planted_data, "ratings")
     params = replace(QUICK, factors=4, steps=12)
     model = PlainModel.of(fit(ratings, params).numbers())
-    assert model.auc(hidden, liked) > 0.95
+    assert model.auc(HIDDEN, LIKED) > 0.95
     PlainModel.of(fit(ratings.union(ratings).repartition(5), params).numbers()).assert_equals(model)
 
 
+def test_lists_begin_with_the_unrated_movie_of_a_users_taste(spark, planted_data):
+    lists = training.train_and_recommend(spark, planted_data, params=replace(QUICK, steps=12))
+    assert len(HIDDEN & set(lists.where("rank = 1").select("user_id", "movie_id").collect())) >= 38
+
+
+def test_factor_counts_are_compared_on_the_hidden_movies_alone(spark, planted_data):
+    params = replace(QUICK, steps=12)
+    trials = training.select_factor_count(spark, planted_data, None, params, [8, 1, 8], negatives=3)
+    assert trials.select("factors", "triples").collect() == [(1, 120), (8, 120)]
+    assert trials.where("best").first().auc > 0.95
+
+
 @pytest.mark.parametrize(
     ("pairs", "reason"),
     [([(1, 1), (1, 1), (2, 2)], "no positive is left"), ([(1, 1), (2, 1)], "rated every movie")],
@@ -319,6 +353,18 @@ def test_a_warm_start_keeps_what_was_learned(spark, medium_data):
         assert np.corrcoef(np.hstack(both))[0, 1] >= 0.9
 
 
+def test_a_warm_start_adds_newcomers_and_drops_stale_entities(spark, odd_data):
+    users, movies = zip(*brute_force.positives(odd_data, "ratings", "new_ratings"), strict=True)
+    stored = PlainModel.stored(odd_data)
+    start = PlainModel.of(training.retrain_warm_start(spark, odd_data, params=Params(steps=0)))
+    assert start.users.keys() == set(users)
+    assert start.biases == {movie: stored.biases.get(movie, 0) for movie in movies}
+    for before, after in ((stored.users, start.users), (stored.movies, start.movies)):
+        assert after.keys() - before.keys()
+        for key, v in after.items():
+            assert all(v == before[key] if key in before else (v >= 0) & (v < 1))
+
+
 @pytest.mark.parametrize(("data", "group_size"), [("medium", 8192), ("odd", 64)], indirect=["data"])
 def test_folded_in_users_beat_zero_vectors(spark, monkeypatch, data, group_size, out):
     monkeypatch.setattr(fold_in, "TRIPLES_PER_GROUP", group_size)

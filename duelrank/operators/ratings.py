@@ -34,7 +34,8 @@ def union_all(*tables: DataFrame) -> DataFrame:
 
 def rated(*ratings: DataFrame) -> DataFrame:
     """The user and movie of every row that has both, repeats included."""
-    return union_all(*(table.selectExpr(*PAIR) for table in ratings)).where(HAS_IDS)
+    ids = [f"bigint({name}) AS {name}" for name in PAIR]
+    return union_all(*(table.selectExpr(*ids) for table in ratings)).where(HAS_IDS)
 
 
 def pairs(*ratings: DataFrame) -> DataFrame:

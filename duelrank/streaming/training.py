@@ -99,9 +99,8 @@ class OnlineTrainer(Consumer):
         self._catalogue = number_movies(start.movie_ids)
 
     def absorb(self, delivery: DataFrame) -> Change:
-        arrived = materialize(rated(delivery), self.spark)
         known = {"user_id": self._start.user_ids, "movie_id": self._catalogue.rows}
-        pairs = materialize(pairs_within(arrived, **known))
+        pairs = materialize(pairs_within(delivery, **known), self.spark)
         users = pairs.select("user_id").distinct()
         seen = rated(self._history, self.journal.read("seen"), pairs)
         version = self.journal.commits + 1

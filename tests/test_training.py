@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import cycle, islice, product
 from pathlib import Path
@@ -108,7 +110,7 @@ def test_no_block_outgrows_its_bound_when_a_third_of_the_triples_are_equal(spark
     batches = Minibatches.of(read_table(spark, odd_data, "train_triples"))
     chunks = layout.Layout(tasks=4, block_size=50, partitions=20).store_blocks(batches, None, out)
     sizes = chunks.where("kind = 'triples'").selectExpr(
-        f"block DIV {layout.BLOCKS_APART} AS part", "size(keys) / 3 AS size"
+        f"block DIV {layout.BLOCKS_APART} AS part", "length(keys) / 24 AS size"
     )
     assert sizes.selectExpr("sum(size)", "max(size)").first() == (batches.size, 50)
     assert sizes.groupBy("part").sum("size").toPandas()["sum(size)"].max() < 110
@@ -134,20 +136,29 @@ def test_tasks_that_fail_and_run_again_count_once(spark, odd_data, monkeypatch):
 
 
 def test_a_run_survives_the_loss_of_all_its_shuffle_output(spark, odd_data, tmp_path, monkeypatch):
-    work_blocks, has_happened = kernels.work_blocks, tmp_path / "has_happened"
-    executor_disk = Path(spark.conf.get("spark.local.dir"))
-
-    def lose_the_executor_in_batch_two(rows, **named):
-        if 2 in rows["batch_no"].to_pylist() and not has_happened.exists():
-            for file in list(executor_disk.rglob("shuffle_*.data")):
-                has_happened.touch()
-                file.unlink(missing_ok=True)
+    work_blocks, is_halfway, is_lost = kernels.work_blocks, tmp_path / "halfway", tmp_path / "lost"
+
+    def wait_for(signal: Path) -> None:
+        deadline = time.monotonic() + 120
+        while not signal.exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.02)
+
+    def die_in_batch_two(rows, **named):
+        if 2 in rows["batch_no"].to_pylist() and not is_lost.exists():
+            is_halfway.touch()
+            wait_for(is_lost)
             raise OSError("the executor is gone")
         return work_blocks(rows, **named)
 
-    monkeypatch.setattr(kernels, "work_blocks", lose_the_executor_in_batch_two)
-    _assert_trains_like_brute_force(spark, odd_data, DEFAULT)
-    assert has_happened.exists()
+    monkeypatch.setattr(kernels, "work_blocks", die_in_batch_two)
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(_assert_trains_like_brute_force, spark, odd_data, DEFAULT)
+        wait_for(is_halfway)
+        executor = spark.sparkContext._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        is_lost.touch()
+        run.result()
 
 
 def test_losses_are_reported_while_the_run_goes_on(spark, odd_data):
@@ -289,12 +300,13 @@ def test_a_fresh_run_is_brute_force_on_the_seeds_start_model_and_samples(spark,
     assert losses == pytest.approx(dict(enumerate(m.loss(test, params)[1] for m in models)))
 
 
-def test_two_planted_tastes_are_learned_whatever_the_row_order(spark, planted_data):
+def test_two_planted_tastes_are_learned_whatever_the_row_order_and_id_types(spark, planted_data):
     ratings = read_table(spark, planted_data, "ratings")
     params = replace(QUICK, factors=4, steps=12)
     model = PlainModel.of(fit(ratings, params).numbers())
     assert model.auc(HIDDEN, LIKED) > 0.95
-    PlainModel.of(fit(ratings.union(ratings).repartition(5), params).numbers()).assert_equals(model)
+    narrow = ratings.selectExpr("int(user_id) AS user_id", "smallint(movie_id) AS movie_id")
+    PlainModel.of(fit(narrow.union(narrow).repartition(5), params).numbers()).assert_equals(model)
 
 
 def test_lists_begin_with_the_unrated_movie_of_a_users_taste(spark, planted_data):

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType
 
 from duelrank.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
@@ -56,13 +57,14 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     is_small = [len(each.keys) == 1 and fits_broadcast(each.table) for each in lookups]
     large = [each for each, small in zip(lookups, is_small, strict=True) if not small]
     hot_keys = iter(_find_hot_keys(rows, large))
+    salt_by = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     joined = rows
     for lookup, small in zip(lookups, is_small, strict=True):
         if small:
             joined = joined.join(*lookup)
         else:
             needed = lookup._replace(table=narrowed(lookup.table, rows, lookup.keys))
-            joined = _salted_join(joined, needed, next(hot_keys), rows.columns)
+            joined = _salted_join(joined, needed, next(hot_keys), salt_by)
     return joined
 
 

@@ -87,7 +87,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, ngram: int, broadcast_bytes
     lengths = sorted(grams.agg(F.collect_set("length")).first()[0]) or [ngram]
     words = keyed_rows(spread(docs)).select(*_KEY, _words("row.text").alias("words"))
     windows = _windows(words, lengths)
-    found = [materialize(_verified_hits(windows, share)) for share in _shares(grams, broadcast_bytes)]
+    shares = _shares(grams, broadcast_bytes)
+    found = [materialize(_verified_hits(windows, share)) for share in shares]
     return materialize(
         reduce(DataFrame.union, found)
         .groupBy(*_KEY)
@@ -106,10 +107,8 @@ def _words(column: str) -> Column:
 
 def _window_hash(lengths: Sequence[int]) -> Column:
     """The hash of ``length`` words from ``start``, spelled out so that no array is copied."""
-    cases = (
-        f"WHEN {length} THEN xxhash64({', '.join(f'get(words, start + {i})' for i in range(length))})"
-        for length in lengths
-    )
+    words = [f"get(words, start + {place})" for place in range(max(lengths))]
+    cases = (f"WHEN {length} THEN xxhash64({', '.join(words[:length])})" for length in lengths)
     return F.expr(f"CASE length {' '.join(cases)} ELSE 0L END").alias("hash")
 
 

@@ -13,14 +13,14 @@ from duelrank.llm.arrays import lists, offsets_of, slices
 from duelrank.llm.corpus import decodable_text, id_of
 from duelrank.llm.language.profiles import SLICE_BYTES, UNITS_PER_NAT, LanguageProfiles
 from duelrank.llm.language.viterbi import best_spans
-from duelrank.llm.language.words import FEATURES, SCRIPTS, Words, script_table, words_of
+from duelrank.llm.language.words import Words, script_table, words_of
 from duelrank.operators.sizing import spread
 
 UNDETERMINED = "und"
 
 _MAX_WORD_LEAD = 10 * UNITS_PER_NAT
-_RESULT = """doc_id long, lang_pred string, score double,
-    spans array<struct<start: long, stop: long, lang: string>>"""
+_SPANS = "array<struct<start: long, stop: long, lang: string>>"
+_RESULT = f"doc_id long, lang_pred string, score double, spans {_SPANS}"
 
 
 def identify_languages(
@@ -43,14 +43,14 @@ def identify_languages(
     if not 0 <= switch_penalty <= 1e6:
         raise ValueError(f"the penalty must be from 0 to a million nats, not {switch_penalty}")
     if not profiles.languages:
-        blank = np.ones((1, SCRIPTS), bool), np.zeros((1, FEATURES), np.int8)
-        profiles = LanguageProfiles([UNDETERMINED], *blank)
+        nothing = f"'{UNDETERMINED}' AS lang_pred", "0D AS score", f"array()::{_SPANS} AS spans"
+        return docs.select(id_of()).selectExpr("doc_id", *nothing)
     label = partial(_label, profiles, script_table(), round(switch_penalty * UNITS_PER_NAT))
     return spread(docs).select(id_of(), decodable_text().alias("text")).mapInArrow(label, _RESULT)
 
 
 def _word_scores(profiles: LanguageProfiles, words: Words, penalty: int) -> np.ndarray:
-    """Each word's lag behind its best language; one that is ruled out lags more than two changes."""
+    """Each word's lag behind its best language; a ruled-out one lags more than two changes."""
     possible = profiles.writes.take(words.scripts, axis=1)
     scores = np.where(possible, profiles.scores(words), -(2**62))
     lags = np.maximum(scores - scores.max(axis=0), -_MAX_WORD_LEAD)
@@ -66,8 +66,9 @@ def _label(
         words = words_of(batch["text"], table)
         spans = best_spans(_word_scores(profiles, words, penalty), words.offsets, penalty)
         before = offsets_of(words.stops - words.starts)
+        in_spans = before[spans.lasts + 1] - before[spans.firsts]
         letters = np.zeros((len(batch), count), np.int64)
-        np.add.at(letters, (spans.sequences, spans.labels), before[spans.lasts + 1] - before[spans.firsts])
+        np.add.at(letters, (spans.sequences, spans.labels), in_spans)
         total, origins = letters.sum(axis=1), words.origins[spans.sequences]
         places = words.starts[spans.firsts] - origins, words.stops[spans.lasts] - origins
         described = pa.StructArray.from_arrays(

@@ -53,11 +53,11 @@ class LanguageProfiles:
     def scores(self, words: Words) -> np.ndarray:
         """``[language, word]``: the sum of the weights of each word's features."""
         parts = [np.empty((len(self.languages), 0), np.int64)]
-        for features in features_of(words):
-            part = np.empty((len(self.languages), len(features.starts)), np.int64)
+        for starts, letters, trigrams, short_words in features_of(words):
+            part = np.empty((len(self.languages), len(starts)), np.int64)
             for scores, weights in zip(part, self.weights, strict=True):
-                each = np.add(weights.take(features.letters), weights.take(features.trigrams), dtype=np.int64)
-                scores[:] = np.add.reduceat(each, features.starts) + weights.take(features.short_words)
+                each = np.add(weights.take(letters), weights.take(trigrams), dtype=np.int64)
+                scores[:] = np.add.reduceat(each, starts) + weights.take(short_words)
             parts.append(part)
         return np.hstack(parts)
 

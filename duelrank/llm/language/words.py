@@ -115,7 +115,8 @@ def words_of(texts: pa.Array, table: np.ndarray) -> Words:
 def features_of(words: Words) -> Iterator[Features]:
     """Letters, letters with both neighbours, and short words, a bounded number at a time."""
     for first in range(0, len(words.starts), _WORDS_PER_STEP):
-        starts, stops = (each[first : first + _WORDS_PER_STEP] for each in (words.starts, words.stops))
+        step = slice(first, first + _WORDS_PER_STEP)
+        starts, stops = words.starts[step], words.stops[step]
         codes = words.codes[starts[0] - 1 : stops[-1] + 1]
         is_letter = codes[1:-1] > 0
         letters = codes[1:-1] * _PRIMES[0]

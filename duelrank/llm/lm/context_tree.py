@@ -68,7 +68,9 @@ def _trunk(branches: GroupedData, depth: int) -> weighting.Weighed:
             for _, _, branch in weighting.weigh_branches(keys, times, depth)
         )
 
-    roots = branches.applyInArrow(report_roots, "node long, zeros double, ones double, below double")
+    roots = branches.applyInArrow(
+        report_roots, "node long, zeros double, ones double, below double"
+    )
     nodes, *sums = roots.groupBy("node").sum("zeros", "ones", "below").toArrow().columns
     totals = np.zeros((3, context_mask(TRUNK_DEPTH) + 1))
     totals[:, nodes.to_numpy()] = [column.to_numpy() for column in sums]

@@ -46,7 +46,7 @@ class Head:
 def split_head(
     table: DataFrame, costs: Sequence[str], key_bytes: Column, head_bytes: int
 ) -> tuple[Head, DataFrame]:
-    """Cut a stored table ``(key, seen, *costs)`` into a head within ``head_bytes``, and the rest."""
+    """Cut a stored table ``(key, seen, *costs)`` into a head of ``head_bytes`` and the rest."""
     level = F.floor(4 * F.log2("seen"))
     sizes = table.groupBy(level).agg(F.sum(key_bytes + 8 * len(costs))).collect()
     room, is_head = head_bytes, F.lit(False)

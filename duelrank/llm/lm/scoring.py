@@ -1,4 +1,4 @@
-"""Scoring every document with a context-tree model and a unigram baseline learned from the corpus."""
+"""Scoring documents with a context-tree model and a unigram baseline learned from the corpus."""
 
 from __future__ import annotations
 

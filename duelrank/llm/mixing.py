@@ -87,7 +87,8 @@ def _measured(docs: DataFrame, priority: Column | None, seed: int) -> DataFrame:
         F.lit(priority).alias("priority"),
     )
     wanted = F.ceil(F.log2(F.col("size") + 1)) if priority is None else F.col("priority")
-    return rows.withColumn("priority", F.least(F.greatest(wanted, F.lit(1)), F.lit(MAX_PRIORITY)).cast("int"))
+    allowed = F.least(F.greatest(wanted, F.lit(1)), F.lit(MAX_PRIORITY))
+    return rows.withColumn("priority", allowed.cast("int"))
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -97,7 +98,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights)
         return materialize(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))
-    numbered = number_rows(materialize(sources), [F.asc_nulls_last("source")], "place", start=0).rows
+    order = [F.asc_nulls_last("source")]
+    numbered = number_rows(materialize(sources), order, "place", start=0).rows
     cycle = F.lit([float(value) for value in values])
     return numbered.withColumn("weight", cycle[(F.col("place") % len(values)).cast("int")])
 
@@ -110,7 +112,8 @@ def _targets(units: DataFrame, weights: Weights, budget: float, max_repeats: flo
     while True:
         is_capped = F.col("weight") * level >= cap
         left = F.sum(F.col("source_size") * float(budget) - F.when(is_capped, cap).otherwise(0))
-        higher = sources.agg(F.try_divide(left, F.sum(F.when(~is_capped, F.col("weight"))))).first()[0]
+        free_weight = F.sum(F.when(~is_capped, F.col("weight")))
+        higher = sources.agg(F.try_divide(left, free_weight)).first()[0]
         if higher is None or higher <= level * (1 + 1e-12):
             target = F.least(F.col("weight") * level, cap).alias("target")
             return sources.select("source_key", "source_size", target)
@@ -148,14 +151,15 @@ def _cutoffs(units: DataFrame, sources: DataFrame) -> DataFrame:
     ranked = look_up(units.where("size > 0").drop("source"), Lookup(sampled, "source_key"))
     ranked = materialize(ranked.select("source_key", "size", _rank().alias("rank")))
     state = sampled.selectExpr("source_key", "0L AS prefix", "sample AS missing")
-    before = F.sum("words").over(Window.partitionBy("source_key").orderBy("prefix")) - F.col("words")
+    before = F.expr("sum(words) OVER (PARTITION BY source_key ORDER BY prefix) - words")
     for shift in range(_RANK_BITS, 0, -_DIGIT_BITS):
         undecided = look_up(
             ranked.withColumn("bin", F.xxhash64("source_key", F.shiftright("rank", shift))),
             Lookup(state.select(F.xxhash64("source_key", "prefix").alias("bin"), "missing"), "bin"),
         )
+        longer_prefix = F.shiftright("rank", shift - _DIGIT_BITS).alias("prefix")
         state = materialize(
-            undecided.groupBy("source_key", F.shiftright("rank", shift - _DIGIT_BITS).alias("prefix"))
+            undecided.groupBy("source_key", longer_prefix)
             .agg(F.sum("size").alias("words"), F.max("missing").alias("missing"))
             .withColumn("missing", F.col("missing") - before)
             .where("missing > 0 AND missing <= words")

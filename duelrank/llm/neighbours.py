@@ -24,6 +24,7 @@ from duelrank.operators.sizing import task_count
 from duelrank.sources.scratch import materialize
 
 _TILE = (256, 2048)
+_MIN_NUMBERS = 2**15
 _NUMBERS_PER_STEP = 2**21
 _ROUNDING_SLACK = 1e-5
 """Covers the single-precision arithmetic of the bounds themselves."""
@@ -51,11 +52,11 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError(f"at least 1 neighbour must be asked for, not {k}")
     queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks = max(1, math.ceil(_numbers(queries) / block_numbers))
-    blocks = task_count(queries.sparkSession, _numbers(candidates), 2**15, block_numbers)
+    down = max(1, math.ceil(_numbers(queries) / block_numbers))
+    across = task_count(queries.sparkSession, _numbers(candidates), _MIN_NUMBERS, block_numbers)
     key = ["length", "query_block", "block"]
-    asking = queries.withColumns({"query_block": _one_of(query_blocks), "block": _all_of(blocks)})
-    offered = candidates.withColumns({"query_block": _all_of(query_blocks), "block": _one_of(blocks)})
+    asking = queries.withColumns({"query_block": _one_of(down), "block": _all_of(across)})
+    offered = candidates.withColumns({"query_block": _all_of(down), "block": _one_of(across)})
     found = (
         asking.groupBy(*key)
         .cogroup(offered.groupBy(*key))
@@ -91,7 +92,7 @@ def _all_of(blocks: int) -> Column:
 
 
 class _Vectors(NamedTuple):
-    """Vectors whose directions are ``scales * codes``, give or take a vector of length ``errors``."""
+    """Vectors whose directions are ``scales * codes``, to within a distance of ``errors``."""
 
     ids: np.ndarray
     values: np.ndarray
@@ -140,7 +141,8 @@ def _merge_tile(queries: _Vectors, candidates: _Vectors, heaps: list[list], k: i
     scores, ids = _cosines(queries, rows, candidates, columns), candidates.ids[columns]
     order = np.lexsort((ids, -scores, rows))
     best = order[expand(np.diff(run_offsets(rows)))[1] < k]
-    for row, score, vec_id in zip(*(each[best].tolist() for each in (rows, scores, ids)), strict=True):
+    offers = (each[best].tolist() for each in (rows, scores, ids))
+    for row, score, vec_id in zip(*offers, strict=True):
         push = heapq.heappush if len(heaps[row]) < k else heapq.heappushpop
         push(heaps[row], (score, -vec_id))
 

@@ -1,4 +1,4 @@
-"""Each operator as a job over the whole tables of a data folder, with a flat report as its result."""
+"""Each operator as a job over the whole tables of a data folder, which returns a flat report."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def toxicity_scores(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
 def token_counts(
     spark: SparkSession, data_dir: DataFolder, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Count each document's tokens under ``word_bpe_49k.json``, by default in ``$TOKENIZER_DIR``."""
+    """Count each document's tokens by ``word_bpe_49k.json``, by default in ``$TOKENIZER_DIR``."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counted = count_tokens(read(spark, data_dir, "documents"), file, drops_white_space=True)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
@@ -98,7 +98,12 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Say how many words the standard mix takes from each document."""
     return standard_mix(read(spark, data_dir, "documents")).selectExpr(
-        "bigint(row.doc_id) AS doc_id", "size", "source_size", "target", "copies * size AS taken", "copies"
+        "bigint(row.doc_id) AS doc_id",
+        "size",
+        "source_size",
+        "target",
+        "copies * size AS taken",
+        "copies",
     )
 
 

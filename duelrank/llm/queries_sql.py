@@ -9,13 +9,13 @@ WITH items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words FROM benchmark
 docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 grams AS (
     SELECT item, least(len(words), 10) AS size,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))])
-            AS gram
+        unnest([array_to_string(words[i:i + 9], ' ')
+            FOR i IN range(1, greatest(len(words) - 8, 2))]) AS gram
     FROM items WHERE len(words) > 0),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS gram
+        unnest([array_to_string(words[i:i + size - 1], ' ')
+            FOR i IN range(1, len(words) - size + 2)]) AS gram
     FROM docs, (SELECT DISTINCT size FROM grams)),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
@@ -40,6 +40,7 @@ scored AS (
     FROM vectors q JOIN vectors c ON len(q.v) = len(c.v) AND q.vec_id != c.vec_id
     WHERE q.vec_id % 50 = 0)
 SELECT query_id,
-    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
 FROM scored QUALIFY rank <= 5
 """

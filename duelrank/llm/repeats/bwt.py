@@ -152,7 +152,7 @@ class _Plan:
 
 
 class _RangeMinima:
-    """The minima of all ranges whose length is a power of two, one place beyond the end included."""
+    """The minima of all ranges whose length is a power of two, up to one place past the end."""
 
     def __init__(self, values: np.ndarray) -> None:
         self._size = size = len(values) + 1

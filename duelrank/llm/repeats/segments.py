@@ -89,9 +89,10 @@ def strings_of(data: np.ndarray, segments: Segments, shape: Shape) -> np.ndarray
 
 
 def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the different rows of a byte matrix: the first row of each kind, and each row's kind."""
+    """Number the different rows of a byte matrix: the first of each kind, and each row's kind."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(rows).ravel())]
-    encoded = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers).dictionary_encode()
+    strings = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers)
+    encoded = strings.dictionary_encode()
     kinds = encoded.indices.to_numpy()
     firsts = np.full(len(encoded.dictionary), len(rows))
     np.minimum.at(firsts, kinds, np.arange(len(rows)))

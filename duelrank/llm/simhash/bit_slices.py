@@ -56,7 +56,9 @@ def _lanes_within(
     digits = [np.full(len(lanes), _ALL_LANES * (start >> digit & 1)) for digit in range(width)]
     left = np.arange(len(lanes))
     for plane in range(0, 64, 2):
-        first, second = (planes[bit].take(blocks) ^ -(queries >> bit & 1) for bit in (plane, plane + 1))
+        first, second = (
+            planes[bit].take(blocks) ^ -(queries >> bit & 1) for bit in (plane, plane + 1)
+        )
         # A carry-save adder takes two planes of differences into the lowest digit at once.
         odd = first ^ second
         digits[0], carry = digits[0] ^ odd, first & second | digits[0] & odd

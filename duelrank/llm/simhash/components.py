@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, by hooking and shortcutting (Liu and Tarjan, 2019)."""
+"""Connected components of a large graph, by hooking and shortcutting (Liu and Tarjan, 2019)."""
 
 from __future__ import annotations
 

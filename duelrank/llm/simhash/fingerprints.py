@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from duelrank.llm.arrays import slices
 from duelrank.llm.corpus import WORD, ascii_lower
@@ -29,7 +28,7 @@ def with_fingerprints(rows: DataFrame, text: Column, keep: list[Column], shingle
         sequence(0, greatest(0, size(words) - {shingle})),
         start -> xxhash64(concat_ws(' ', {joined}))))"""
     hashed = rows.select(*keep, words).withColumn("hashes", F.expr(hashes)).drop("words")
-    return hashed.mapInArrow(_vote, StructType(hashed.schema.fields[:-1]).add("fingerprint", "long"))
+    return hashed.mapInArrow(_vote, hashed.schema[:-1].add("fingerprint", "long"))
 
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,7 +60,8 @@ def count_tokens(
             is_short = pc.utf8_length(texts).to_numpy() <= chunk
             counts[is_short] = count_short(encoder, texts.filter(is_short))
             for row in np.flatnonzero(~is_short):
-                counts[row] = sum(map(len, spliced_ids(encoder, texts[row].as_py(), chunk, overlap)))
+                runs = spliced_ids(encoder, texts[row].as_py(), chunk, overlap)
+                counts[row] = sum(map(len, runs))
             sizes = pc.binary_length(texts).cast(pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": counts})
 

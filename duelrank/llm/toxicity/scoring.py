@@ -112,8 +112,8 @@ class ClauseMatcher:
 
     def _parse(self, sentence: str) -> Iterator[tuple[str, float]]:
         symbols = (self._classify(token[0])[0] for token in self._token.finditer(sentence))
-        attacks, start = [], 0
-        for token, arc in zip(self._token.finditer(sentence), self._transducer.walk(symbols), strict=True):
+        path, attacks, start = self._transducer.walk(symbols), [], 0
+        for token, arc in zip(self._token.finditer(sentence), path, strict=True):
             if arc.output == grammar.ATTACK:
                 attacks.append(arc.weight * self._classify(token[0])[1])
             elif arc.output in grammar.CLAUSE_ENDS:

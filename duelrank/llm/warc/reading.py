@@ -49,13 +49,15 @@ def with_payloads(found: DataFrame, folder: str) -> DataFrame:
     """Records of an archive, each revisit filled with the payload of the record it refers to."""
     found = materialize(found)
     originals = fetch_records(found.selectExpr("refers_to_record AS record_id"), folder)
-    payloads = originals.groupBy(F.col("page_id").alias("original"), F.xxhash64("record_id").alias("key"))
-    stored = materialize(payloads.agg(F.first("payload").alias("original_payload")))
+    stored = materialize(
+        originals.selectExpr("page_id AS original", "xxhash64(record_id) AS key", "payload AS full")
+        .dropDuplicates(["original", "key"])
+    )
     keyed = found.selectExpr(
         "*", "refers_to AS original", "xxhash64(coalesce(refers_to_record, record_id)) AS key"
     )
     filled = look_up(keyed, Lookup(stored, ["original", "key"], "left"))
-    return filled.withColumn("payload", F.coalesce("payload", "original_payload")).select(found.columns)
+    return filled.withColumn("payload", F.coalesce("payload", "full")).select(found.columns)
 
 
 def _read(entries: DataFrame, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words are one group."""
+    """Keep the smallest id of each group of near copies, once. Wordless texts are one group."""
     return drop_near_duplicates(docs, shingle=3, radius=3)
 
 

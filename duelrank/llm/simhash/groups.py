@@ -72,11 +72,12 @@ def link_fingerprints(nodes: DataFrame, radius: int, part_size: int) -> DataFram
     buckets = materialize(shared.withColumn("parts", F.ceil(F.col("count") / part_size)))
     rows = buckets.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 0
     pair = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other_part")
+    cell = F.xxhash64("bucket", F.least(*pair), F.greatest(*pair))
     shards = task_count(nodes.sparkSession, rows, *_ROWS_PER_SHARD)
     return (
         look_up(members, Lookup(buckets, "bucket"))
         .withColumn("other_part", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select("fingerprint", F.xxhash64("bucket", F.least(*pair), F.greatest(*pair)).alias("cell"))
+        .select("fingerprint", cell.alias("cell"))
         .withColumn("shard", F.pmod("cell", shards))
         .groupBy("shard")
         .applyInArrow(lambda shard: _spanning_forest(shard, radius), LINKS)

@@ -68,7 +68,7 @@ class Grammar:
         """The composition of the five transducers."""
         parts = [
             (False, self._insult),
-            ((0, 0), self._threat),
+            ((0, None), self._threat),
             (0, self._negation),
             ((False, False, False), self._reported_speech),
             (False, self._target),
@@ -81,12 +81,15 @@ class Grammar:
             return Arc(False, ATTACK, self.intensified if intensified else 1.0)
         return Arc(symbol == INTENSIFIER, symbol)
 
-    def _threat(self, state: tuple[int, int | str], symbol: str) -> Arc:
+    def _threat(self, state: tuple[int, str | None], symbol: str) -> Arc:
         """``INTENT? VIOLENCE TARGET``, or ``INTENT TARGET VIOLENCE`` where the verb comes last."""
         intent, last = state
-        if (last, symbol) == (VIOLENCE, TARGET) or intent and (last, symbol) == (TARGET, VIOLENCE):
-            return Arc((0, 0), ATTACK, self.announced_threat if intent else self.threat)
-        half = symbol if symbol in (VIOLENCE, TARGET) else 0
+        if (last, symbol) == (VIOLENCE, TARGET):
+            return Arc((0, None), ATTACK, self.announced_threat if intent else self.threat)
+        if intent and (last, symbol) == (TARGET, VIOLENCE):
+            # This target has been passed on already, and will weigh the clause by itself.
+            return Arc((0, None), ATTACK, self.announced_threat / self.targeted)
+        half = symbol if symbol in (VIOLENCE, TARGET) else None
         return Arc((self._scope(intent, symbol, INTENT), half), symbol)
 
     def _negation(self, words_left: int, symbol: str) -> Arc:

@@ -31,7 +31,9 @@ def test_scores_follow_the_definitions(spark, monkeypatch, depth, head_bytes):
 
     scored = score_texts(documents(spark, rows), F.expr("pmod(doc_id, 3) = 1"), depth, head_bytes)
     found = sorted((row[:7] for row in scored.collect()), key=str)
-    assert found == [pytest.approx(row, rel=1e-7) for row in sorted(expected, key=str)]
+    expected.sort(key=str)
+    assert [row[:5] for row in found] == [row[:5] for row in expected]
+    np.testing.assert_allclose([row[5:] for row in found], [row[5:] for row in expected], rtol=1e-7)
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):

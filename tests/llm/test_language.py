@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -58,8 +59,8 @@ def test_only_texts_without_letters_are_undetermined(spark, profiles):
     rows = [*ODD_DOCS, (1, "́́"), (2, "ελληνικά")]
     found = identify_languages(documents(spark, rows), profiles).collect()
     assert profiles.languages == [*SYLLABLES]
-    assert sorted(((row.doc_id, row.lang_pred == "und", not row.score) for row in found), key=str) == (
-        sorted(((n, *[not any(map(str.isalpha, text or ""))] * 2) for n, text in rows), key=str)
+    assert Counter((row.doc_id, row.lang_pred != "und", row.score > 0) for row in found) == Counter(
+        (doc_id, *2 * [any(map(str.isalpha, text or ""))]) for doc_id, text in rows
     )
 
 

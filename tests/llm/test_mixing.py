@@ -42,7 +42,7 @@ def test_sources_come_near_their_targets(spark, as_if_large):
         assert each.size == len(brute_force.words(each.row.text))
         assert each.source_size == sizes[each.row.source]
         assert each.target == pytest.approx(targets[each.row.source])
-        assert abs(each.copies - each.target / each.source_size) < 1 if each.size else not each.copies
+        assert abs(each.copies - (each.target / each.source_size if each.size else 0)) < 1
     for source, own in by_source.items():
         taken = sum(each.size * each.copies for each in own)
         assert abs(taken - targets[source]) <= max(each.size for each in own) / 2

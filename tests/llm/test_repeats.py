@@ -25,7 +25,7 @@ def test_suffixes_come_sorted_with_their_common_prefixes(tmp_path, shape, block)
         blocks = list(sort_suffixes(strings, folder, block))
     before, lcps, suffixes = (np.concatenate(each).tolist() for each in zip(*blocks, strict=True))
 
-    order = sorted((bytes(row[k:]), n, k) for n, row in enumerate(strings) for k in range(width + 1))
+    order = sorted((bytes(strings[n, k:]), n, k) for n in range(count) for k in range(width + 1))
     assert suffixes == [n * (width + 1) + k for _, n, k in order]
     assert before == [strings[n, k - 1] if k else 0 for _, n, k in order]
     assert lcps == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(order))]

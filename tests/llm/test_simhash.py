@@ -57,7 +57,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, as_if_large, part_size):
     found = near_duplicate_groups(documents(spark, rows), part_size=part_size).collect()
     assert len(set(prints)) > len(smallest) + 20
     assert Counter((doc_id, value % 2**64, group) for doc_id, value, group in found) == Counter(
-        (row[0], value, smallest[root]) for row, value, root in zip(rows, prints, roots, strict=True)
+        (doc_id, prints[place], smallest[roots[place]]) for place, (doc_id, _) in enumerate(rows)
     )
 
 

@@ -11,9 +11,11 @@ arranges its data once:
 A step is then two shuffles. Blocks receive the vectors they asked for and sum their proposals for
 each user and movie; shards add the means, and answer the requests of the next minibatch. No vector
 is broadcast or collected, so neither users nor movies need to fit anywhere. The test set, and
-several *trials* with different parameters, travel through the same shuffles. Every few steps the
-shards are written to the shared folder, which cuts the lineage and bounds what a lost executor
-can cost.
+several *trials* with different parameters, travel through the same shuffles.
+
+After each *window* of a few steps the shards are written to the shared folder, which cuts the
+lineage and bounds what a lost executor can cost. Only the entities that a window names pass through
+its steps, so a step costs what its minibatch does, however large the model is.
 """
 
 from duelrank.operators.descent.loop import Snapshot, descend

@@ -9,6 +9,7 @@ from duelrank.operators.joins import Lookup, look_up, narrowed
 from duelrank.operators.numbering import Numbered, number_rows
 from duelrank.operators.ratings import (
     current,
+    pairs,
     pairs_by_age,
     positives,
     rated,
@@ -40,10 +41,39 @@ def support_changes(old: DataFrame, new: DataFrame, min_support: int = 1) -> Dat
     )
 
 
+def added_positives(history: DataFrame, new: DataFrame, min_support: int = 1) -> DataFrame:
+    """The positives of both tables together that are none of ``history`` alone.
+
+    The ``reason`` is ``now_supported`` for a pair of ``history`` whose movie has gained enough
+    raters, and else ``new_pair``; a ``new_user`` had no positive before.
+    """
+    old_movies, movies, arrived = concurrently(
+        history.sparkSession,
+        lambda: materialize(supported_movies(history, min_support)),
+        lambda: materialize(supported_movies(rated(history, new), min_support)),
+        lambda: materialize(pairs(new)),
+    )
+    gained = materialize(movies.join(old_movies, "movie_id", "anti"))
+    old = within(rated(history), movie_id=old_movies)
+    resent = Lookup(narrowed(old, arrived, ["user_id"]).distinct(), PAIR, "anti")
+    added = materialize(
+        pairs_by_age(
+            within(rated(history), movie_id=gained),
+            look_up(arrived, Lookup(movies, "movie_id", "semi"), resent),
+        )
+    )
+    known = Lookup(old.selectExpr("user_id", "true AS known").distinct(), "user_id", "left")
+    return look_up(added, known).selectExpr(
+        *PAIR, "IF(is_new, 'new_pair', 'now_supported') AS reason", "known IS NULL AS new_user"
+    )
+
+
 class CurrentRatings:
     """The stored newest rating of each pair."""
 
-    TABLES = {"current": Table(f"{PAIRS}, rating double, rating_timestamp timestamp_ntz", current)}
+    TABLES = {
+        "current": Table(f"{PAIRS}, rating double, rating_timestamp timestamp_ntz", current, PAIR)
+    }
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.journal = Journal(spark, path, self.TABLES)
@@ -62,11 +92,11 @@ class CurrentRatings:
 
         Returns the rows that were written, with ``change`` set to ``inserted`` or ``updated``.
         """
-        affected = narrowed(self.read(), ratings, PAIR)
+        arrived = materialize(current(ratings))
+        affected = self.journal.read("current", arrived.select(*PAIR))
         stored = affected.selectExpr(*PAIR, "(rating_timestamp, rating) AS stored")
         changed = materialize(
-            current(ratings)
-            .join(stored.hint("merge"), PAIR, "left")
+            arrived.join(stored.hint("merge"), PAIR, "left")
             .where("stored IS NULL OR (rating_timestamp, rating) > stored")
             .selectExpr("* EXCEPT (stored)", "IF(stored IS NULL, 'inserted', 'updated') AS change")
         )
@@ -140,22 +170,13 @@ class StoredPositives:
             )
             self.journal.commit(Change(append={"positives": rows}))
 
-    def refresh(self, history: DataFrame, new: DataFrame) -> None:
-        """Append the positives that ``new`` adds to those of ``history``, which must be stored.
+    def refresh(self, history: DataFrame, new: DataFrame) -> DataFrame:
+        """Return the :func:`added_positives`, and append those of them that are not stored yet.
 
-        A pair of ``history`` whose movie has gained enough raters is ``now_supported``; any other
-        is a ``new_pair``. Of the history, only the rows of such movies are shuffled.
+        The positives of ``history`` must be stored already.
         """
-        stored = self.read()
-        had_support = stored.selectExpr("movie_id", "true AS had_support").distinct()
-        supported = supported_movies(rated(history, new), self._min_support)
-        movies = materialize(supported.join(had_support, "movie_id", "left"))
-        added = pairs_by_age(
-            within(rated(history), movie_id=movies.where("had_support IS NULL")),
-            look_up(rated(new), Lookup(movies, "movie_id", "semi"), Lookup(stored, PAIR, "anti")),
-        )
-        known_users = stored.selectExpr("user_id", "true AS known").distinct()
-        labelled = added.join(known_users, "user_id", "left").selectExpr(
-            *PAIR, "IF(is_new, 'new_pair', 'now_supported') AS reason", "known IS NULL AS new_user"
-        )
-        self.journal.commit(Change(append={"positives": labelled}))
+        added = materialize(added_positives(history, new, self._min_support))
+        unstored = materialize(look_up(added, Lookup(self.read().select(*PAIR), PAIR, "anti")))
+        if not unstored.isEmpty():
+            self.journal.commit(Change(append={"positives": unstored}))
+        return added

@@ -13,7 +13,7 @@ from duelrank.operators.increments import (
     StoredPositives,
     support_changes,
 )
-from duelrank.operators.ratings import rated
+from duelrank.operators.ratings import rated, supported_ids
 from duelrank.sources.schemas import PAIR
 from duelrank.sources.scratch import output_folder
 from duelrank.sources.tables import DataFolder, read_tables
@@ -47,22 +47,29 @@ def refresh_positives(
 ) -> DataFrame:
     """Append to the training set what new ratings add, old pairs of newly supported movies too.
 
-    Returns the rows that have been added since the training set was first built.
+    Returns the rows of this increment alone; a rerun returns them again and appends nothing.
     """
     history, new = read_tables(spark, data_dir, "ratings", "new_ratings")
     out = output_folder(spark, output_dir, "refresh_positives")
     table = StoredPositives(spark, out, min_support)
     table.seed(history)
-    table.refresh(history, new)
-    return table.read().where("reason != 'initial'")
+    return table.refresh(history, new)
 
 
 def extend_id_mappings(
     spark: SparkSession, data_dir: DataFolder, output_dir: str | None = None, min_support: int = 1
 ) -> DataFrame:
-    """Number new users and movies without changing the dense ids that are already in use."""
+    """Number new users and movies without changing the dense ids that are already in use.
+
+    Returns both mappings; ``is_new`` marks those who have no positive in ``ratings`` alone.
+    """
     history, new = read_tables(spark, data_dir, "ratings", "new_ratings")
     mappings = IdMappings(spark, output_folder(spark, output_dir, "extend_id_mappings"))
     mappings.seed(history, min_support)
     mappings.extend(rated(history, new), min_support)
-    return mappings.read().selectExpr("kind", "entity_id", "dense_id", "generation > 0 AS is_new")
+    users, movies = supported_ids(history, min_support)
+    old = users.selectExpr("'user' AS kind", "user_id AS entity_id", "true AS is_old").union(
+        movies.selectExpr("'movie'", "movie_id", "true")
+    )
+    marked = mappings.read().join(old, ["kind", "entity_id"], "left")
+    return marked.selectExpr("kind", "entity_id", "dense_id", "is_old IS NULL AS is_new")

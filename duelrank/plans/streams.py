@@ -3,7 +3,8 @@
 Each consumes what has arrived and then stops, so a scheduler can start it again and again with the
 same ``output_dir``: it goes on from the saved progress without losing or repeating a row. For a
 query that keeps running, call ``start`` on the consumer instead. ``files_per_delivery`` cuts a
-backlog into several deliveries.
+backlog into several deliveries. Jobs that need the history in ``ratings`` store its pairs with
+their first delivery, and do not read it again.
 """
 
 from __future__ import annotations

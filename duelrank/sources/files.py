@@ -36,6 +36,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(location) or []]
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     file_system, location = locate(spark, path)

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duelrank.errors import SavedStateError
+from duelrank.operators.ratings import pairs, rated
 from duelrank.sources.files import exists
 from duelrank.sources.journal import Change, Journal, Table
+from duelrank.sources.schemas import PAIRS
 from duelrank.sources.scratch import scratch_scope
 
 _STATE_STORE = {
@@ -81,6 +83,30 @@ class Consumer(ABC):
             self.journal.commit(Change(change.append, change.replace, notes))
 
 
+SEEN = Table(PAIRS, pairs, bucket_by=["user_id"])
+"""The table ``seen`` of the consumers that must know what a delivery's users have rated."""
+
+
+class HistoryConsumer(Consumer):
+    """A consumer that stores the distinct pairs of a rating history once, with its first delivery.
+
+    Later deliveries read the buckets of their own users, and the history not at all.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame) -> None:
+        super().__init__(spark, path)
+        self._history = history
+
+    def seen_by(self, users: DataFrame) -> DataFrame:
+        """Rows that hold at least the pairs so far of a table of ``user_id``."""
+        return self.journal.read("seen", users) if self.journal.commits else rated(self._history)
+
+    def newly_seen(self, *arrived: DataFrame) -> dict[str, DataFrame]:
+        """What a delivery that brings these pairs must append."""
+        tables = arrived if self.journal.commits else (self._history, *arrived)
+        return {"seen": pairs(*tables)} if tables else {}
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however late its copies come.
 

@@ -9,7 +9,7 @@ from duelrank.operators.increments import CurrentRatings
 from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.ratings import current, movies_with_more_rows, rated
 from duelrank.operators.sizing import spread
-from duelrank.sources.journal import Change, Table, keep_all
+from duelrank.sources.journal import Change, Table
 from duelrank.sources.lines import parse_lines
 from duelrank.sources.schemas import PAIRS, RATING_COLUMNS, RATINGS, TABLES
 from duelrank.sources.scratch import materialize
@@ -81,7 +81,7 @@ class PositiveFeed(Consumer):
     TABLES = {
         "positives": Table(PAIRS),
         "held": Table(PAIRS),
-        "movies": Table("movie_id bigint", keep_all),
+        "movies": Table("movie_id bigint"),
     }
 
     def __init__(self, spark: SparkSession, path: str, min_support: int = 1) -> None:

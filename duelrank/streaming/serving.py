@@ -8,10 +8,10 @@ from duelrank.functions.sql import exprs
 from duelrank.model import Model
 from duelrank.operators import recommend
 from duelrank.operators.ratings import HAS_IDS, pairs, rated
-from duelrank.sources.journal import Change, Table, keep_all
-from duelrank.sources.schemas import PAIR, PAIRS
+from duelrank.sources.journal import Change, Table
+from duelrank.sources.schemas import PAIR
 from duelrank.sources.scratch import materialize
-from duelrank.streaming.consumer import Consumer, first_sightings
+from duelrank.streaming.consumer import SEEN, Consumer, HistoryConsumer, first_sightings
 
 _DAY_COUNTS = ("events", "unknown_user", "unknown_movie", "scored")
 _DAYS = f"event_day date, {', '.join(f'{name} bigint' for name in _DAY_COUNTS)}, score_sum double"
@@ -27,7 +27,7 @@ def _totals_by_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("event_day").agg(*exprs(*sums))
 
 
-class ListRefresher(Consumer):
+class ListRefresher(HistoryConsumer):
     """Replaces the stored top list of each user who rates something.
 
     Every refresh also writes an entry of rank 0, so that it replaces the old list even if no
@@ -38,7 +38,7 @@ class ListRefresher(Consumer):
         "lists": Table(
             "user_id bigint, rank int, movie_id bigint, score double, version int", _latest_lists
         ),
-        "seen": Table(PAIRS, keep_all),
+        "seen": SEEN,
     }
 
     def __init__(
@@ -49,19 +49,19 @@ class ListRefresher(Consumer):
         history: DataFrame,
         length: int = recommend.LIST_LENGTH,
     ) -> None:
-        super().__init__(spark, path)
-        self._model, self._history, self._length = model, history, length
+        super().__init__(spark, path, history)
+        self._model, self._length = model, length
 
     def absorb(self, delivery: DataFrame) -> Change:
         arrived = materialize(pairs(delivery), self.spark)
         users = arrived.select("user_id").distinct()
         active = Model(materialize(self._model.for_users(users).users), self._model.movies)
-        seen = rated(self._history, self.journal.read("seen"), arrived)
+        seen = rated(self.seen_by(users), arrived)
         entries = recommend.top_movies(active, seen, self._length).unionByName(
             active.users.selectExpr("user_id", "0 AS rank"), allowMissingColumns=True
         )
         stamped = entries.selectExpr("*", f"{self.journal.commits + 1} AS version")
-        return Change(append={"lists": stamped, "seen": arrived})
+        return Change(append={"lists": stamped, **self.newly_seen(arrived)})
 
     def lists(self) -> DataFrame:
         """The current lists: ``user_id``, ``rank``, ``movie_id``, ``score``."""

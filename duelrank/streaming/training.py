@@ -13,15 +13,15 @@ from duelrank.operators.ratings import pairs_within, rated
 from duelrank.operators.triples import without_rated_negatives
 from duelrank.operators.unrated import add_negatives
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
-from duelrank.sources.journal import Change, Table, keep_all
-from duelrank.sources.schemas import PAIRS, TABLES, TRIPLE, TRIPLES
+from duelrank.sources.journal import Change, Table
+from duelrank.sources.schemas import TABLES, TRIPLE, TRIPLES
 from duelrank.sources.scratch import ScratchFolder, materialize
-from duelrank.streaming.consumer import Consumer
+from duelrank.streaming.consumer import SEEN, HistoryConsumer
 
 _QUEUED = f"triple_id bigint, {TRIPLES}, queue_batch bigint, position int"
 
 
-class TripleQueue(Consumer):
+class TripleQueue(HistoryConsumer):
     """Cuts a stream of triples into full minibatches, first in, first out.
 
     Triples whose negative is rated in ``ratings`` are rejected. Within a delivery the others queue
@@ -29,18 +29,18 @@ class TripleQueue(Consumer):
     then its triples are in ``waiting``.
     """
 
-    TABLES = {"batches": Table(_QUEUED), "waiting": Table(_QUEUED)}
+    TABLES = {"batches": Table(_QUEUED), "waiting": Table(_QUEUED), "seen": SEEN}
 
     def __init__(
         self, spark: SparkSession, path: str, ratings: DataFrame, batch_size: int = MIN_BATCH_SIZE
     ) -> None:
-        super().__init__(spark, path)
-        self._ratings = ratings
+        super().__init__(spark, path, ratings)
         self._batch_size = batch_size
 
     def absorb(self, delivery: DataFrame) -> Change:
         arrived = materialize(delivery.selectExpr("triple_id", *TRIPLE), self.spark)
-        accepted = without_rated_negatives(arrived, self._ratings)
+        seen = self.seen_by(arrived.select("user_id").distinct())
+        accepted = without_rated_negatives(arrived, seen)
         queued = self.journal.notes.get("queued", 0)
         numbered = number_rows(accepted, ["triple_id"], "place", start=queued + 1)
         queue = numbered.rows.selectExpr(
@@ -51,7 +51,7 @@ class TripleQueue(Consumer):
         queued += numbered.count
         is_full = f"queue_batch <= {queued // self._batch_size}"
         return Change(
-            append={"batches": queue.where(is_full)},
+            append={"batches": queue.where(is_full), **self.newly_seen()},
             replace={"waiting": queue.where(f"NOT {is_full}")},
             notes={"queued": queued},
         )
@@ -62,17 +62,17 @@ class TripleQueue(Consumer):
         return released.union(self.journal.read("waiting").selectExpr("*", "true"))
 
 
-def _versioned(kind: str) -> Table:
+def _versioned(kind: str, *bucket_by: str) -> Table:
     """A table of factors in which the row with the highest ``version`` counts."""
 
     def latest(rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), "version").alias("newest")
         return rows.groupBy(f"{kind}_id").agg(newest).select("newest.*")
 
-    return Table(f"{TABLES[f'{kind}_factors']}, version int", latest)
+    return Table(f"{TABLES[f'{kind}_factors']}, version int", latest, bucket_by)
 
 
-class OnlineTrainer(Consumer):
+class OnlineTrainer(HistoryConsumer):
     """Takes one training step for each delivery of ratings, on the pairs that the model knows.
 
     Each pair gets a uniform negative that its user has rated neither in ``history`` nor in the
@@ -81,9 +81,9 @@ class OnlineTrainer(Consumer):
     """
 
     TABLES = {
-        "users": _versioned("user"),
+        "users": _versioned("user", "user_id"),
         "movies": _versioned("movie"),
-        "seen": Table(PAIRS, keep_all),
+        "seen": SEEN,
     }
 
     def __init__(
@@ -94,15 +94,15 @@ class OnlineTrainer(Consumer):
         history: DataFrame,
         params: Params = DEFAULT,
     ) -> None:
-        super().__init__(spark, path)
-        self._start, self._history, self._params = start, history, params
+        super().__init__(spark, path, history)
+        self._start, self._params = start, params
         self._catalogue = number_movies(start.movie_ids)
 
     def absorb(self, delivery: DataFrame) -> Change:
         known = {"user_id": self._start.user_ids, "movie_id": self._catalogue.rows}
         pairs = materialize(pairs_within(delivery, **known), self.spark)
         users = pairs.select("user_id").distinct()
-        seen = rated(self._history, self.journal.read("seen"), pairs)
+        seen = rated(self.seen_by(users), pairs)
         version = self.journal.commits + 1
         seed = self._params.seed + version
         triples = add_negatives(pairs, seen, self._catalogue, seed, users=users)
@@ -115,7 +115,7 @@ class OnlineTrainer(Consumer):
             append={
                 "users": after.users.selectExpr("*", stamp),
                 "movies": after.movies.selectExpr("*", stamp),
-                "seen": pairs,
+                **self.newly_seen(pairs),
             }
         )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -113,6 +114,27 @@ def test_online_training_applies_each_delivery_once(spark, tmp_path, out, monkey
     PlainModel.of(job(spark, data, out, files_per_delivery=1)).assert_equals(expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (streams.stream_recommendations, "new_ratings", _arrivals((16, 100))[0]),
+        (streams.stream_online_training, "new_ratings", _arrivals((16, 100))[0]),
+        (streams.stream_triple_queue, "train_triples", (10**6, 0, 16, 100, 110)),
+    ],
+)
+def test_a_later_delivery_reads_only_the_bucket_of_its_user(spark, job, table, row, tmp_path, out):
+    data = folders.write(tmp_path / "data", **folders.odd_tables())
+    job(spark, data, out)
+    seen = list(Path(out, "seen").rglob("*.parquet"))
+    others = [file for file in seen if (16,) not in folders.rows_at(file, "user_id")]
+    # Whatever must not be read is corrupted on purpose.
+    for file in [*others, *Path(data, "ratings.parquet").iterdir()]:
+        file.write_text("made-up damage")
+    folders.write(tmp_path / "data", **{table: [row]})
+    job(spark, data, out)
+    assert len(others) == len(seen) - 1 > 0 and Journal(spark, out, {}).commits == 2
+
+
 def test_online_training_learns_the_new_ratings(spark, medium_data):
     before = PlainModel.stored(medium_data)
     after = PlainModel.of(streams.stream_online_training(spark, medium_data))

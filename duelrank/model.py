@@ -87,7 +87,9 @@ class Model:
         return users.union(self.movies.selectExpr("'movie'", "movie_id", "v", "b"))
 
     @classmethod
-    def from_entities(cls, entities: DataFrame, factors: int, folder: ScratchFolder) -> Model:
+    def from_entities(
+        cls, entities: DataFrame, factors: int | None, folder: ScratchFolder
+    ) -> Model:
         """Compute a table in the layout of :meth:`entities` and keep it in a scratch folder."""
         folder.write(entities, partition_by=["kind"])
         return cls(
@@ -96,6 +98,10 @@ class Model:
             factors,
         )
 
+    def materialized(self) -> Model:
+        """The model computed now, and kept in scratch space."""
+        return Model.from_entities(self.entities(), self._factors, ScratchFolder(self.spark))
+
     def numbers(self) -> DataFrame:
         """One row for each number of the model; see :func:`entity_numbers`."""
         return entity_numbers(self.entities())

@@ -9,7 +9,6 @@ from duelrank.operators import factors
 from duelrank.operators.ratings import positives
 from duelrank.operators.sizing import spread
 from duelrank.params import DEFAULT
-from duelrank.session import concurrently
 from duelrank.sources import documents
 from duelrank.sources.exports import Export
 from duelrank.sources.scratch import materialize, output_folder
@@ -48,19 +47,7 @@ def export_factor_documents(
     """
     out = output_folder(spark, output_dir, "export_factor_documents")
     model = Model.read(spark, data_dir)
-    length = model.factors
-
-    def export(kind: str, vectors: DataFrame) -> DataFrame:
-        rendered = materialize(
-            documents.factor_documents(vectors, f"{kind}_id", length, ids_per_document)
-        )
-        documents.write_documents(rendered, f"{out}/{kind}_factors.json")
-        return rendered.selectExpr(f"'{kind}' AS kind", "*")
-
-    users, movies = concurrently(
-        spark, lambda: export("user", model.users), lambda: export("movie", model.movies)
-    )
-    return users.union(movies)
+    return documents.publish_documents(model, out, ["user", "movie"], ids_per_document)
 
 
 def export_bias_documents(
@@ -74,10 +61,8 @@ def export_bias_documents(
     A reader of the factor documents needs them to compute a score.
     """
     out = output_folder(spark, output_dir, "export_bias_documents")
-    movies = read_table(spark, data_dir, "movie_factors")
-    rendered = documents.bias_documents(movies, ids_per_document)
-    documents.write_documents(rendered, f"{out}/movie_biases.json")
-    return rendered
+    model = Model.read(spark, data_dir)
+    return documents.publish_documents(model, out, ["bias"], ids_per_document).drop("kind")
 
 
 def import_saved_factors(

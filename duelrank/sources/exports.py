@@ -1,70 +1,94 @@
 """The published form of a model: user factors, movie factors and movie biases as long tables.
 
-An export folder holds three outputs, which one job writes and replaces together, so the users of
-one model are never found beside the movies of another:
+An export folder holds three tables:
 
-* ``output=user_factors`` and ``output=movie_factors``: ``factor_idx``, ``id``, ``value``
-* ``output=movie_biases``: ``movie_id`` as text, ``value``
+* ``user_factors`` and ``movie_factors``: ``factor_idx``, ``id``, ``value``
+* ``movie_biases``: ``movie_id`` as text, ``value``
+
+The model is computed in full before the folder is touched, so a job that fails leaves the earlier
+export. While the finished numbers are copied in, ``status.json`` says so, and the users of one
+model are never read beside the movies of another.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duelrank.errors import SavedStateError
 from duelrank.functions import vectors
 from duelrank.model import BIAS_INDEX, Model
+from duelrank.session import concurrently
+from duelrank.sources.files import read_json, write_json
+from duelrank.sources.scratch import scratch_scope
 from duelrank.sources.tables import write_table
 
-_SCHEMA = "factor_idx int, id bigint, movie_id string, value double, output string"
+SCHEMAS = {
+    "user_factors": "factor_idx int, id bigint, value double",
+    "movie_factors": "factor_idx int, id bigint, value double",
+    "movie_biases": "movie_id string, value double",
+}
 
 
 @dataclass(frozen=True)
 class Export:
-    """The rows of all three outputs in an export folder."""
+    """The three tables of an export folder."""
 
-    rows: DataFrame
+    user_factors: DataFrame
+    movie_factors: DataFrame
+    movie_biases: DataFrame
 
     @classmethod
     def write(cls, model: Model, folder: str) -> Export:
         """Publish a model in place of the folder's earlier export, and read it back."""
-        is_bias = f"factor_idx = {BIAS_INDEX}"
-        rows = model.numbers().selectExpr(
-            f"IF({is_bias}, NULL, factor_idx) AS factor_idx",
-            f"IF({is_bias}, NULL, entity_id) AS id",
-            f"IF({is_bias}, string(entity_id), NULL) AS movie_id",
-            "value",
-            f"IF({is_bias}, 'movie_biases', kind || '_factors') AS output",
-        )
-        return cls(write_table(rows, folder, ["output"]))
+        spark = model.spark
+        with scratch_scope(spark):
+            done = model.materialized()
+            tables = {
+                "user_factors": _long_form(done.users, "user_id"),
+                "movie_factors": _long_form(done.movies, "movie_id"),
+                "movie_biases": done.movies.selectExpr("string(movie_id) movie_id", "b AS value"),
+            }
+            writes = (partial(write_table, tables[name], f"{folder}/{name}") for name in tables)
+            write_json(spark, f"{folder}/status.json", {"complete": False})
+            written = concurrently(spark, *writes)
+            write_json(spark, f"{folder}/status.json", {"complete": True})
+        return cls(*written)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Export:
-        """The export that a folder holds."""
-        return cls(spark.read.schema(_SCHEMA).parquet(folder))
+        """The export that a folder holds.
+
+        Raises:
+            SavedStateError: If it is being replaced, or was left half replaced.
+        """
+        if not read_json(spark, f"{folder}/status.json")["complete"]:
+            raise SavedStateError(f"the export in {folder} is not complete")
+        tables = (spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in SCHEMAS)
+        return cls(*tables)
 
     def numbers(self) -> DataFrame:
-        """All three outputs in the layout of :meth:`Model.numbers`."""
-        return self.rows.selectExpr(
-            "IF(output = 'user_factors', 'user', 'movie') AS kind",
-            "coalesce(id, bigint(movie_id)) AS entity_id",
-            f"coalesce(factor_idx, {BIAS_INDEX}) AS factor_idx",
-            "value",
-        )
+        """All three tables in the layout of :meth:`Model.numbers`."""
+        columns = "id AS entity_id", "factor_idx", "value"
+        users = self.user_factors.selectExpr("'user' AS kind", *columns)
+        movies = self.movie_factors.selectExpr("'movie'", *columns)
+        bias = "'movie'", "bigint(movie_id)", str(BIAS_INDEX), "value"
+        return users.union(movies).union(self.movie_biases.selectExpr(*bias))
 
     def model(self) -> Model:
         """The exported numbers gathered into vectors again, to recommend or train with."""
-        users, movies, biases = (
-            self.rows.where(f"output = '{output}'")
-            for output in ("user_factors", "movie_factors", "movie_biases")
-        )
-        factors = self.rows.selectExpr("coalesce(max(factor_idx), 0) + 1").first()[0]
+        both = self.user_factors.union(self.movie_factors)
+        factors = both.selectExpr("coalesce(max(factor_idx), 0) + 1").first()[0]
         vector = F.expr(f"{vectors.gather('factor_idx', 'value', factors)} AS v")
-        biases = biases.selectExpr("bigint(movie_id) AS movie_id", "value AS b")
-        return Model(
-            users.groupBy(F.expr("id AS user_id")).agg(vector),
-            movies.groupBy(F.expr("id AS movie_id")).agg(vector).join(biases, "movie_id"),
-            factors,
-        )
+        users = self.user_factors.groupBy(F.expr("id AS user_id")).agg(vector)
+        movies = self.movie_factors.groupBy(F.expr("id AS movie_id")).agg(vector)
+        biases = self.movie_biases.selectExpr("bigint(movie_id) AS movie_id", "value AS b")
+        return Model(users, movies.join(biases, "movie_id"), factors)
+
+
+def _long_form(entities: DataFrame, key: str) -> DataFrame:
+    numbers = entities.selectExpr(key, "posexplode(v) AS (factor_idx, value)")
+    return numbers.selectExpr("factor_idx", f"{key} AS id", "value")

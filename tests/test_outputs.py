@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from duelrank.errors import SavedStateError
+from duelrank.model import Model
 from duelrank.operators.increments import CurrentRatings
 from duelrank.plans import (
     evaluation,
@@ -18,10 +20,16 @@ from duelrank.plans import (
     sampling,
     serving,
 )
+from duelrank.sources import exports
+from duelrank.sources.exports import Export
 from duelrank.sources.files import read_json
+from duelrank.sources.journal import Journal
+from duelrank.sources.schemas import RATING_COLUMNS
 from tests import brute_force, folders
 from tests.compare import assert_same_rows
 
+_FIRST_NUMBERS = [("movie", 1, 1, False), ("user", 1, 1, False), ("user", 2, 2, False)]
+
 
 def _lines(folder: str) -> list[str]:
     return sorted(line for file in Path(folder).glob("part-*") for line in file.read_text().split())
@@ -33,6 +41,49 @@ def test_a_rerun_appends_nothing(spark, job, odd_data, out):
     assert_same_rows(job(spark, odd_data, out), first)
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (
+            increments.refresh_positives,
+            [
+                [(3, 1, "new_pair", True)],
+                [
+                    (0, 1, "new_pair", True),
+                    (3, 7, "new_pair", False),
+                    (9, 7, "now_supported", True),
+                ],
+            ],
+        ),
+        (
+            increments.extend_id_mappings,
+            [
+                [*_FIRST_NUMBERS, ("user", 3, 3, True)],
+                [
+                    *_FIRST_NUMBERS,
+                    ("movie", 7, 2, True),
+                    ("user", 3, 3, False),
+                    ("user", 0, 4, True),
+                    ("user", 9, 5, True),
+                ],
+            ],
+        ),
+    ],
+)
+def test_each_of_two_increments_returns_its_own_rows(spark, job, expected, tmp_path, out):
+    history = [(1, 1), (2, 1), (9, 7)]
+    for day, new in enumerate([[(3, 1)], [(0, 1), (3, 7), (3, 1)]]):
+        data = folders.write(
+            tmp_path / str(day),
+            ratings=folders.ratings_of(history),
+            new_ratings=[(*row, folders.NOON) for row in folders.ratings_of(new)],
+        )
+        assert sorted(job(spark, data, out).collect()) == sorted(expected[day])
+        history += new
+    assert sorted(job(spark, data, out).collect()) == sorted(expected[-1])
+    assert Journal(spark, out, {}).commits == 3
+
+
 def test_merging_the_same_rows_again_changes_nothing(spark, odd_data, out):
     first = increments.merge_new_ratings(spark, odd_data, out).drop("change").toArrow()
     second = increments.merge_new_ratings(spark, odd_data, out)
@@ -60,10 +111,34 @@ def test_an_export_has_three_outputs_with_unrounded_values(spark, odd_data, out)
     publishing.export_model(spark, odd_data, out)
     for name in ("user_factors", "movie_factors"):
         stored = folders.read(odd_data, name)
-        rows = folders.rows_at(f"{out}/export/output={name}", "factor_idx", "id", "value")
+        rows = folders.rows_at(f"{out}/export/{name}")
         assert Counter(rows) == {(f, row[0], x): 1 for row in stored for f, x in enumerate(row[1])}
-    biases = folders.rows_at(f"{out}/export/output=movie_biases", "movie_id", "value")
+    biases = folders.rows_at(f"{out}/export/movie_biases")
     assert Counter(biases) == {(str(movie), bias): 1 for movie, _, bias in stored}
+    factors = [("factor_idx", "int"), ("id", "bigint"), ("value", "double")]
+    assert [spark.read.parquet(f"{out}/export/{name}").dtypes for name in exports.SCHEMAS] == [
+        factors,
+        factors,
+        [("movie_id", "string"), ("value", "double")],
+    ]
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, odd_data, out):
+    earlier = publishing.export_model(spark, odd_data, out).toArrow()
+    model = Model.read(spark, odd_data)
+    failing = model.movies.selectExpr("movie_id", "v", "double(raise_error('stopped')) AS b")
+    with pytest.raises(Exception, match="stopped"):
+        Export.write(Model(model.users.limit(1), failing), f"{out}/export")
+    assert_same_rows(Export.read(spark, f"{out}/export").numbers(), earlier)
+
+
+def test_a_half_replaced_export_is_not_read(spark, odd_data, out, monkeypatch):
+    publishing.export_model(spark, odd_data, out)
+    monkeypatch.setattr(exports, "write_table", lambda rows, path: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        publishing.export_model(spark, odd_data, out)
+    with pytest.raises(SavedStateError, match="not complete"):
+        Export.read(spark, f"{out}/export")
 
 
 @folders.each("small", "odd")
@@ -109,8 +184,8 @@ def test_bad_documents_are_quarantined_once(spark, odd_data, out):
 def test_bad_lines_are_quarantined_with_their_origin(spark, odd_data, out):
     ingest.load_rating_lines(spark, odd_data, out)
     bad = [row for row in folders.read(odd_data, "rating_lines") if row[2] in folders.ODD_LINES[5:]]
-    kept = folders.rows_at(f"{out}/loaded/table=quarantine", "line_id", "file_name", "line")
-    assert sorted(kept) == bad
+    assert sorted(folders.rows_at(f"{out}/quarantine")) == bad
+    assert spark.read.parquet(f"{out}/ratings").columns == [*RATING_COLUMNS, "line_id", "file_name"]
 
 
 def test_rows_without_an_id_are_quarantined(spark, odd_data, out):

@@ -17,8 +17,11 @@ from pyspark.sql.types import AtomicType
 
 from duelrank.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
-_SAMPLE_BYTES = 2**20
-_MAX_HOT_KEYS = 1000  # Any further key has under 0.1% of the rows, and is left to Spark.
+# Sample and sketch grow with the tasks, since a key is hot if it outweighs half of one of them.
+_MIN_SAMPLE_BYTES = 2**20
+_SAMPLE_BYTES_PER_TASK = 2**13
+_COUNTERS_PER_TASK = 16
+_COUNTERS = range(10_000, 1_000_001)
 _MIN_SIGHTINGS = 20
 _FAR_LARGER = 4
 
@@ -84,8 +87,11 @@ def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[_HotKeys]
     if not lookups:
         return []
     tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(fraction=_SAMPLE_BYTES / max(_SAMPLE_BYTES, estimated_bytes(rows)), seed=0)
-    sketches = (f"approx_top_k({each.key_hash}, {_MAX_HOT_KEYS})" for each in lookups)
+    wanted = max(_MIN_SAMPLE_BYTES, tasks * _SAMPLE_BYTES_PER_TASK)
+    sample = rows.sample(fraction=wanted / max(wanted, estimated_bytes(rows)), seed=0)
+    counters = min(max(tasks * _COUNTERS_PER_TASK, _COUNTERS[0]), _COUNTERS[-1])
+    most = min(2 * tasks, counters)
+    sketches = (f"approx_top_k({each.key_hash}, {most}, {counters})" for each in lookups)
     total, *frequent = sample.selectExpr("count(*)", *sketches).first()
     limit = max(_MIN_SIGHTINGS, total / tasks / 2)
     found = []

@@ -1,13 +1,14 @@
 """Vectors for users whom a model lacks, learned while its movies stay fixed.
 
 With the movies fixed, users do not affect one another, and each is a small regularized logistic
-regression. Spark therefore shuffles the triples once, and all gradient steps run inside the tasks.
+regression. A step of Newton's method needs only a few sums over the user's triples. Most users lie
+in one group and take all their steps inside its task. One with more triples than a group may hold
+lies in several shards, whose sums Spark adds up at each step. The steps are the same either way.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +28,32 @@ from duelrank.params import DEFAULT, Params
 from duelrank.session import concurrently
 from duelrank.sources.scratch import materialize
 
-TRIPLES_PER_GROUP = 8192
+NEGATIVES = 8
+STEPS = 12
+TRIPLES_PER_GROUP = 2**15
 
-_MAX_GROUPS_PER_TASK = 256
-_STRETCHES = (2**16, 2**8, 2**4, 2**2, 2, 2**0.5, 2**0.25)  # A bisection on a logarithmic scale.
+_MAX_GROUPS_PER_TASK = 64
+_MIN_CURVATURE = 1e-9
+
+_SHARD = ["user_id", "shard"]
+_STATES = "user_id bigint, shard bigint, state array<double>"
+_SUMS = f"{_STATES}, sums array<double>"
 
 
 def fold_in(
-    ratings: DataFrame, model: Model, params: Params = DEFAULT, negatives: int = 8, steps: int = 20
+    ratings: DataFrame,
+    model: Model,
+    params: Params = DEFAULT,
+    negatives: int = NEGATIVES,
+    steps: int = STEPS,
 ) -> DataFrame:
     """``user_id`` and ``v`` of each unknown user who has rated a movie of the model.
 
-    Each pair is matched with ``negatives`` unrated movies. A user with more triples than a group
-    may hold is fitted in shards, whose vectors are averaged. One who has rated every movie has no
+    Each pair is matched with ``negatives`` unrated movies. A user who has rated every movie has no
     preference to learn from, and gets a zero vector.
     """
+    if negatives < 1 or steps < 1:
+        raise ValueError("negatives and steps must be at least 1")
     of_newcomers = look_up(
         rated(ratings),
         Lookup(model.user_ids, "user_id", "anti"),
@@ -52,75 +64,105 @@ def fold_in(
         lambda: materialize(of_newcomers.distinct()),
         lambda: number_movies(model.movie_ids),
     )
-    users = pairs.groupBy("user_id").agg(
-        F.expr(f"ceil(count(*) * {negatives} / {TRIPLES_PER_GROUP}) AS shards")
-    )
-    groups = max(1, math.ceil(pairs.count() * negatives / TRIPLES_PER_GROUP))
-    # The triples are grouped while they are still narrow, before the movies' vectors join them.
-    triples = (
-        add_negatives(pairs, pairs, catalogue, params.seed, negatives)
-        .join(users, "user_id")
-        .selectExpr("*", "pmod(xxhash64(pos_movie_id), shards) AS shard")
-        .selectExpr("*", f"pmod(xxhash64(user_id, shard), {groups}) AS group_no")
-        .repartition(task_count(model.spark, groups, 1, _MAX_GROUPS_PER_TASK), "group_no")
-        .sortWithinPartitions("group_no")
-    )
-    fit = partial(_fit_shards, decay=params.user_regularization, steps=steps)
-    gap = vectors.subtract("i", "j")
-    fitted = (
-        with_movie_vectors(triples, model)
-        .selectExpr("group_no", "user_id", "shard", f"{gap} AS gap", "bi - bj AS bias_gap")
-        .groupBy("group_no")
-        .applyInArrow(lambda rows: fit(rows), "user_id bigint, v array<double>")
-        .groupBy("user_id")
-        .agg(F.expr(f"{vectors.mean('v', model.factors)} AS v"))
+    shards = f"ceil(count * {negatives} / {TRIPLES_PER_GROUP}) AS shards"
+    triples, users = concurrently(
+        model.spark,
+        lambda: materialize(add_negatives(pairs, pairs, catalogue, params.seed, negatives)),
+        lambda: materialize(pairs.groupBy("user_id").count().selectExpr("*", shards)),
     )
+    size, most_shards = (n or 1 for n in users.selectExpr("sum(count)", "max(shards)").first())
+    sharded = look_up(triples, Lookup(users.drop("count"), "user_id"))
+    sharded = materialize(sharded.selectExpr("*", "pmod(xxhash64(pos_movie_id), shards) AS shard"))
+
+    def gaps(rows: DataFrame) -> DataFrame:
+        differences = f"{vectors.subtract('i', 'j')} AS gap", "bi - bj AS lead"
+        return with_movie_vectors(rows, model).selectExpr("user_id", "shard", *differences)
+
+    newton = _Newton(model.factors, params.user_regularization, steps)
+    groups = math.ceil(size * negatives / TRIPLES_PER_GROUP)
+    fitted = _fit_in_groups(newton, gaps(sharded.where("shards = 1")), groups)
+    if most_shards > 1:
+        large = gaps(sharded.where("shards > 1")), users.where("shards > 1")
+        fitted = fitted.union(_fit_in_shards(newton, *large))
     return users.join(fitted, "user_id", "left").selectExpr(
         "user_id", f"coalesce(v, array_repeat(0D, {model.factors})) AS v"
     )
 
 
-def _fit_shards(rows: pa.Table, decay: float, steps: int) -> pa.Table:
-    """Conjugate gradient ascent from zero, for every (user, shard) of a group at once.
+def _fit_in_groups(newton: _Newton, triples: DataFrame, groups: int) -> DataFrame:
+    return (
+        triples.selectExpr("*", f"pmod(xxhash64(user_id), {groups}) AS group_no")
+        .repartition(task_count(triples.sparkSession, groups, 1, _MAX_GROUPS_PER_TASK), "group_no")
+        .groupBy("group_no")
+        .applyInArrow(lambda rows: newton.fit_group(rows), "user_id bigint, v array<double>")
+    )
+
+
+def _fit_in_shards(newton: _Newton, triples: DataFrame, users: DataFrame) -> DataFrame:
+    shards = materialize(triples).groupBy(*_SHARD)
+    states = users.selectExpr("user_id", "explode(sequence(0, shards - 1)) AS shard")
+    states = materialize(states.withColumn("state", F.lit(newton.start.tolist())))
+    for _ in range(newton.passes):
+        states = materialize(
+            shards.cogroup(states.groupBy(*_SHARD))
+            .applyInArrow(lambda rows, shard: newton.sum_shard(rows, shard), _SUMS)
+            .groupBy("user_id")
+            .applyInArrow(lambda rows: newton.advance_shards(rows), _STATES)
+        )
+    return states.where("shard = 0").selectExpr("user_id", f"slice(state, 1, {newton.factors})")
 
-    Each step searches for its own length. With a fixed one, a single very long movie vector
-    would force all steps of its raters to be tiny.
+
+class _Newton:
+    """Newton's method from zero, which halves a step that has made the objective worse.
+
+    A triple is the ``gap`` between its movies' vectors and the ``lead`` of the first one's bias.
+    A *state* is the best vector so far, the vector to try next and the best objective, end to end.
     """
-    rows = rows.sort_by([("user_id", "ascending"), ("shard", "ascending")])
-    user, shard, margin = (rows[name].to_numpy() for name in ("user_id", "shard", "bias_gap"))
-    gap = matrix(rows["gap"])
-    starts = np.flatnonzero(np.r_[True, (user[1:] != user[:-1]) | (shard[1:] != shard[:-1])])
-    sizes = np.diff(np.r_[starts, len(rows)])
-
-    def mean(of_triples: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(of_triples, starts) / sizes[:, None]
-
-    def for_triples(of_users: np.ndarray) -> np.ndarray:
-        return np.repeat(of_users, sizes, axis=0)
-
-    margin = margin[:, None]
-    fitted = direction = gradient = np.zeros((len(starts), gap.shape[1]))
-    for _ in range(steps):
-        last, gradient = gradient, mean(logistic(-margin) * gap) - decay * fitted
-        momentum = _ratio(_dot(gradient, gradient - last), _dot(last, last))
-        direction = gradient + np.maximum(momentum, 0) * direction
-        change, reach = _dot(for_triples(direction), gap), _dot(direction, direction)
-
-        # A bound on the curvature gives a safe length, which grows while the objective still rises.
-        length = _ratio(_dot(gradient, direction), mean(change**2) / 4 + decay * reach)
-        for stretch in _STRETCHES:
-            longer = length * stretch
-            gain = mean(logistic(-margin - for_triples(longer) * change) * change)
-            slope = gain - decay * (_dot(fitted, direction) + longer * reach)
-            length = np.where(slope * length > 0, longer, length)
-        fitted = fitted + length * direction
-        margin = margin + for_triples(length) * change
-    return pa.table({"user_id": user[starts], "v": to_lists(fitted)})
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("rf,rf->r", left, right)[:, None]
-
-
-def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
-    return np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)
+
+    def __init__(self, factors: int, decay: float, steps: int) -> None:
+        self.factors, self._decay, self.passes = factors, decay, steps + 1
+        self.start = np.append(np.zeros(2 * factors), np.inf)
+
+    def fit_group(self, triples: pa.Table) -> pa.Table:
+        """Take all steps for each user of a group."""
+        triples = triples.sort_by("user_id")
+        users, starts = np.unique(triples["user_id"], return_index=True)
+        columns = matrix(triples["gap"]), triples["lead"].to_numpy()
+        by_user = (np.split(column, starts[1:]) for column in columns)
+        states = np.tile(self.start, (len(users), 1))
+        for state, gap, lead in zip(states, *by_user, strict=True):
+            for _ in range(self.passes):
+                state[:] = self._advance(state, self._sums(state, gap, lead))
+        return pa.table({"user_id": users, "v": to_lists(states[:, : self.factors])})
+
+    def sum_shard(self, triples: pa.Table, shard: pa.Table) -> pa.Table:
+        """Add to a shard's row the ``sums`` of its triples."""
+        gap = matrix(triples["gap"]) if len(triples) else np.empty((0, self.factors))
+        sums = self._sums(matrix(shard["state"])[0], gap, triples["lead"].to_numpy())
+        return shard.append_column("sums", to_lists(sums[None]))
+
+    def advance_shards(self, shards: pa.Table) -> pa.Table:
+        """Take one step with the sums of all of a user's shards, and tell each the new state."""
+        shards = shards.sort_by("shard")
+        state = self._advance(matrix(shards["state"])[0], matrix(shards["sums"]).sum(axis=0))
+        states = to_lists(np.tile(state, (len(shards), 1)))
+        return shards.select(_SHARD).append_column("state", states)
+
+    def _sums(self, state: np.ndarray, gap: np.ndarray, lead: np.ndarray) -> np.ndarray:
+        """At the vector to try: the triples, their loss, and its negated slope and curvature."""
+        margin = gap @ state[self.factors : -1] + lead
+        z = logistic(-margin)
+        loss, curvature = np.logaddexp(0, -margin).sum(), (gap.T * (z * (1 - z))) @ gap
+        return np.concatenate([[len(z), loss], z @ gap, curvature.ravel()])
+
+    def _advance(self, state: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        best, tried = state[:-1].reshape(2, -1)
+        count = max(sums[0], 1)
+        loss, means = sums[1] / count, sums[2:].reshape(-1, self.factors) / count
+        objective = loss + self._decay * (tried @ tried) / 2
+        # The margin keeps rounding from deciding, once the steps have become tiny.
+        if objective > state[-1] * (1 + 1e-12):
+            return np.concatenate([best, (best + tried) / 2, state[-1:]])
+        curvature = means[1:] + max(self._decay, _MIN_CURVATURE) * np.eye(self.factors)
+        step = np.linalg.solve(curvature, means[0] - self._decay * tried)
+        return np.concatenate([tried, tried + step, [objective]])

@@ -9,22 +9,20 @@ from __future__ import annotations
 import math
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.functions import randomness, vectors
-from duelrank.functions.sql import double
 from duelrank.operators import tile_kernels, tiles
-from duelrank.operators.sizing import task_count
+from duelrank.operators.sizing import spread
 from duelrank.operators.tile_kernels import Block
 from duelrank.params import DEFAULT
+from duelrank.session import small_table
 from duelrank.sources.scratch import materialize
 
 EFFORT = 0.8
 
 _SAMPLES_PER_CELL = 16
-_MIN_VECTORS_PER_TASK = 2048
 _CROWDED = 8  # A cell of so many times the mean size is rid of copies and cut into tiles.
 _NOT_ITSELF = "array(id) AS excluded"
 
@@ -45,26 +43,31 @@ def nearly_nearest(
     At 25 factors the default effort finds about 90% of the true ten nearest, even among vectors
     without any structure; longer vectors need more.
     """
-    size = rows.count()
-    cells = min(tiles.BLOCK_ROWS, 3 * math.isqrt(size))
-    overlap = max(1, math.ceil(effort * math.log2(max(1, cells))))
-    if count < 1 or cells <= 2 * overlap**2:
-        return nearest(rows, count)
-    seeds = _sample(rows, cells / size, seed).orderBy("id").limit(tiles.BLOCK_ROWS).toArrow()
-    if len(seeds) <= count:
-        return nearest(rows, count)
-
+    if count < 1:
+        raise ValueError(f"a list must have room for at least 1 entry, not {count}")
     spark = rows.sparkSession
-    centres = _centres(seeds, _sample(rows, _SAMPLES_PER_CELL * cells / size, seed))
-    units = _unit_vectors(rows.repartition(task_count(spark, size, _MIN_VECTORS_PER_TASK), "id"))
+    units = materialize(_unit_vectors(spread(rows)))
+    size = units.count()
+    if not size:
+        return small_table(spark, [], tile_kernels.MATCHES)
+    cells = 3 * math.isqrt(size)
+    overlap = max(1, math.ceil(effort * math.log2(cells)))
+    lot = F.expr(randomness.uniform(seed, "centre", "id"))
+    # A few vectors stand in every cell, so that even an outlier gets a full list.
+    spares = units.orderBy(lot, "id").limit(count + 1).toArrow()
+    seeds, sample = (
+        units.where((lot < per_cell * cells / size) | (units["id"] == spares["id"][0].as_py()))
+        for per_cell in (1, _SAMPLES_PER_CELL)
+    )
+    centres = materialize(_centres(seeds, sample, len(spares["v"][0])))
+
     cell_size = size * overlap / cells
     queries, candidates = _cell_members(
         materialize(_with_cells(units, centres, overlap)),
         block_rows=min(tiles.BLOCK_ROWS, math.ceil(_CROWDED * cell_size)),
         needed=count + 1,
     )
-    # A few vectors stand in every cell, so that even an outlier gets a full list.
-    kernel = partial(tile_kernels.match_lists, count=count, spares=Block.of(seeds[: count + 1]))
+    kernel = partial(tile_kernels.match_lists, count=count, spares=Block.of(spares))
     tasks = tiles.scoring_tasks(spark, size * overlap * cell_size)
     return _merge(tiles.within_cells(queries, candidates, tasks, kernel, tile_kernels.LISTS), count)
 
@@ -74,28 +77,24 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
     return directed.selectExpr("id", f"{vectors.divide('v', vectors.norm('v'))} AS v")
 
 
-def _sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    lot = randomness.uniform(seed, "centre", "id")
-    return _unit_vectors(rows.where(f"{lot} < {double(share)}"))
-
-
-def _centres(seeds: pa.Table, sample: DataFrame) -> pa.Table:
-    """The seeds, each moved to the mean of the sampled vectors that are nearest to it.
+def _centres(seeds: DataFrame, sample: DataFrame, length: int) -> DataFrame:
+    """The seeds, each moved to the mean direction of the sampled vectors that are nearest to it.
 
     This one k-means iteration evens the cells out and merges equal seeds.
     """
     means = (
         _with_cells(sample, seeds, 1)
-        .selectExpr("cells[0] AS id", "v")
-        .groupBy("id")
-        .agg(F.expr(f"{vectors.mean('v', len(seeds['v'][0]))} AS v"))
+        .groupBy(F.expr("cells[0] AS id"))
+        .agg(F.expr(f"{vectors.mean('v', length)} AS v"))
     )
-    return _unit_vectors(means).toArrow()
+    norm = f"greatest({vectors.norm('v')}, 1e-300)"
+    return means.selectExpr("id", f"{vectors.divide('v', norm)} AS v")
 
 
-def _with_cells(units: DataFrame, centres: pa.Table, overlap: int) -> DataFrame:
-    kernel = partial(tile_kernels.nearest_cells, count=overlap)
-    return tiles.against_block(units, centres, kernel, tile_kernels.WITH_CELLS)
+def _with_cells(units: DataFrame, centres: DataFrame, overlap: int) -> DataFrame:
+    """Add each vector's nearest ``cells``. The centres are tiled, so there may be any number."""
+    matches = tiles.Grid(units, centres).best_matches(overlap).groupBy(F.expr("query_id AS id"))
+    return units.join(matches.agg(F.expr("collect_list(candidate_id) AS cells")), "id")
 
 
 def _cell_members(placed: DataFrame, block_rows: int, needed: int) -> list[DataFrame]:

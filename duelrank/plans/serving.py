@@ -9,6 +9,7 @@ from duelrank.operators import recommend, similarity
 from duelrank.operators.factors import mean_rater_vectors
 from duelrank.operators.ratings import pairs, rated
 from duelrank.operators.recommend import LIST_LENGTH
+from duelrank.params import DEFAULT
 from duelrank.sources.scratch import materialize, output_folder
 from duelrank.sources.tables import DataFolder, read_table, read_tables, write_table
 
@@ -39,10 +40,24 @@ def recommend_top_movies(
 
 
 def approx_recommend_top_movies(
-    spark: SparkSession, data_dir: DataFolder, length: int = LIST_LENGTH, miss_rate: float = 0.03
+    spark: SparkSession,
+    data_dir: DataFolder,
+    length: int = LIST_LENGTH,
+    miss_rate: float = 0.03,
+    seed: int = DEFAULT.seed,
+) -> DataFrame:
+    """Give every user nearly the best unrated movies, scoring them against a shortlist only."""
+    model, ratings = _model_and_ratings(spark, data_dir)
+    return recommend.nearly_top_movies(model, ratings, length, miss_rate, seed)
+
+
+def explain_recommendations(
+    spark: SparkSession, data_dir: DataFolder, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Give every user nearly the best unrated movies, scoring most against a shortlist only."""
-    return recommend.top_movies(*_model_and_ratings(spark, data_dir), length, miss_rate)
+    """Give each recommendation its "because you rated": the user's own most similar movie."""
+    model, ratings = _model_and_ratings(spark, data_dir)
+    lists = materialize(recommend.top_movies(model, ratings, length))
+    return recommend.with_reasons(lists, model, ratings)
 
 
 def recommend_cold_start(

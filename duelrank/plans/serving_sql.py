@@ -1,6 +1,6 @@
 """What the jobs of :mod:`duelrank.plans.serving` return, in DuckDB's SQL."""
 
-from duelrank.plans.common_sql import ALL_PAIRS, NEW_PAIRS, SCORES, top_ten
+from duelrank.plans.common_sql import ALL_PAIRS, NEW_PAIRS, PAIRS, SCORES, top_ten
 
 SCORE_PAIRS = f"""
 WITH {NEW_PAIRS}
@@ -15,6 +15,22 @@ FROM new_pairs LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors
 
 RECOMMEND_TOP_MOVIES = f"WITH {SCORES} {top_ten('scores', 'ratings')}"
 
+EXPLAIN_RECOMMENDATIONS = f"""
+WITH {SCORES}, {PAIRS},
+lists AS ({top_ten("scores", "ratings")}),
+movies AS (SELECT *, sqrt(list_dot_product(v, v)) AS norm FROM movie_factors WHERE norm > 0),
+reasons AS (
+    SELECT user_id, rank, b.movie_id AS because_movie_id,
+        list_dot_product(a.v, b.v) / (a.norm * b.norm) AS cosine
+    FROM lists JOIN pairs USING (user_id)
+    JOIN movies a ON a.movie_id = lists.movie_id
+    JOIN movies b ON b.movie_id = pairs.movie_id
+    QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY cosine DESC, b.movie_id) = 1
+)
+SELECT user_id, rank, movie_id, because_movie_id, cosine
+FROM lists LEFT JOIN reasons USING (user_id, rank)
+"""
+
 RECOMMEND_COLD_START = f"""
 WITH {ALL_PAIRS},
 cold AS (

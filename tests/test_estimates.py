@@ -12,6 +12,7 @@ from duelrank.operators import tiles
 from duelrank.plans import evaluation, gradients, preparation, serving
 from tests import brute_force, folders
 from tests.brute_force import PlainModel
+from tests.compare import assert_same_rows
 
 
 def _rated_rows(data_dir: str) -> list[tuple]:
@@ -124,6 +125,15 @@ def test_nearly_best_lists(spark, data, block_rows, monkeypatch):
     assert _recall(lists, list(model.users), list(model.movies), scores) >= 0.9
 
 
+def test_nearly_best_lists_do_not_depend_on_batches_or_partitions(spark, medium_data, monkeypatch):
+    expected = serving.approx_recommend_top_movies(spark, medium_data).toArrow()
+    monkeypatch.setattr(tiles, "_MAX_SCORES_PER_TASK", 2**16)
+    other = spark.newSession()
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    assert_same_rows(serving.approx_recommend_top_movies(other, medium_data), expected)
+
+
 @folders.each("medium", "odd", "empty")
 def test_nearly_nearest_users(spark, data):
     assert _neighbour_recall(spark, data) >= 0.8

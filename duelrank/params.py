@@ -23,7 +23,8 @@ class Params:
     Attributes:
         factors: Length of the user and movie vectors of a new model.
         steps: Number of minibatches to train on.
-        batch_size: Triples in a minibatch. ``None`` spreads one epoch over the steps.
+        batch_size: Triples in a minibatch. ``None`` spreads the epochs over the steps.
+        epochs: Without a batch size, the triples of the whole run for each positive.
         learning_rate: Share of its mean gradient by which a vector or bias moves in a step.
         user_regularization: Weight decay of user vectors.
         positive_regularization: Weight decay of a movie's vector when it is the rated movie.
@@ -41,6 +42,7 @@ class Params:
     factors: int = 25
     steps: int = 4000
     batch_size: int | None = MIN_BATCH_SIZE
+    epochs: int = 1
     learning_rate: float = 0.05
     user_regularization: float = 0.005
     positive_regularization: float = 0.003
@@ -55,7 +57,7 @@ class Params:
     partitions: int = 2
 
     def __post_init__(self) -> None:
-        for name in ("factors", "batch_size", *_PACING):
+        for name in ("factors", "batch_size", "epochs", *_PACING):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
@@ -74,7 +76,7 @@ class Params:
         """The size of the minibatches on a training set with so many positives."""
         if self.batch_size is not None:
             return self.batch_size
-        return max(MIN_BATCH_SIZE, math.ceil(positives / max(self.steps, 1)))
+        return max(MIN_BATCH_SIZE, math.ceil(self.epochs * positives / max(self.steps, 1)))
 
     def with_rates(self, learning_rate: float, reg_scale: float) -> Params:
         """A copy with another learning rate, and all four regularizations multiplied."""
@@ -88,5 +90,10 @@ DEFAULT = Params()
 ONE_EPOCH = Params(steps=20, batch_size=None)
 """As many triples as there are positives, in twenty steps that grow with the data."""
 
-QUICK = Params(steps=8, batch_size=None, learning_rate=1.0, init_low=-0.1, init_high=0.1)
-"""One epoch in eight bold steps, from start vectors so small that there is no noise to unlearn."""
+MANY_EPOCHS = Params(
+    steps=48, batch_size=None, epochs=16, init_low=-0.1, init_high=0.1, checkpoint_every=8
+).with_rates(learning_rate=2.0, reg_scale=3)
+"""Bold steps of a third of an epoch, from small start vectors, until the factors have learned.
+
+The biases settle within the first eight steps. Tastes show only after some twenty more.
+"""

@@ -12,6 +12,7 @@ from duelrank.operators.ratings import positives
 from duelrank.operators.sampling import TrainingSet
 from duelrank.params import DEFAULT, MIN_BATCH_SIZE, Params
 from duelrank.sources.batches import write_batches
+from duelrank.sources.ratings import RatingSource, read_ratings_once
 from duelrank.sources.schemas import TRIPLE
 from duelrank.sources.scratch import output_folder, scratch_scope
 from duelrank.sources.tables import DataFolder, read_table, read_tables, write_table
@@ -19,7 +20,7 @@ from duelrank.sources.tables import DataFolder, read_table, read_tables, write_t
 
 def sample_test_set(
     spark: SparkSession,
-    data_dir: DataFolder,
+    source: RatingSource,
     output_dir: str | None = None,
     params: Params = DEFAULT,
 ) -> DataFrame:
@@ -29,13 +30,13 @@ def sample_test_set(
     """
     out = output_folder(spark, output_dir, "sample_test_set")
     with scratch_scope(spark):
-        training_set = TrainingSet.of(read_table(spark, data_dir, "ratings"), params.min_support)
+        training_set = TrainingSet.of(read_ratings_once(spark, source), params.min_support)
         return write_table(sampling.sample_test_triples(training_set, params), f"{out}/test_set")
 
 
 def sample_training_batches(
     spark: SparkSession,
-    data_dir: DataFolder,
+    source: RatingSource,
     output_dir: str | None = None,
     batch_size: int = MIN_BATCH_SIZE,
     batches: int | None = None,
@@ -49,7 +50,7 @@ def sample_training_batches(
     """
     out = output_folder(spark, output_dir, "sample_training_batches")
     with scratch_scope(spark):
-        training_set = TrainingSet.of(read_table(spark, data_dir, "ratings"), min_support)
+        training_set = TrainingSet.of(read_ratings_once(spark, source), min_support)
         if batches is None:
             batches = math.ceil(training_set.size.positives / max(1, batch_size))
         params = Params(steps=batches, batch_size=batch_size, seed=seed)

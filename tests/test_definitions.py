@@ -64,6 +64,7 @@ DEFINITIONS = {
     publishing.user_factor_drift: publishing_sql.USER_FACTOR_DRIFT,
     serving.score_pairs: serving_sql.SCORE_PAIRS,
     serving.recommend_top_movies: serving_sql.RECOMMEND_TOP_MOVIES,
+    serving.explain_recommendations: serving_sql.EXPLAIN_RECOMMENDATIONS,
     serving.recommend_cold_start: serving_sql.RECOMMEND_COLD_START,
     serving.movie_audience: serving_sql.MOVIE_AUDIENCE,
     serving.similar_movies: serving_sql.SIMILAR_MOVIES,
@@ -141,6 +142,12 @@ def test_when_no_side_of_the_model_can_be_broadcast(spark, job, odd_data, as_if_
     assert_same_rows(result, run_sql(DEFINITIONS[job], odd_data))
 
 
+def test_held_out_scores_may_lie_in_several_rows(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("duelrank.operators.evaluation.MARKS_PER_ROW", 4)
+    job = evaluation.holdout_auc
+    assert_same_rows(job(spark, odd_data), run_sql(DEFINITIONS[job], odd_data))
+
+
 def test_the_plan_check_notices_a_window_over_a_whole_table(spark):
     numbered = spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")
     assert _DOES_NOT_SCALE.search(plan_of(numbered))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -12,13 +13,15 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from duelrank.errors import NothingToTrainError, SavedStateError
+from duelrank.errors import DuelrankError, NothingToTrainError, SavedStateError
 from duelrank.model import Model, entity_numbers
-from duelrank.operators import fold_in, updates
+from duelrank.operators import fold_in, recommend, updates
 from duelrank.operators.descent import kernels, layout
+from duelrank.operators.sampling import TrainingSet
 from duelrank.operators.training import fit, train, train_resumably, train_side_by_side
-from duelrank.params import DEFAULT, QUICK, Params
-from duelrank.plans import sampling, training
+from duelrank.operators.validation import fit_validated
+from duelrank.params import DEFAULT, Params
+from duelrank.plans import evaluation, sampling, training
 from duelrank.sources.batches import Minibatches
 from duelrank.sources.exports import Export
 from duelrank.sources.tables import read_table
@@ -33,6 +36,8 @@ BOLD = Params(
     bias_regularization=0.4,
 )
 
+SHORT = Params(steps=12, batch_size=None, learning_rate=1.0, init_low=-0.1, init_high=0.1)
+
 # Even users like even movies and odd users odd ones; each has yet to rate one of those.
 LIKED = {(user, movie) for user in range(40) for movie in range(20) if user % 2 == movie % 2}
 HIDDEN = {(user, user % 20) for user in range(40)}
@@ -123,6 +128,34 @@ def test_users_without_triples_come_back_unchanged(spark, odd_data, tmp_path):
     _assert_trains_like_brute_force(spark, folders.write(tmp_path, **tables), BOLD)
 
 
+def test_steps_carry_only_the_entities_of_their_window(spark, tmp_path, monkeypatch):
+    rng, serve_shards = np.random.default_rng(0), kernels.serve_shards
+    data = folders.write(
+        tmp_path,
+        user_factors=[(user, rng.random(3)) for user in range(3000)],
+        movie_factors=[(movie, rng.random(3), 0.0) for movie in range(1000)],
+        train_triples=[(n, n // 10, n % 35, *rng.integers(0, 1100, 2)) for n in range(60)],
+        test_triples=[(0, 1, 2, 3)],
+    )
+
+    def serve_few(rows, **named):
+        for chunk in serve_shards(rows, **named):
+            assert len(chunk.keys) <= 62
+            yield chunk
+
+    monkeypatch.setattr(kernels, "serve_shards", serve_few)
+    _assert_trains_like_brute_force(spark, data, replace(BOLD, checkpoint_every=2))
+
+
+def test_a_missing_loss_report_is_an_error(spark, odd_data, monkeypatch):
+    work_blocks = kernels.work_blocks
+    monkeypatch.setattr(
+        kernels, "work_blocks", lambda rows, trials, report: work_blocks(rows, trials, lambda *_: 0)
+    )
+    with pytest.raises(DuelrankError, match="after 0 steps is missing"):
+        training.train_loss_history(spark, odd_data)
+
+
 def test_tasks_that_fail_and_run_again_count_once(spark, odd_data, monkeypatch):
     work_blocks = kernels.work_blocks
 
@@ -226,6 +259,13 @@ def test_resuming_ignores_half_written_state_and_refuses_foreign_state(spark, od
     PlainModel.of(train_resumably(state, batches).numbers()).assert_equals(models[-1])
 
 
+def test_a_resumable_run_keeps_only_its_last_two_states(spark, odd_data, tmp_path):
+    batches = Minibatches.of(read_table(spark, odd_data, "train_triples"))
+    train_resumably(str(tmp_path), batches, Params(checkpoint_every=1), Model.read(spark, odd_data))
+    kept = sorted(int(part.name[:10]) for part in (tmp_path / "user_factors").iterdir())
+    assert kept == [4, 5]
+
+
 def test_a_fresh_run_that_was_stopped_goes_on_from_its_state(spark, odd_data, out):
     ratings, params = read_table(spark, odd_data, "ratings"), Params(steps=3, checkpoint_every=2)
     unbroken, resumed = {}, {}
@@ -302,7 +342,7 @@ def test_a_fresh_run_is_brute_force_on_the_seeds_start_model_and_samples(spark,
 
 def test_two_planted_tastes_are_learned_whatever_the_row_order_and_id_types(spark, planted_data):
     ratings = read_table(spark, planted_data, "ratings")
-    params = replace(QUICK, factors=4, steps=12)
+    params = replace(SHORT, factors=4)
     model = PlainModel.of(fit(ratings, params).numbers())
     assert model.auc(HIDDEN, LIKED) > 0.95
     narrow = ratings.selectExpr("int(user_id) AS user_id", "smallint(movie_id) AS movie_id")
@@ -310,13 +350,12 @@ def test_two_planted_tastes_are_learned_whatever_the_row_order_and_id_types(spar
 
 
 def test_lists_begin_with_the_unrated_movie_of_a_users_taste(spark, planted_data):
-    lists = training.train_and_recommend(spark, planted_data, params=replace(QUICK, steps=12))
+    lists = training.train_and_recommend(spark, planted_data, params=SHORT)
     assert len(HIDDEN & set(lists.where("rank = 1").select("user_id", "movie_id").collect())) >= 38
 
 
 def test_factor_counts_are_compared_on_the_hidden_movies_alone(spark, planted_data):
-    params = replace(QUICK, steps=12)
-    trials = training.select_factor_count(spark, planted_data, None, params, [8, 1, 8], negatives=3)
+    trials = training.select_factor_count(spark, planted_data, None, SHORT, [8, 1, 8], negatives=3)
     assert trials.select("factors", "triples").collect() == [(1, 120), (8, 120)]
     assert trials.where("best").first().auc > 0.95
 
@@ -392,6 +431,81 @@ def test_folded_in_users_beat_zero_vectors(spark, monkeypatch, data, group_size,
     PlainModel.stored(f"{out}/model").assert_equals(replace(stored, users=expected))
 
 
+def test_folded_in_vectors_do_not_depend_on_the_size_of_a_group(spark, odd_data, monkeypatch):
+    def fitted(group_size: int) -> list:
+        monkeypatch.setattr(fold_in, "TRIPLES_PER_GROUP", group_size)
+        return sorted(training.fold_in_new_users(spark, odd_data, negatives=5, steps=4).collect())
+
+    np.testing.assert_allclose(fitted(7), fitted(10**6), rtol=1e-6, atol=1e-9)
+
+
+def test_the_shipped_schedule_learns_more_than_popularity(spark, large_data, out):
+    lists = training.train_and_recommend(spark, large_data, out)
+    model, ratings = Model.read(spark, f"{out}/model"), read_table(spark, large_data, "ratings")
+    popular = Model(model.users, recommend.catalogue_support(model, ratings).toDF("movie_id", "b"))
+    charts = (recommend.top_by_bias(model.user_ids, each, ratings) for each in (model, popular))
+    future = read_table(spark, large_data, "new_ratings")
+    hits, without_factors, by_popularity = (
+        each.join(future, ["user_id", "movie_id"], "semi").count() for each in (lists, *charts)
+    )
+    assert hits > 1.2 * max(without_factors, by_popularity)
+
+
+def test_a_trial_that_gets_worse_ends_at_its_best_checkpoint(spark, planted_data):
+    training_set = TrainingSet.of(read_table(spark, planted_data, "ratings"))
+    sound = replace(SHORT, factors=4, checkpoint_every=2)
+    trials = [sound, sound.with_rates(learning_rate=8, reg_scale=100)]
+    (good, long), (_, short) = fit_validated(training_set, trials, share=0.2)
+    assert short < 8 <= long and PlainModel.of(good.numbers()).auc(HIDDEN, LIKED) > 0.9
+
+
+@pytest.mark.parametrize("seed", [42, 1, 2])
+def test_six_tastes_need_more_than_one_factor_whatever_the_seed(spark, tmp_path, seed):
+    liked = {(user, movie) for user in range(120) for movie in range(60) if user % 6 == movie % 6}
+    hidden = {(user, user % 60) for user in range(120)}
+    new = [(*row, folders.NOON) for row in folders.ratings_of(hidden)]
+    data = folders.write(tmp_path, ratings=folders.ratings_of(liked - hidden), new_ratings=new)
+    trials = training.select_factor_count(spark, data, None, replace(SHORT, seed=seed), [1, 8])
+    one, eight = trials.collect()
+    assert eight.best and eight.auc > one.auc + 0.1
+
+
+def test_a_source_is_prepared_once_and_published_twice(spark, small_data, out):
+    ratings, positives = read_table(spark, small_data, "ratings"), brute_force.positives(small_data)
+    published = training.prepare_train_publish(spark, ratings, out).collect()
+    bodies = {document.kind: json.loads(document.body) for document in published}
+    users, movies = (
+        {int(key): np.array([body[str(f)][key] for f in range(25)]) for key in body["0"]}
+        for body in (bodies["user"], bodies["movie"])
+    )
+    model = PlainModel(users, movies, {int(key): bias for key, bias in bodies["bias"].items()})
+    PlainModel.stored(f"{out}/model").assert_equals(model)
+    popularity = brute_force.popularity_model(positives)
+    assert 1 - model.auc(positives) <= 0.8 * (1 - popularity.auc(positives))
+    assert spark.read.json(f"{out}/losses").count() == 49
+
+    again = training.prepare_train_publish(spark, "nowhere", out, Params(steps=1), prepare=False)
+    written = spark.read.text(f"{out}/*.json").collect()
+    assert sorted(written) == sorted(again.select("body").collect()) and len(written) == 3
+
+
+def test_the_last_movies_are_ranked_by_a_model_that_never_saw_them(spark, odd_data, out):
+    params = replace(SHORT, steps=2)
+    rows = evaluation.evaluate_leave_last_out(spark, odd_data, out, params).collect()
+    model, rated = PlainModel.stored(f"{out}/model"), brute_force.pairs(odd_data, "ratings")
+    last = {row[:2] for row in evaluation.split_leave_last_out(spark, odd_data, out).collect()}
+    assert sorted(row[:2] for row in rows) == sorted(model.known(last))
+    popularity = brute_force.popularity_model(brute_force.positives(out))
+    blank = replace(model, users=dict.fromkeys(model.users, np.zeros(25)))
+    for user, movie, negatives, *aucs in rows:
+        assert negatives == sum((user, other) not in rated for other in model.movies)
+        for auc, ranker in zip(aucs, (model, blank, popularity), strict=True):
+            assert auc == (pytest.approx(ranker.auc({(user, movie)}, rated)) if negatives else None)
+    earlier = TrainingSet.of(read_table(spark, out, "ratings"))
+    ((blind, _),) = fit_validated(earlier, [params])
+    PlainModel.of(blind.numbers()).assert_equals(model)
+
+
 def test_fresh_lists_find_what_users_rate_next(spark, medium_data, out):
     rated = brute_force.by_user(positives := brute_force.positives(medium_data))
     lists = sorted(training.train_and_recommend(spark, medium_data, out).collect())

@@ -24,7 +24,7 @@ _PROBE = " It's 12\tred,\r\n\x0b\x0cgreen  words. "
 def count_tokens(
     docs: DataFrame,
     tokenizer_file: str,
-    chunk: int = 2**16,
+    chunk: int = 2**15,
     overlap: int = 2**8,
     drops_white_space: bool = False,
 ) -> DataFrame:

@@ -23,6 +23,7 @@ from duelrank.sources.scratch import materialize, scratch_scope
 _MAX_WORD_LENGTH = 40
 _MAX_CANDIDATES = 200_000
 _MIN_SUPPORT = 3
+_MAX_SUPPORT_PER_DOCUMENT = 3
 _MIN_STRENGTH = 0.6
 _PRIOR_PRECISION = 0.2
 
@@ -92,7 +93,7 @@ def _insults(examples: DataFrame, rate: float, max_terms: int) -> dict[str, floa
     surprise, strength = _surprise(rate), _strength(rate)
     telling = (surprise > math.log(1 + terms.count())) & (strength >= _MIN_STRENGTH)
     best_first = surprise.desc(), "term"
-    candidates = terms.where(telling).orderBy(*best_first).limit(_MAX_CANDIDATES).drop("support")
+    candidates = terms.where(telling).orderBy(*best_first).limit(_MAX_CANDIDATES)
     confirmed = _independent_support(examples.where("toxic = 1"), words, candidates).where(telling)
     return dict(confirmed.orderBy(*best_first).limit(max_terms).select("term", strength).collect())
 
@@ -100,8 +101,8 @@ def _insults(examples: DataFrame, rate: float, max_terms: int) -> dict[str, floa
 def _independent_support(toxic: DataFrame, words: Column, candidates: DataFrame) -> DataFrame:
     """Count again, so that copies of one toxic text do not turn its rare words into insults.
 
-    A term is supported only as often as it has different documents and different neighbours on
-    either side. A stem must also stand for several words.
+    A term is supported only as often as it stands between different neighbours, and by a few words
+    of any one document. It must occur in two documents, and a stem in several words.
     """
     places = toxic.select("doc_id", words.alias("words")).select(
         "*", F.posexplode("words").alias("place", "word")
@@ -112,13 +113,18 @@ def _independent_support(toxic: DataFrame, words: Column, candidates: DataFrame)
         "coalesce(get(words, place - 1), string(doc_id)) AS before",
         "coalesce(get(words, place + 1), string(doc_id)) AS after",
     )
-    settings = F.count_distinct("doc_id"), F.count_distinct("before", "after")
+    documents = F.count_distinct("doc_id")
+    limits = F.count_distinct("before", "after"), documents * _MAX_SUPPORT_PER_DOCUMENT
     return (
         uses.withColumn("term", _terms())
         .join(F.broadcast(candidates), "term")
         .groupBy("term", "clean")
-        .agg(F.least(*settings).alias("support"), F.count_distinct("word").alias("forms"))
-        .where(f"support >= {_MIN_SUPPORT} AND (forms >= {_MIN_SUPPORT} OR term NOT LIKE '%*')")
+        .agg(
+            F.least(F.max("support"), *limits).alias("support"),
+            documents.alias("documents"),
+            F.count_distinct("word").alias("forms"),
+        )
+        .where(f"documents > 1 AND (forms >= {_MIN_SUPPORT} OR term NOT LIKE '%*')")
     )
 
 

@@ -11,6 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duelrank.operators.sizing import task_count
+from duelrank.sources.scratch import materialize
 from duelrank.sources.tables import DataFolder, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,12 +20,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 LAST_ID = 2**63 - 1
 
+_NARROW_ROWS_PER_TASK = (2**14, 2**20)
+
 
 def read(spark: SparkSession, data_dir: DataFolder, name: str) -> DataFrame:
     """A table of a data folder, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def store_narrow(rows: DataFrame, count: int) -> DataFrame:
+    """Materialize about ``count`` rows of a few numbers, in as few tasks and files as fit."""
+    return materialize(rows.coalesce(task_count(rows.sparkSession, count, *_NARROW_ROWS_PER_TASK)))
+
+
 def id_of(column: str = "doc_id") -> Column:
     """An id column as a 64-bit integer."""
     return F.col(column).cast("long").alias(column)

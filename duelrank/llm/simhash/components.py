@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duelrank.llm.corpus import store_narrow
 from duelrank.operators.joins import Lookup, look_up
 from duelrank.sources.scratch import materialize
 
@@ -30,9 +31,13 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def roots_of(links: DataFrame) -> DataFrame:
     """Links from each node to the smallest of its component, which itself has no row."""
+    links = stored = materialize(links)
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, LINKS))
-        parents = materialize(links.groupBy("node").agg(F.min("parent").alias("hook")))
+        # The more links a task sees, the more it contracts, so each gets as many as it may hold.
+        count = stored.count()
+        packed = links.distinct().coalesce(1 + count // _LINKS_IN_MEMORY)
+        links = stored = materialize(packed.mapInArrow(_contract, LINKS))
+        parents = store_narrow(links.groupBy("node").agg(F.min("parent").alias("hook")), count)
         above = parents.selectExpr("node AS parent", "hook AS above")
         known = look_up(links, Lookup(parents, "node"), Lookup(above, "parent", "left"))
         if known.where("parent != hook OR above IS NOT NULL").isEmpty():

@@ -11,6 +11,7 @@ shingle is a single shingle. A null or blank one has the fingerprint 0, which li
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelrank.llm.arrays import run_offsets
-from duelrank.llm.corpus import id_of, keyed_rows, text_of
+from duelrank.llm.corpus import id_of, keyed_rows, store_narrow, text_of
 from duelrank.llm.simhash.bit_slices import close_pairs
 from duelrank.llm.simhash.components import LINKS, roots_of, unite
 from duelrank.llm.simhash.fingerprints import with_fingerprints
@@ -40,10 +41,11 @@ def near_duplicate_groups(
     rows has no id. ``part_size`` bounds the cells, and does not change the result.
     """
     prints = materialize(with_fingerprints(spread(docs), text_of(), [id_of()], shingle))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    nodes = materialize(_with_roots(nodes, radius, part_size))
-    groups = materialize(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = materialize(look_up(nodes, Lookup(groups, "root")).drop("root", "first_id"))
+    store = partial(store_narrow, count=prints.count())
+    nodes = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    nodes = store(_with_roots(nodes, radius, part_size))
+    groups = store(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    named = store(look_up(nodes, Lookup(groups, "root")).drop("root", "first_id"))
     grouped = look_up(prints, Lookup(named, "fingerprint"))
     return grouped.select("doc_id", "fingerprint", "component_id")
 
@@ -53,10 +55,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest id, null last."""
     key = [F.col("id"), F.col("digest")]
-    prints = with_fingerprints(keyed_rows(spread(docs)), text_of("row.text"), key, shingle)
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*key)).alias("first")))
+    keyed = keyed_rows(spread(docs))
+    prints = materialize(with_fingerprints(keyed, text_of("row.text"), key, shingle))
+    store = partial(store_narrow, count=prints.count())
+    nodes = store(prints.groupBy("fingerprint").agg(F.min(F.struct(*key)).alias("first")))
     groups = _with_roots(nodes, radius, part_size).groupBy("root")
-    kept = groups.agg(F.min("first").alias("first")).select("first.*")
+    kept = store(groups.agg(F.min("first").alias("first")).select("first.*"))
     rows = keyed_rows(docs).groupBy(*key).agg(F.first("row").alias("row"))
     return rows.join(kept, ["id", "digest"]).select("row.*")
 
@@ -69,7 +73,8 @@ def link_fingerprints(nodes: DataFrame, radius: int, part_size: int) -> DataFram
     keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
     members = nodes.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
-    buckets = materialize(shared.withColumn("parts", F.ceil(F.col("count") / part_size)))
+    shared = shared.withColumn("parts", F.ceil(F.col("count") / part_size))
+    buckets = store_narrow(shared, nodes.count() * len(masks))
     rows = buckets.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 0
     pair = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other_part")
     cell = F.xxhash64("bucket", F.least(*pair), F.greatest(*pair))
@@ -78,7 +83,8 @@ def link_fingerprints(nodes: DataFrame, radius: int, part_size: int) -> DataFram
         look_up(members, Lookup(buckets, "bucket"))
         .withColumn("other_part", F.explode(F.expr("sequence(0, parts - 1)")))
         .select("fingerprint", cell.alias("cell"))
-        .withColumn("shard", F.pmod("cell", shards))
+        .withColumn("shard", F.pmod("cell", shards).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _spanning_forest(shard, radius), LINKS)
     )

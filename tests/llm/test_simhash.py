@@ -69,7 +69,8 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in groups_of(rows)[2].values())
 
 
-def test_a_long_path_over_many_partitions_becomes_one_star(spark, as_if_large):
+def test_a_long_path_over_many_partitions_becomes_one_star(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_IN_MEMORY", 100)
     path = random.Random(0).sample(range(300), 300)
     links = [(max(pair), min(pair)) for pair in pairwise(path)] + [(1001, 1000)]
     roots = components.roots_of(small_table(spark, links, components.LINKS))

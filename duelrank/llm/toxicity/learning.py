@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -95,7 +96,27 @@ def _insults(examples: DataFrame, rate: float, max_terms: int) -> dict[str, floa
     best_first = surprise.desc(), "term"
     candidates = terms.where(telling).orderBy(*best_first).limit(_MAX_CANDIDATES)
     confirmed = _independent_support(examples.where("toxic = 1"), words, candidates).where(telling)
-    return dict(confirmed.orderBy(*best_first).limit(max_terms).select("term", strength).collect())
+    chosen = confirmed.orderBy(*best_first).limit(max_terms)
+    return _without_idle_stems(chosen.select("term", strength, "uses", "clean").collect())
+
+
+def _without_idle_stems(terms: list[tuple[str, float, int, int]]) -> dict[str, float]:
+    """Drop each stem that owes its strength to longer terms, as ``lose*`` would to ``loser``.
+
+    A term's *lead* is by how many uses the words that no longer term covers exceed the least share.
+    """
+    insults, explained = {}, Counter()
+    for term, strength, uses, clean in sorted(terms, key=_specific_first):
+        lead = (1 - _MIN_STRENGTH) * uses - _MIN_STRENGTH * clean - explained[term]
+        if lead > -1:
+            insults[term] = strength
+            letters = term.removesuffix("*")
+            explained.update({f"{letters[:length]}*": lead for length in STEM_LENGTHS})
+    return insults
+
+
+def _specific_first(row: tuple) -> tuple[bool, int]:
+    return row[0].endswith("*"), -len(row[0])
 
 
 def _independent_support(toxic: DataFrame, words: Column, candidates: DataFrame) -> DataFrame:
@@ -121,6 +142,7 @@ def _independent_support(toxic: DataFrame, words: Column, candidates: DataFrame)
         .groupBy("term", "clean")
         .agg(
             F.least(F.max("support"), *limits).alias("support"),
+            F.max("support").alias("uses"),
             documents.alias("documents"),
             F.count_distinct("word").alias("forms"),
         )

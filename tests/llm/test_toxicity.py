@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from duelrank.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from duelrank.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, learning, score_toxicity
 from duelrank.llm.toxicity.scoring import ClauseMatcher
 from duelrank.llm.toxicity.transducer import Arc, Transducer
 from duelrank.session import small_table
@@ -74,6 +74,11 @@ def test_insults_are_learned_as_words_and_stems_but_not_from_copies(spark):
     assert bag(kept, "doc_id", "text") == bag(clean, "doc_id", "text")
 
 
+def test_a_stem_that_only_adds_harmless_words_is_dropped():
+    terms = [("lose*", 0.8, 94, 20), ("loser", 1, 90, 0), ("zorb*", 1, 30, 1), ("zorbl*", 1, 9, 0)]
+    assert learning._without_idle_stems(terms).keys() == {"loser", "zorb*", "zorbl*"}
+
+
 def test_whole_texts_are_scored_and_odd_rows_pass(spark):
     rows = [(1, prose(1, 100_000) + ". You moron"), *ODD_DOCS]
     scored = score_toxicity(documents(spark, rows), ToxicityModel()).collect()

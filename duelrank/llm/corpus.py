@@ -69,5 +69,5 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     Unlike a row number, the key is the same in every scan, and ids may be null or repeat.
     """
     row = F.struct("*")
-    digest = F.xxhash64(row.cast("string"), F.isnull("text"))
+    digest = F.xxhash64(row.cast("string"), F.col("text").cast("string"))
     return docs.select(id_key().alias("id"), digest.alias("digest"), row.alias("row"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from duelrank.llm.arrays import run_sums, slices, split_words
 from duelrank.llm.corpus import decodable_text, id_of
-from duelrank.llm.tokens.encoders import Encoder, load_encoder
+from duelrank.llm.tokens.encoders import Encoder, WordEncoder, load_encoder
 from duelrank.llm.tokens.splicing import spliced_ids
 from duelrank.operators.sizing import spread
 
@@ -38,8 +38,8 @@ def count_tokens(
         tokenizer_file: A ``.json`` or ``.model`` file on this machine; it travels with the tasks.
         chunk: Texts of more characters are encoded in chunks of this size, which bounds memory.
         overlap: The characters that two chunks share at first. Neither size changes a count.
-        drops_white_space: Whether the tokenizer splits at white space and discards it. A text
-            that fits one chunk then costs the sum of its words, each encoded once for many texts.
+        drops_white_space: Whether the tokenizer splits at white space and discards it. Each word is
+            then encoded once for many texts and chunks.
 
     Raises:
         ValueError: If the tokenizer is seen to keep white space although it is said to drop it.
@@ -55,6 +55,8 @@ def count_tokens(
 
     def count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(suffix, content)
+        if drops_white_space:
+            encoder = WordEncoder(encoder)
         for batch in slices(batches, "text", _SLICE_BYTES):
             texts, counts = batch["text"], np.zeros(len(batch), np.int64)
             is_short = pc.utf8_length(texts).to_numpy() <= chunk

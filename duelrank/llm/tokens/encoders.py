@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import sentencepiece
 import tokenizers
 
+from duelrank.llm.arrays import expand, offsets_of
+
 _LOOKAHEAD = 4
 """Split patterns and Unicode composition look at most this many characters beyond a word."""
 
+_TEXTS_PER_CALL = 16
+"""Encodings are bulky; so few stay in the processor's cache."""
+
+_MAX_WORD_LENGTH = 256
+_MEMORY_BYTES = 2**27
+_BYTES_PER_WORD = 200
+
 
 class Tokens(NamedTuple):
     """Token ids, the character at which each starts, and whether it opens a pre-token.
@@ -30,7 +42,7 @@ class Encoder(Protocol):
     guard: int
     """How many characters beside a cut may be split differently, half a special token included."""
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
+    def ids(self, texts: list[str]) -> Iterator[Sequence[int]]:
         """The ids of each text, without the cost of offsets."""
 
     def tokens(self, text: str, offset: int) -> Tokens:
@@ -45,6 +57,40 @@ def load_encoder(suffix: str, content: bytes) -> Encoder:
     return kinds[suffix](content)
 
 
+class WordEncoder:
+    """Wraps an encoder that splits at white space and drops it, and remembers its recent words."""
+
+    def __init__(self, encoder: Encoder) -> None:
+        self.guard = encoder.guard
+        self._encoder = encoder
+        # As bytes, the ids are compact and no work for the garbage collector.
+        self._known: dict[str, bytes] = {}
+        self._size = 0
+
+    def ids(self, texts: list[str]) -> Iterator[Sequence[int]]:
+        return (memoryview(packed).cast("i") for packed in self._packed(texts))
+
+    def tokens(self, text: str, offset: int) -> Tokens:
+        """Each word counts as one pre-token, unless some are too long to be spliced between."""
+        words = re.split(r"[\x20\x09-\x0D]", text)
+        lengths = np.fromiter(map(len, words), np.int64)
+        if lengths.max() > _MAX_WORD_LENGTH:
+            return self._encoder.tokens(text, offset)
+        packed = self._packed(words)
+        ids = np.frombuffer(b"".join(packed), np.intc)
+        word, place = expand(np.fromiter(map(len, packed), np.int64) // ids.itemsize)
+        return Tokens(ids, offset + offsets_of(lengths + 1)[word], place == 0)
+
+    def _packed(self, words: list[str]) -> list[bytes]:
+        if self._size > _MEMORY_BYTES:
+            self._known, self._size = {}, 0
+        new = list(set(words).difference(self._known))
+        encoded = (array("i", ids).tobytes() for ids in self._encoder.ids(new))
+        self._known.update(zip(new, encoded, strict=True))
+        self._size += sum(map(len, new)) + _BYTES_PER_WORD * len(new)
+        return [self._known[word] for word in words]
+
+
 class _JsonEncoder:
     def __init__(self, content: bytes) -> None:
         # Spark gives a task one core.
@@ -55,9 +101,11 @@ class _JsonEncoder:
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.guard = _LOOKAHEAD + max((len(token.content) for token in special), default=0)
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [each.ids for each in encoded]
+    def ids(self, texts: list[str]) -> Iterator[Sequence[int]]:
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            few = texts[start : start + _TEXTS_PER_CALL]
+            for encoded in self._tokenizer.encode_batch_fast(few, add_special_tokens=False):
+                yield encoded.ids
 
     def tokens(self, text: str, offset: int) -> Tokens:
         encoded = self._tokenizer.encode(text, add_special_tokens=False)
@@ -76,8 +124,8 @@ class _PieceEncoder:
         splits_at_spaces = not any("▁" in piece.lstrip("▁") for piece in pieces)
         self._opens = np.array([splits_at_spaces and piece.startswith("▁") for piece in pieces])
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return self._processor.encode(texts, num_threads=1)
+    def ids(self, texts: list[str]) -> Iterator[Sequence[int]]:
+        return iter(self._processor.encode(texts, num_threads=1))
 
     def tokens(self, text: str, offset: int) -> Tokens:
         encoded = self._processor.encode(text, return_type="offset_mapping")

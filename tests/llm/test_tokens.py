@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duelrank.llm.tokens import count_tokens
-from duelrank.llm.tokens.encoders import load_encoder
+from duelrank.llm.tokens.encoders import WordEncoder, load_encoder
 from duelrank.llm.tokens.splicing import spliced_ids
 from tests.llm.samples import ODD_DOCS, bag, documents, prose
 
@@ -55,6 +55,14 @@ def test_spliced_chunks_equal_the_whole(name, chance, chunk, overlap):
     assert spliced.tolist() == library_of(name)(text)
 
 
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(st.randoms(use_true_random=True), st.integers(50, 600), st.integers(1, 49))
+def test_remembered_words_splice_the_same(chance, chunk, overlap):
+    text, encoder = "".join(chance.choices([*TRICKY, "xy" * 130], k=200)), encoder_of(FILES[0])
+    spliced = np.concatenate(list(spliced_ids(WordEncoder(encoder), text, chunk, overlap)))
+    assert spliced.tolist() == library_of(FILES[0])(text)
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_the_overlap_widens_around_a_huge_word_only(name):
     text = f"{prose(0, 3000)} {'xy' * 1500} {prose(1, 3000)}"

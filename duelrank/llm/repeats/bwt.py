@@ -48,7 +48,7 @@ class _Changes(NamedTuple):
     lcps: np.ndarray
 
 
-def sort_suffixes(strings: np.ndarray, folder: Folder, block: int = 2**17) -> Iterator[Entries]:
+def sort_suffixes(strings: np.ndarray, folder: Folder, block: int = 2**18) -> Iterator[Entries]:
     """All suffixes of the rows of a byte matrix, in order, about ``block`` at a time."""
     count, width = strings.shape
     if width > MAX_WIDTH or count * (width + 1) >= 2**31:

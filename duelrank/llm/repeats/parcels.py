@@ -10,7 +10,7 @@ import zstandard
 
 from duelrank.llm.arrays import run_offsets
 
-SCHEMA = "address long, sender long, records binary"
+SCHEMA = "address int, sender long, records binary"
 
 
 def pack(sender: int, addresses: np.ndarray, records: np.ndarray) -> pa.Table:
@@ -19,7 +19,7 @@ def pack(sender: int, addresses: np.ndarray, records: np.ndarray) -> pa.Table:
     packed = [compressor.compress(records[start:stop].tobytes()) for start, stop in pairwise(runs)]
     return pa.table(
         {
-            "address": addresses[runs[:-1]].astype(np.int64),
+            "address": addresses[runs[:-1]].astype(np.int32),
             "sender": np.full(len(packed), sender, np.int64),
             "records": pa.array(packed, pa.binary()),
         }

@@ -15,10 +15,7 @@ The texts are shuffled once. All steps are functions of their input, so lost tas
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +29,7 @@ from duelrank.sources.scratch import ScratchFolder
 
 _MIN_BLOCK_BYTES = 2**19
 _BYTES_PER_ROW = 64
+_MAX_TASKS = 2**17
 _RESULT = """doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary,
     readable binary"""
 
@@ -82,28 +80,23 @@ def _cut(docs: DataFrame, row: Column, window: int, block_bytes: int, crowd: int
     count = task_count(spark, size, _MIN_BLOCK_BYTES, block_bytes)
     steps = Steps(Shape(window), count, crowd, full_path(spark, ScratchFolder(spark).path))
     # The partition spreads rows that are wholly equal, and is the same in a retried task.
-    block = F.pmod(F.xxhash64(id_of(), text_of(), F.spark_partition_id()), count)
+    number = F.pmod(F.xxhash64(id_of(), text_of(), F.spark_partition_id()), count).cast("int")
     rows = docs.select(
-        block.alias("address"), id_of(), text_of().cast("binary").alias("text"), row.alias("row")
+        number.alias("address"), id_of(), text_of().cast("binary").alias("text"), row.alias("row")
     )
     result = StructType([rows.schema["row"], *StructType.fromDDL(_RESULT)])
 
-    announced = _for_each_address(steps.announce, rows)
-    requested = _for_each_address(steps.request, announced)
-    delivered = _for_each_block(steps.deliver, rows, requested, parcels.SCHEMA)
-    judged = _for_each_address(steps.judge, delivered)
-    return _for_each_block(steps.remove, rows, judged, result)
-
-
-def _for_each_address(step: Callable[[pa.Table], pa.Table], rows: DataFrame) -> DataFrame:
-    return rows.groupBy("address").applyInArrow(lambda group: step(group), parcels.SCHEMA)
-
+    def groups(addressed: DataFrame) -> GroupedData:
+        """Deal groups out in turn, since hashing would give one task three and another none."""
+        return addressed.repartitionById(min(count, _MAX_TASKS), "address").groupBy("address")
 
-def _for_each_block(
-    step: Callable[[pa.Table, pa.Table], pa.Table],
-    rows: DataFrame,
-    mail: DataFrame,
-    schema: StructType | str,
-) -> DataFrame:
-    both = rows.groupBy("address").cogroup(mail.groupBy("address"))
-    return both.applyInArrow(lambda docs, received: step(docs, received), schema)
+    blocks = groups(rows)
+    announced = blocks.applyInArrow(lambda block: steps.announce(block), parcels.SCHEMA)
+    requested = groups(announced).applyInArrow(lambda mail: steps.request(mail), parcels.SCHEMA)
+    delivered = blocks.cogroup(groups(requested)).applyInArrow(
+        lambda block, mail: steps.deliver(block, mail), parcels.SCHEMA
+    )
+    judged = groups(delivered).applyInArrow(lambda mail: steps.judge(mail), parcels.SCHEMA)
+    return blocks.cogroup(groups(judged)).applyInArrow(
+        lambda block, mail: steps.remove(block, mail), result
+    )

@@ -24,7 +24,7 @@ _PLACE = f"(_slot & {2**33 - 1})"
 
 @dataclass(frozen=True)
 class Numbered:
-    """Stored rows with consecutive numbers, and how many there are."""
+    """Rows with consecutive numbers, and how many there are."""
 
     rows: DataFrame
     count: int

@@ -148,6 +148,17 @@ def test_held_out_scores_may_lie_in_several_rows(spark, odd_data, monkeypatch):
     assert_same_rows(job(spark, odd_data), run_sql(DEFINITIONS[job], odd_data))
 
 
+def test_a_user_may_span_many_stretches_that_are_shuffled_once(
+    spark, odd_data, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("duelrank.operators.encoding.STRETCH_MOVIES", 3)
+    job = preparation.prepare_interactions
+    result, plans = _run_with_plans(spark, job, odd_data)
+    assert_same_rows(result, run_sql(DEFINITIONS[job], odd_data))
+    between_window_and_join = re.search(r"row_number\(\)(.*?)SortMergeJoin", plans, re.DOTALL)[1]
+    assert "Exchange" not in between_window_and_join
+
+
 def test_the_plan_check_notices_a_window_over_a_whole_table(spark):
     numbered = spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")
     assert _DOES_NOT_SCALE.search(plan_of(numbered))

@@ -61,15 +61,20 @@ def nearly_nearest(
     )
     centres = materialize(_centres(seeds, sample, len(spares["v"][0])))
 
-    cell_size = size * overlap / cells
-    queries, candidates = _cell_members(
-        materialize(_with_cells(units, centres, overlap)),
-        block_rows=min(tiles.BLOCK_ROWS, math.ceil(_CROWDED * cell_size)),
-        needed=count + 1,
-    )
+    placed = materialize(tiles.Grid(units, centres).with_nearest(overlap))
+    members, cell_size = _members(placed).selectExpr("*", _NOT_ITSELF), size * overlap / cells
+    block_rows = min(tiles.BLOCK_ROWS, math.ceil(_CROWDED * cell_size))
+    crowded = _blocks(members, block_rows, "down").where("down > 1")
     kernel = partial(tile_kernels.match_lists, count=count, spares=Block.of(spares))
-    tasks = tiles.scoring_tasks(spark, size * overlap * cell_size)
-    return _merge(tiles.within_cells(queries, candidates, tasks, kernel, tile_kernels.LISTS), count)
+    search = tiles.scoring_tasks(spark, size * overlap * cell_size), kernel, tile_kernels.LISTS
+    if crowded.isEmpty():
+        return _merge(tiles.among_members(members, *search), count)
+
+    candidates = _members(_first_copies(placed, count + 1))
+    layout = materialize(crowded.join(_blocks(candidates, block_rows, "across"), "cell"))
+    whole = tiles.among_members(members.join(layout, "cell", "anti"), *search)
+    sides = (side.join(layout, "cell") for side in (members, candidates))
+    return _merge(whole.union(tiles.within_cells(*sides, *search)), count)
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
@@ -83,37 +88,27 @@ def _centres(seeds: DataFrame, sample: DataFrame, length: int) -> DataFrame:
     This one k-means iteration evens the cells out and merges equal seeds.
     """
     means = (
-        _with_cells(sample, seeds, 1)
-        .groupBy(F.expr("cells[0] AS id"))
+        tiles.Grid(sample, seeds)
+        .with_nearest(1)
+        .groupBy(F.expr("nearest[0] AS id"))
         .agg(F.expr(f"{vectors.mean('v', length)} AS v"))
     )
     norm = f"greatest({vectors.norm('v')}, 1e-300)"
     return means.selectExpr("id", f"{vectors.divide('v', norm)} AS v")
 
 
-def _with_cells(units: DataFrame, centres: DataFrame, overlap: int) -> DataFrame:
-    """Add each vector's nearest ``cells``. The centres are tiled, so there may be any number."""
-    matches = tiles.Grid(units, centres).best_matches(overlap).groupBy(F.expr("query_id AS id"))
-    return units.join(matches.agg(F.expr("collect_list(candidate_id) AS cells")), "id")
-
+def _members(placed: DataFrame) -> DataFrame:
+    return placed.selectExpr("id", "v", "explode(nearest) AS cell")
 
-def _cell_members(placed: DataFrame, block_rows: int, needed: int) -> list[DataFrame]:
-    """The queries and the candidates of each cell, as :func:`tiles.within_cells` takes them."""
-    in_each_cell = ("id", "v", "explode(cells) AS cell")
-    queries = placed.selectExpr(*in_each_cell, _NOT_ITSELF)
 
-    def blocks(members: DataFrame, name: str) -> DataFrame:
-        return members.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) AS {name}"))
+def _blocks(members: DataFrame, block_rows: int, name: str) -> DataFrame:
+    return members.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) AS {name}"))
 
-    if blocks(queries, "down").where("down > 1").isEmpty():
-        sides = (queries, placed.selectExpr(*in_each_cell))
-        return [side.selectExpr("*", "1 AS down", "1 AS across") for side in sides]
 
-    # Among equal vectors ties go to the lowest ids, so no list would ever hold the others.
+def _first_copies(placed: DataFrame, needed: int) -> DataFrame:
+    """Among equal vectors ties go to the lowest ids, so no list would ever hold the others."""
     copies = placed.selectExpr("*", "row_number() OVER (PARTITION BY v ORDER BY id) AS copy")
-    candidates = materialize(copies.where(f"copy <= {needed}")).selectExpr(*in_each_cell)
-    layout = materialize(blocks(queries, "down").join(blocks(candidates, "across"), "cell"))
-    return [side.join(layout, "cell") for side in (queries, candidates)]
+    return materialize(copies.where(f"copy <= {needed}"))
 
 
 def _merge(lists: DataFrame, count: int) -> DataFrame:

@@ -1,7 +1,9 @@
 """From counts of byte grams to their code lengths, with the trees spread over tasks.
 
-A *branch* holds the contexts that end in the same two bytes. Tasks weigh whole branches, their
-roots add up to the small trunk, and the trunk goes back to the tasks to finish the mixture.
+The trees are weighed in three tiers, so that no group grows with the corpus. A *twig* holds the
+deepest three levels under one context, a *branch* the roots of the twigs whose contexts end in the
+same two bytes, and the roots of the branches add up to the small *trunk*. Weights are passed up
+through the tiers, and the mixture is passed down again.
 """
 
 from __future__ import annotations
@@ -16,15 +18,18 @@ from pyspark.sql import functions as F
 from duelrank.llm.lm import weighting
 from duelrank.llm.lm.weighting import TRUNK_DEPTH, context_mask
 from duelrank.operators.sizing import task_count
+from duelrank.sources.scratch import materialize
 
-DEPTHS = range(2, 5)
-"""The depths at which a branch has at most 2**24 grams, however large the corpus is."""
+DEPTHS = range(2, 7)
+"""The depths at which a twig or branch has at most 2**24 rows, however large the corpus is."""
 
 END = "\n"
 """Closes each text, and stands for the context before its first byte."""
 
-_GRAMS_PER_WINDOW = 2**22
-_GRAMS_PER_SHARD = (2**12, 2**16)
+_GRAMS_PER_WINDOW = 2**21
+_ROWS_PER_SHARD = (2**12, 2**16)
+_ROOTS = "node long, zeros double, ones double, below double"
+_MIXTURE = "node long, zero double, one double, rest double"
 
 
 def grams_of(data: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[np.ndarray]:
@@ -44,34 +49,61 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[np.n
 
 def code_lengths(grams: DataFrame, distinct: int, depth: int) -> DataFrame:
     """Turn ``(key, seen, learned)`` counts of ``distinct`` grams into ``(key, seen, bits)``."""
-    shards = task_count(grams.sparkSession, distinct, *_GRAMS_PER_SHARD)
-    branch = F.shiftright("key", 8).bitwiseAND(context_mask(TRUNK_DEPTH))
-    branches = grams.withColumn("shard", F.pmod(F.xxhash64(branch), shards)).groupBy("shard")
-    trunk = _trunk(branches, depth)
+    top = weighting.twig_depth(depth)
 
-    def finish(shard: pa.Table) -> pa.Table:
-        keys, times = shard["key"].to_numpy(), shard["learned"].to_numpy()
-        bits = weighting.code_lengths(keys, times, depth, trunk)
-        return pa.table({"key": keys, "seen": shard["seen"], "bits": bits})
+    def report_roots(shard: pa.Table) -> pa.Table:
+        weighed = weighting.weigh_twigs(shard["key"].to_numpy(), shard["learned"].to_numpy(), depth)
+        return pa.concat_tables(_roots_of(each) for _, _, each in weighed)
 
-    return branches.applyInArrow(finish, "key long, seen long, bits double")
+    def finish(shard: pa.Table, above: pa.Table) -> pa.Table:
+        shard = shard.sort_by("key")
+        nodes, *mixed, rest = _arrays(above.sort_by("node"), "node", "zero", "one", "rest")
+        mixture = weighting.Mixture(nodes, np.stack(mixed), rest)
+        bits = weighting.code_lengths(*_arrays(shard, "key", "learned"), depth, mixture)
+        return pa.table({"key": shard["key"], "seen": shard["seen"], "bits": bits})
 
+    twigs = _by_context(grams, "key", top, distinct)
+    mixtures = _mixtures(materialize(twigs.applyInArrow(report_roots, _ROOTS)), depth)
+    both = twigs.cogroup(_by_context(mixtures, "node", top, distinct))
+    return both.applyInArrow(finish, "key long, seen long, bits double")
 
-def _trunk(branches: GroupedData, depth: int) -> weighting.Weighed:
-    def report_roots(shard: pa.Table) -> pa.Table:
-        keys, times = shard["key"].to_numpy(), shard["learned"].to_numpy()
-        return pa.concat_tables(
-            pa.table(
-                [branch.roots & context_mask(TRUNK_DEPTH), *branch.counts, branch.log_weighted],
-                ["node", "zeros", "ones", "below"],
-            )
-            for _, _, branch in weighting.weigh_branches(keys, times, depth)
-        )
-
-    roots = branches.applyInArrow(
-        report_roots, "node long, zeros double, ones double, below double"
-    )
-    nodes, *sums = roots.groupBy("node").sum("zeros", "ones", "below").toArrow().columns
+
+def _mixtures(roots: DataFrame, depth: int) -> DataFrame:
+    """For each stored root of a twig, what all shorter contexts give there."""
+
+    def weigh(shard: pa.Table) -> weighting.Weighed:
+        nodes, *counts, below = _arrays(shard, "node", "zeros", "ones", "below")
+        return weighting.weigh_branches(nodes, np.stack(counts), below, depth)
+
+    branches = _by_context(roots, "node", TRUNK_DEPTH + 1, roots.count())
+    trunk = _trunk(branches.applyInArrow(lambda shard: _roots_of(weigh(shard)), _ROOTS))
+
+    def hand_down(shard: pa.Table) -> pa.Table:
+        nodes, mixed, rest = weighting.mixture_at(shard["node"].to_numpy(), weigh(shard), trunk)
+        return pa.table([nodes, *mixed, rest], ["node", "zero", "one", "rest"])
+
+    return branches.applyInArrow(hand_down, _MIXTURE)
+
+
+def _trunk(roots: DataFrame) -> weighting.Weighed:
+    parents = roots.groupBy(F.col("node").bitwiseAND(context_mask(TRUNK_DEPTH)))
+    nodes, *sums = parents.sum("zeros", "ones", "below").toArrow().columns
     totals = np.zeros((3, context_mask(TRUNK_DEPTH) + 1))
     totals[:, nodes.to_numpy()] = [column.to_numpy() for column in sums]
     return weighting.weigh_trunk(totals[:2], totals[2])
+
+
+def _by_context(rows: DataFrame, key: str, length: int, count: int) -> GroupedData:
+    """Shards for ``count`` rows, in which keys with the same ``length`` bytes of context meet."""
+    shards = task_count(rows.sparkSession, count, *_ROWS_PER_SHARD)
+    context = F.shiftright(F.col(key).bitwiseAND(context_mask(length)), 8)
+    return rows.withColumn("shard", F.pmod(F.xxhash64(context), shards)).groupBy("shard")
+
+
+def _roots_of(weighed: weighting.Weighed) -> pa.Table:
+    columns = [weighed.roots, *weighed.counts, weighed.log_weighted]
+    return pa.table(columns, ["node", "zeros", "ones", "below"])
+
+
+def _arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table[name].to_numpy() for name in names]

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -32,7 +34,7 @@ class Head:
         sums = dict.fromkeys(self.costs, 0)
         rare, rare_offsets, start = [], np.zeros_like(offsets), 0
         for keys in windows:
-            place = pc.index_in(keys, self.keys).fill_null(-1).to_numpy()
+            place = self._places(keys)
             within = np.clip(offsets - start, 0, len(keys))
             for name, costs in self.costs.items():
                 sums[name] += run_sums(costs[place], within)
@@ -42,6 +44,17 @@ class Head:
             start += len(keys)
         return sums, lists(pa.concat_arrays(rare), rare_offsets)
 
+    def _places(self, keys: pa.Array) -> np.ndarray:
+        """Where each key stands in the head, or -1."""
+        if pa.types.is_integer(keys.type):
+            return self._numbers.get_indexer(keys.to_numpy())
+        return pc.index_in(keys, self.keys).fill_null(-1).to_numpy()
+
+    @cached_property
+    def _numbers(self) -> pd.Index:
+        """A hash table that lasts for the task; Arrow would build its own anew for each call."""
+        return pd.Index(self.keys.to_numpy())
+
 
 def split_head(
     table: DataFrame, costs: Sequence[str], key_bytes: Column, head_bytes: int

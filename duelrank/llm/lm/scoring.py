@@ -21,6 +21,7 @@ from duelrank.sources.scratch import materialize
 
 _SLICE_BYTES = 2**22 - 2**14
 _PENDING_COUNTS = 2**20
+_KEPT_COUNTS = _PENDING_COUNTS // 2
 
 _COUNTS = "word binary, gram long, seen long, learned long"
 _SUMS = """doc_id long, held_out boolean, n_words long, n_bytes long, known long, base double,
@@ -28,7 +29,7 @@ _SUMS = """doc_id long, held_out boolean, n_words long, n_bytes long, known long
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = 4, head_bytes: int = 2**24
+    docs: DataFrame, held_out: Column, depth: int = 5, head_bytes: int = 2**24
 ) -> DataFrame:
     """Score each row of ``docs``, learning from all rows for which ``held_out`` is not true.
 
@@ -99,6 +100,13 @@ def _completed(sums: DataFrame, rare_words: DataFrame, rare_grams: DataFrame) ->
     )
 
 
+def _lean_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bounded slices of texts. Arrow hoards the memory of its hash tables unless told otherwise."""
+    for part in slices(batches, "text", _SLICE_BYTES):
+        pa.default_memory_pool().release_unused()
+        yield part
+
+
 def _normalized(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The words with their offsets, and the bytes to code with theirs."""
     words, word_offsets = split_words(pc.ascii_lower(texts))
@@ -117,24 +125,32 @@ class _Tally:
     def add(self, keys: pa.Array, times: np.ndarray, learn: bool) -> Iterator[pa.RecordBatch]:
         self._pending.append(pa.table({"key": keys, "seen": times, "learned": times * learn}))
         if sum(map(len, self._pending)) > _PENDING_COUNTS:
-            yield from self.flush()
+            self._pending = [self._combined()]
+            if len(self._pending[0]) > _KEPT_COUNTS:
+                yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if not self._pending:
             return
-        groups = pa.concat_tables(self._pending).group_by("key", use_threads=False)
-        sums, self._pending = groups.aggregate([("seen", "sum"), ("learned", "sum")]), []
+        sums, self._pending = self._combined(), []
         keys = {"word": pa.nulls(len(sums), pa.binary()), "gram": pa.nulls(len(sums), pa.int64())}
-        counts = {self._name: sums["key"], "seen": sums["seen_sum"], "learned": sums["learned_sum"]}
+        counts = {self._name: sums["key"], "seen": sums["seen"], "learned": sums["learned"]}
         yield from pa.table(keys | counts).to_batches(2**16)
 
+    def _combined(self) -> pa.Table:
+        if len(self._pending) == 1:
+            return self._pending[0]
+        groups = pa.concat_tables(self._pending).group_by("key", use_threads=False)
+        sums = groups.aggregate([("seen", "sum"), ("learned", "sum")])
+        return sums.rename_columns({"seen_sum": "seen", "learned_sum": "learned"})
+
 
 def _count(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     word_tally, gram_tally = _Tally("word"), _Tally("gram")
     for batch in batches:
         for learn in (True, False):
             chosen = batch.filter(pc.not_equal(batch["held_out"], learn))
-            for part in slices([chosen], "text", _SLICE_BYTES):
+            for part in _lean_slices([chosen]):
                 words, _, data, offsets = _normalized(part["text"])
                 distinct, times = words.value_counts().flatten()
                 yield from word_tally.add(distinct, times.to_numpy(), learn)
@@ -149,9 +165,10 @@ def _count(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _add_up(
     depth: int, word_head: Head, gram_head: Head, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    for batch in _lean_slices(batches):
         words, word_offsets, data, offsets = _normalized(batch["text"])
         word_sums, rare_words = word_head.add_up([words], word_offsets)
+        pa.default_memory_pool().release_unused()
         grams = map(pa.array, grams_of(data, offsets, depth))
         gram_sums, rare_grams = gram_head.add_up(grams, offsets)
         yield pa.record_batch(

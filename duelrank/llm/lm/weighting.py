@@ -36,6 +36,19 @@ class Weighed(NamedTuple):
     rest: np.ndarray
 
 
+class Mixture(NamedTuple):
+    """What all shorter contexts give at ascending ``nodes``, as in :class:`Weighed`."""
+
+    nodes: np.ndarray
+    mixed: np.ndarray
+    rest: np.ndarray
+
+
+def twig_depth(depth: int) -> int:
+    """The length of context at which the twigs begin: the deepest levels, at most three."""
+    return max(TRUNK_DEPTH + 1, depth - 2)
+
+
 def context_mask(depth: int) -> int:
     """The bits of a gram or node that lie within ``depth`` bytes of context."""
     return (1 << 8 * (depth + 1)) - 1
@@ -66,15 +79,22 @@ def weigh(
     return Weighed(nodes, counts, log_below, mixed, rest)
 
 
-def weigh_branches(
+def weigh_twigs(
     grams: np.ndarray, times: np.ndarray, depth: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, Weighed]]:
-    """For each of the eight decisions: the grams' nodes, their bits, and all below the trunk."""
+    """For each of the eight decisions: the grams' nodes, their bits, and their weighed twigs."""
     for shift in range(7, -1, -1):
         nodes = grams & ~0xFF | (grams & 0xFF | 0x100) >> (shift + 1)
         bits = grams >> shift & 1
         counts = np.stack([times * (1 - bits), times * bits])
-        yield nodes, bits, weigh(nodes, counts, None, range(depth, TRUNK_DEPTH, -1))
+        yield nodes, bits, weigh(nodes, counts, None, range(depth, twig_depth(depth) - 1, -1))
+
+
+def weigh_branches(
+    nodes: np.ndarray, counts: np.ndarray, log_below: np.ndarray, depth: int
+) -> Weighed:
+    """Weigh the levels between the roots of the twigs and the trunk, if there are any."""
+    return weigh(nodes, counts, log_below, range(twig_depth(depth) - 1, TRUNK_DEPTH, -1))
 
 
 def weigh_trunk(counts: np.ndarray, log_below: np.ndarray) -> Weighed:
@@ -82,12 +102,19 @@ def weigh_trunk(counts: np.ndarray, log_below: np.ndarray) -> Weighed:
     return weigh(np.arange(len(log_below)), counts, log_below, range(TRUNK_DEPTH, -1, -1))
 
 
-def code_lengths(grams: np.ndarray, times: np.ndarray, depth: int, trunk: Weighed) -> np.ndarray:
-    """The bits that each gram's byte costs in its context. ``grams`` must hold whole branches."""
+def mixture_at(nodes: np.ndarray, branches: Weighed, trunk: Weighed) -> Mixture:
+    """Hand the trunk's mixture down the ``branches`` that were weighed from ``nodes``."""
+    above = nodes & context_mask(TRUNK_DEPTH)
+    rest = trunk.rest[above]
+    return Mixture(nodes, trunk.mixed[:, above] + rest * branches.mixed, rest * branches.rest)
+
+
+def code_lengths(grams: np.ndarray, times: np.ndarray, depth: int, above: Mixture) -> np.ndarray:
+    """The bits that each gram's byte costs in its context. ``grams`` must hold whole twigs."""
     lengths, each = np.zeros(len(grams)), np.arange(len(grams))
-    for nodes, bits, branch in weigh_branches(grams, times, depth):
-        above = nodes & context_mask(TRUNK_DEPTH)
-        lengths -= np.log2(trunk.mixed[bits, above] + trunk.rest[above] * branch.mixed[bits, each])
+    for nodes, bits, twigs in weigh_twigs(grams, times, depth):
+        root = np.searchsorted(above.nodes, nodes & context_mask(twig_depth(depth)))
+        lengths -= np.log2(above.mixed[bits, root] + above.rest[root] * twigs.mixed[bits, each])
     return lengths
 
 

@@ -6,15 +6,16 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from duelrank.llm.lm import context_tree, score_texts, weighting
+from duelrank.llm.lm import context_tree, score_texts, scoring, weighting
 from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCS, documents, prose
 
 
-@pytest.mark.parametrize(("depth", "head_bytes"), [(4, 2000), (2, 2**20)])
+@pytest.mark.parametrize(("depth", "head_bytes"), [(6, 2000), (5, 0), (4, 2000), (2, 2**20)])
 def test_scores_follow_the_definitions(spark, monkeypatch, depth, head_bytes):
     monkeypatch.setattr(context_tree, "_GRAMS_PER_WINDOW", 97)
     rows = [(n, prose(n, 30)) for n in range(12)] + [(12, prose(12, 600))] + ODD_DOCS
@@ -46,15 +47,31 @@ def test_an_empty_table_has_no_scores(spark):
     assert score_texts(documents(spark, []), F.lit(False)).collect() == []
 
 
-def test_the_bytes_of_a_context_share_a_probability_of_one():
+@pytest.mark.parametrize("kept", [0, 10**6])
+def test_a_task_counts_every_word_whenever_it_passes_its_counts_on(monkeypatch, kept):
+    monkeypatch.setattr(scoring, "_PENDING_COUNTS", 50)
+    monkeypatch.setattr(scoring, "_KEPT_COUNTS", kept)
+    texts, seen = [prose(n, 40) for n in range(9)], Counter()
+    batches = (pa.record_batch({"held_out": [False], "text": [text]}) for text in texts)
+    for row in pa.Table.from_batches(scoring._count(5, batches)).to_pylist():
+        seen[row["word"]] += row["learned"]
+    assert seen.pop(None) == sum(len(text.encode()) + 1 for text in texts)
+    assert seen == Counter(word for text in texts for word in brute_force.words(text))
+
+
+@pytest.mark.parametrize("depth", [3, 5, 6])
+def test_the_bytes_of_a_context_share_a_probability_of_one(depth):
     data = np.frombuffer(prose(0, 200).encode(), np.uint8)
-    (seen,) = context_tree.grams_of(data, np.array([0, len(data)]), 3)
+    (seen,) = context_tree.grams_of(data, np.array([0, len(data)]), depth)
     grams = np.append(seen, seen[50] & ~0xFF | np.arange(256))
     times = (np.arange(len(grams)) < len(seen)).astype(int)
-    totals = np.zeros((3, 2**16))
-    for _, _, branch in weighting.weigh_branches(grams, times, 3):
-        for total, values in zip(totals, [*branch.counts, branch.log_weighted], strict=True):
-            np.add.at(total, branch.roots & 0xFFFF, values)
-    bits = weighting.code_lengths(grams, times, 3, weighting.weigh_trunk(totals[:2], totals[2]))
+    twigs = [each[:3] for _, _, each in weighting.weigh_twigs(grams, times, depth)]
+    roots, counts, below = map(np.hstack, zip(*twigs, strict=True))
+    branches, totals = weighting.weigh_branches(roots, counts, below, depth), np.zeros((3, 2**16))
+    for total, values in zip(totals, [*branches.counts, branches.log_weighted], strict=True):
+        np.add.at(total, branches.roots & 0xFFFF, values)
+    above = weighting.mixture_at(roots, branches, weighting.weigh_trunk(totals[:2], totals[2]))
+    ascending = weighting.Mixture(*(each[..., np.argsort(roots)] for each in above))
+    bits = weighting.code_lengths(grams, times, depth, ascending)
     assert np.sum(2 ** -bits[-256:]) == pytest.approx(1)
     assert bits[:-256].mean() < 3

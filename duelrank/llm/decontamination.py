@@ -3,6 +3,7 @@
 The benchmark becomes a set of hashed word n-grams, which is broadcast. Every window of every
 document probes that set where it lies, and a hit counts once its words are compared. A benchmark
 too large for one broadcast is cut into shares that fit, and the corpus is scanned for each.
+Removal shuffles only the documents that a bitmap of the contaminated ids cannot clear.
 
 Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A to Z in lower case.
 A null text has no words. An item shorter than the n-grams is one n-gram, and one without words is
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 
 from duelrank.llm.corpus import ascii_lower, keyed_rows, text_of
 from duelrank.operators.joins import Lookup, look_up
-from duelrank.operators.sizing import spread
+from duelrank.operators.sizing import MAX_BROADCAST_ROWS, spread
 from duelrank.sources.scratch import materialize
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 _KEY = ["id", "digest"]
 _BYTES_PER_ENTRY = 64
+_BITMAP_WORDS = MAX_BROADCAST_ROWS
 
 
 def overlap_report(
@@ -56,7 +58,8 @@ def remove_documents(
 ) -> DataFrame:
     """The rows of ``docs`` in which no benchmark n-gram occurs, with all their columns."""
     overlaps = _overlaps(docs, benchmark, ngram, broadcast_bytes).select(*_KEY)
-    return look_up(keyed_rows(docs), Lookup(overlaps, _KEY, "anti")).select("row.*")
+    suspects, cleared = _screened(docs, overlaps)
+    return cleared.union(look_up(suspects, Lookup(overlaps, _KEY, "anti")).select("row.*"))
 
 
 def remove_spans(
@@ -64,7 +67,8 @@ def remove_spans(
 ) -> DataFrame:
     """All rows of ``docs``, each hit word cut from ``text`` with the separators that follow it."""
     overlaps = _overlaps(docs, benchmark, ngram, broadcast_bytes).drop("items")
-    rows = look_up(keyed_rows(docs), Lookup(overlaps, _KEY, "left"))
+    suspects, cleared = _screened(docs, overlaps)
+    rows = look_up(suspects, Lookup(overlaps, _KEY, "left"))
     # The first piece is what precedes the first word, so word i is the piece at index i + 1.
     pieces = F.regexp_extract_all(
         F.concat(F.lit(" "), "row.text"), F.lit(f"^[{_SEPARATORS}]+|{_WORD}[{_SEPARATORS}]*"), 0
@@ -72,13 +76,27 @@ def remove_spans(
     kept = "array_except(sequence(-1, size(pieces) - 2), hit_words)"
     cut = F.expr(f"substr(array_join(transform({kept}, word -> pieces[word + 1]), ''), 2)")
     text = F.when(F.isnotnull("pieces"), cut).otherwise(F.col("row.text"))
-    return (
+    return cleared.union(
         rows.withColumn("pieces", F.when(F.isnotnull("hit_words"), pieces))
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
 
 
+def _screened(docs: DataFrame, overlaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed rows whose id may be among ``overlaps``, and the documents whose id is not.
+
+    The bitmap that tells them apart has a fixed number of words, however many ids it marks.
+    """
+    slot = F.pmod(F.xxhash64("id"), 64 * _BITMAP_WORDS)
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks")
+    bitmap = F.broadcast(overlaps.groupBy(word.alias("word")).agg(marks))
+    rows, is_marked = keyed_rows(docs), (word == F.col("word")) & (F.getbit("marks", bit) == 1)
+    suspects, cleared = (rows.join(bitmap, is_marked, how) for how in ("semi", "anti"))
+    return suspects, cleared.select("row.*")
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, ngram: int, broadcast_bytes: int) -> DataFrame:
     """For each contaminated document: its key, the places of its ``hit_words``, and ``items``."""
     if ngram < 1:

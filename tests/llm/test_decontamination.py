@@ -56,6 +56,20 @@ def test_colliding_hashes_are_no_hits(spark, monkeypatch):
     assert_report(overlap_report(documents(spark, DOCS), benchmark_of(spark, BENCHMARK)))
 
 
+def test_clean_documents_that_the_bitmap_cannot_clear_stay(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BITMAP_WORDS", 1)
+    docs = documents(spark, [(n, "a b c" if n % 5 == 0 else "a b d") for n in range(200)])
+    kept = remove_documents(docs, benchmark_of(spark, [(1, "a b c")]))
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(200) if n % 5]
+
+
+def test_only_suspects_go_on_to_the_join(spark):
+    overlaps = small_table(spark, [(1,), (904,)], "id bigint")
+    suspects, cleared = decontamination._screened(documents(spark, DOCS), overlaps)
+    assert sorted(row.id for row in suspects.collect()) == [1, 904, 904]
+    assert cleared.count() == len(DOCS) - 3
+
+
 def test_clean_documents_stay_with_all_their_columns(spark):
     docs = documents(spark, DOCS)
     kept = remove_documents(docs, benchmark_of(spark, BENCHMARK))

@@ -13,6 +13,9 @@ each user and movie; shards add the means, and answer the requests of the next m
 is broadcast or collected, so neither users nor movies need to fit anywhere. The test set, and
 several *trials* with different parameters, travel through the same shuffles.
 
+In a large run each block lies in the task of its users' shard, and the shards stay cached there.
+Only the triples, the movies' vectors and the movies' updates then pass through the shuffles.
+
 After each *window* of a few steps the shards are written to the shared folder, which cuts the
 lineage and bounds what a lost executor can cost. Only the entities that a window names pass through
 its steps, so a step costs what its minibatch does, however large the model is.

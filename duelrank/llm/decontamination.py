@@ -25,7 +25,8 @@ from duelrank.operators.joins import Lookup, look_up
 from duelrank.operators.sizing import MAX_BROADCAST_ROWS, spread
 from duelrank.sources.scratch import materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks single characters up in one table, but tries ranges in turn, which is far slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _KEY = ["id", "digest"]
 _BYTES_PER_ENTRY = 64

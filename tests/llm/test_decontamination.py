@@ -95,3 +95,11 @@ def test_empty_tables(spark):
     assert overlap_report(documents(spark, []), benchmark_of(spark, BENCHMARK)).collect() == []
     report = overlap_report(documents(spark, [(1, "a b")]), benchmark_of(spark, []))
     assert report.collect() == [(1, 2, 0, [])]
+
+
+def test_separators_are_listed_singly_and_are_all_of_ascii_but_letters_and_digits(spark):
+    assert "-" not in decontamination._SEPARATORS
+    rows = [(code, f"a{chr(code)}B") for code in (*range(0x180), 0x2028, 0x1F600)]
+    report = overlap_report(documents(spark, rows), benchmark_of(spark, [(1, "a b")]))
+    expected = [(code, *brute_force.overlap(text, [(1, "a b")], 10)) for code, text in rows]
+    assert sorted(map(tuple, report.collect())) == expected

@@ -15,7 +15,7 @@ several *trials* with different parameters, travel through the same shuffles.
 
 In a large run each block lies in the task of its users' shard, and the shards stay cached there.
 Only the triples, the movies' vectors and the movies' updates then pass through the shuffles, whose
-files are freed after every step.
+files are freed after every step. The cache holds each shard as it is before and after the step.
 
 After each *window* of a few steps the shards are written to the shared folder, which cuts the
 lineage and bounds what a lost executor can cost. Only the entities that a window names pass through
